@@ -193,3 +193,31 @@ def species_groups(species: DataFrame, target: str) -> DataFrame:
         d = d.distinct().select(F.lit(name).alias("spp_group"), "spp")
         out = d if out is None else out.unionByName(d)
     return out
+
+
+def global_positions(df: DataFrame, order: Sequence[str], name: str = "position",
+                     partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in a total order, computed distributed.
+
+    Rows are range-partitioned and sorted on ``order``; each row gets its
+    partition id and within-partition number (from
+    ``monotonically_increasing_id``, whose low 33 bits count rows in a
+    partition).  The frame is checkpointed so both stay fixed, per-partition
+    counts (one row per partition) give offsets, and a broadcast join of that
+    tiny offset table adds them.  No step gathers rows into one task.
+    """
+    from shoal.session import work_dir
+    spark = df.sparkSession
+    work_dir(spark, "checkpoints")
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+               .withColumn("_pid", F.spark_partition_id())
+               .withColumn("_mid", F.monotonically_increasing_id()))
+    ordered = ordered.checkpoint(eager=True)
+    counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    w = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_off", F.coalesce(F.sum("_cnt").over(w), F.lit(0))).drop("_cnt")
+    local = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    return (ordered.join(F.broadcast(offsets), "_pid")
+            .withColumn(name, (F.col("_off") + local + 1).cast("bigint"))
+            .drop("_pid", "_mid", "_off"))
