@@ -25,10 +25,11 @@ def cross_tab(df: DataFrame, by: Sequence[str], value: str,
         d = d.withColumn(k, F.coalesce(F.col(k), F.lit(code)))
     out = d.groupBy(*by).agg(agg(F.col(value)).alias(value))
     if dense:
-        grid = None
+        # one row holding each key's distinct levels (bounded by the key
+        # cardinalities), exploded key by key into the full grid
+        grid = d.agg(*[F.collect_set(k).alias(k) for k in by])
         for k in by:
-            levels = d.select(k).distinct()
-            grid = levels if grid is None else grid.crossJoin(levels)
+            grid = grid.withColumn(k, F.explode(k))
         out = grid.join(out, list(by), "left").withColumn(
             value, F.coalesce(F.col(value), F.lit(0.0)))
     if pivot:
@@ -139,11 +140,14 @@ def months_range(df: DataFrame, date: str) -> DataFrame:
 
 def monthly_series(df: DataFrame, by: Sequence[str], date: str, value: str) -> DataFrame:
     """Monthly totals over a gap-free month range, zero for empty months."""
-    months = months_range(df, date)
-    keys = df.select(*by).distinct()
-    grid = keys.crossJoin(months)
     agg = (df.withColumn("month_start", F.trunc(F.col(date), "month"))
            .groupBy(*by, "month_start").agg(F.sum(value).alias(value)))
+    # the global month range attached to each key (a window over the small
+    # per-key table), then exploded into months
+    keys = agg.groupBy(*by).agg(F.min("month_start").alias("_a"), F.max("month_start").alias("_b"))
+    allw = Window.partitionBy()
+    grid = keys.select(*by, F.explode(F.sequence(
+        F.min("_a").over(allw), F.max("_b").over(allw), F.expr("interval 1 month"))).alias("month_start"))
     return (grid.join(agg, [*by, "month_start"], "left")
             .withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
             .withColumn("month", F.date_format("month_start", "yyyy-MM"))
@@ -152,8 +156,20 @@ def monthly_series(df: DataFrame, by: Sequence[str], date: str, value: str) -> D
 
 def nearest_value(df: DataFrame, column: str, targets: DataFrame, target_col: str,
                   position: str) -> DataFrame:
-    """Position of the closest target value; the first position wins ties."""
-    j = df.crossJoin(F.broadcast(targets.select(target_col, position)))
+    """Position of the closest target value; the first position wins ties.
+
+    The targets are sorted once; each value's nearest target is one of its
+    two neighbours in that order, found with a range join on the sorted
+    breakpoints (midpoints between consecutive targets), so no row is paired
+    with every target.
+    """
+    w = Window.orderBy(target_col, position)
+    t = targets.select(target_col, position).withColumn("_next", F.lead(target_col).over(w))
+    t = t.withColumn("_prev", F.lag(target_col).over(w))
+    lo = F.when(F.col("_prev").isNull(), F.lit(float("-inf"))).otherwise((F.col("_prev") + F.col(target_col)) / 2)
+    hi = F.when(F.col("_next").isNull(), F.lit(float("inf"))).otherwise((F.col(target_col) + F.col("_next")) / 2)
+    t = t.withColumn("_lo", lo).withColumn("_hi", hi)
+    j = df.join(F.broadcast(t), (F.col(column) >= F.col("_lo")) & (F.col(column) <= F.col("_hi")), "left")
     j = j.withColumn("_dist", F.abs(F.col(column) - F.col(target_col)))
     cols = [c for c in df.columns]
     return (j.groupBy(*cols).agg(F.min_by(F.col(position), F.struct("_dist", position)).alias(position)))

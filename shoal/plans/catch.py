@@ -174,10 +174,13 @@ def species_catch_matrix(spark: SparkSession, sf_dir: str, k: int = 20) -> DataF
     loc_keys = ["major", "minor", "locality"]
     pos = d.filter(F.col("kg") > 0).groupBy(*loc_keys).agg(
         F.avg("x").alias("x"), F.avg("y").alias("y"), F.avg(depth_known("depth")).alias("depth"))
-    locs = d.select(*loc_keys).distinct()
     cells = d.join(F.broadcast(lead), "spp", "left_semi").groupBy(*loc_keys, "spp") \
         .agg((F.sum("kg") / 1000.0).alias("catch_t"))
-    grid = locs.crossJoin(F.broadcast(lead))
+    # the k leading codes (k is a parameter, so the list is bounded) are
+    # exploded onto every locality
+    codes = [r["spp"] for r in lead.collect()]
+    grid = d.select(*loc_keys).distinct().withColumn(
+        "spp", F.explode(F.array(*[F.lit(c) for c in codes]) if codes else F.array().cast("array<string>")))
     out = grid.join(cells, [*loc_keys, "spp"], "left").withColumn(
         "catch_t", F.coalesce(F.col("catch_t"), F.lit(0.0)))
     return out.join(pos, loc_keys, "left").select(*loc_keys, "spp", "catch_t", "x", "y", "depth")

@@ -64,3 +64,33 @@ def work_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``shoal`` importable in Python workers (for ``applyInPandas``).
+
+    Zips the installed package once per session and adds it with
+    ``addPyFile``, Spark's own mechanism for distributing Python code to
+    every executor.  A cluster that installs the package on its nodes can
+    skip this; it is harmless there.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    root = os.path.dirname(pkg_dir)
+    fd, path = tempfile.mkstemp(prefix="shoal-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, root))
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc))
