@@ -17,6 +17,7 @@ from pyspark.sql.types import DoubleType
 
 from shoal.functions.columns import hours_between, kg0, spp_code, vessel_plain
 from shoal.operators.clean import impute_cascade, usable_tows
+from shoal.session import stage
 
 STRATUM = ["survey_id", "year", "stratum"]
 SURVEY_YEAR = ["survey_id", "year"]
@@ -235,11 +236,13 @@ def bootstrap_biomass(tows: DataFrame, reps: int = 1000, seed: int = 42,
     picked = draws.join(t.select(*key, "i", "d"), [*key, "i"], "inner")
     strat_rep = picked.groupBy(*key, "r").agg(F.avg("d").alias("m"), F.first("area").alias("area"))
     rep = strat_rep.groupBy(*SURVEY_YEAR, "r").agg(F.sum(F.col("m") * F.col("area") / 1000.0).alias("b"))
+    # replicate estimates (survey-years x reps rows) feed three branches below
+    rep = stage(rep, "bootstrap_replicates")
 
     obs = (strata_n.groupBy(*SURVEY_YEAR)
            .agg(F.sum(F.col("sum_d") / F.col("n") * F.col("area") / 1000.0).alias("biomass_t")))
     # jackknife within strata: leaving tow i out moves its stratum mean only
-    jk = (t.join(strata_n, key)
+    jk = (t.drop("area").join(strata_n, key)
           .filter(F.col("n") > 1)
           .withColumn("theta_i", (F.col("sum_d") - F.col("d")) / (F.col("n") - 1) * F.col("area") / 1000.0
                       - F.col("sum_d") / F.col("n") * F.col("area") / 1000.0))
@@ -264,6 +267,9 @@ def bootstrap_biomass(tows: DataFrame, reps: int = 1000, seed: int = 42,
     summ = summ.withColumn("_p0", (F.col("_below") + 0.5 * F.col("_equal")) / F.col("_R"))
     summ = summ.withColumn("_lo", _bca_level(F.col("_p0"), F.col("a"), alpha / 2)) \
                .withColumn("_hi", _bca_level(F.col("_p0"), F.col("a"), 1 - alpha / 2))
+    # one row per survey-year; checkpointed so the long normal-quantile
+    # expressions are evaluated once instead of being inlined downstream
+    summ = stage(summ, "bootstrap_summary")
     ranked = rep.withColumn("_k", F.row_number().over(
         Window.partitionBy(*SURVEY_YEAR).orderBy("b")))
     lims = ranked.join(summ.select(*SURVEY_YEAR, "_lo", "_hi", "_R"), SURVEY_YEAR)
@@ -286,10 +292,12 @@ def _interp_order_stat(ranked: DataFrame, level: str, name: str) -> DataFrame:
 
 def _bca_level(p0: Column, a: Column, level: float) -> Column:
     """Adjusted percentile level Phi(z0 + (z0+z)/(1 - a(z0+z)))."""
+    from statistics import NormalDist
+
     from shoal.functions.stats import norm_cdf, norm_ppf
     p = F.least(F.greatest(p0, F.lit(1e-10)), F.lit(1 - 1e-10))
     z0 = norm_ppf(p)
-    z = norm_ppf(F.lit(level))
+    z = F.lit(NormalDist().inv_cdf(level))
     adj = z0 + (z0 + z) / (1 - a * (z0 + z))
     return F.least(F.greatest(norm_cdf(adj), F.lit(0.0)), F.lit(1.0))
 

@@ -326,3 +326,30 @@ def load_bio_samples(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     write_parquet(r.join(f.select("specimen_id"), "specimen_id", "left_anti"), os.path.join(base, "orphan_reads"))
     res = materialise(spark, out, os.path.join(base, "specimens"), ["year"])
     return res.select("specimen_id", "sample_id", "spp", "year", "sex", "age", "len", "wt", "n_reads", "primary_age")
+
+
+_SPP = "CASE WHEN length(trim(spp)) >= 3 THEN trim(spp) ELSE lpad(trim(spp), 3, '0') END"
+
+#: Largest age per species overall and per ageing method (DuckDB SQL).
+MAX_AGE_BY_METHOD_SQL = """
+SELECT spp, max(age) AS max_age,
+       max(age) FILTER (WHERE ameth = 1) AS max_m1, max(age) FILTER (WHERE ameth = 3) AS max_m3,
+       max(age) FILTER (WHERE ameth = 16) AS max_m16, max(age) FILTER (WHERE ameth = 17) AS max_m17,
+       max(age) FILTER (WHERE ameth IS NULL OR ameth NOT IN (1, 3, 16, 17)) AS max_other
+FROM (SELECT """ + _SPP + """ AS spp, age, ameth FROM fish_specimens WHERE age > 0) f
+GROUP BY spp
+"""
+
+#: Otoliths collected, aged and unaged per sample and sex (DuckDB SQL).
+AGEING_BACKLOG_SQL = """
+WITH f AS (
+  SELECT DISTINCT ON (specimen_id) specimen_id, sample_id, """ + _SPP + """ AS spp, year,
+         coalesce(sex, 0) AS sex, oto, age
+  FROM fish_specimens),
+s AS (SELECT sample_id, min(spp) AS spp, min(year) AS year FROM f GROUP BY sample_id),
+p AS (SELECT sample_id, sex, count(*) FILTER (WHERE oto = 1) AS collected,
+             count(*) FILTER (WHERE oto = 1 AND age IS NOT NULL) AS aged
+      FROM f GROUP BY sample_id, sex)
+SELECT p.sample_id, p.sex, s.spp, s.year, collected, aged, collected - aged AS free
+FROM p JOIN s USING (sample_id) WHERE collected > 0
+"""

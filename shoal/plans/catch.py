@@ -18,7 +18,8 @@ from shoal.operators.relational import (cross_tab, cumulative_share, gather, mon
 from shoal.plans.common import (TARGET_SPP, current_catch, materialise, output_dir, species,
                                 tables, write_parquet)
 
-NON_SURVEY = F.col("source") != "survey"
+def _non_survey():
+    return F.col("source") != "survey"
 
 
 def _current(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -98,7 +99,7 @@ def concurrent_species(spark: SparkSession, sf_dir: str, depth: tuple[float, flo
     """Top species by landed + discarded weight within a depth, area, gear
     and year range, with percent of the total."""
     tb = tables(spark, sf_dir)
-    d = current_catch(tb).filter(NON_SURVEY & F.col("depth").between(*depth))
+    d = current_catch(tb).filter(_non_survey() & F.col("depth").between(*depth))
     if majors is not None:
         d = d.filter(F.col("major").isin(list(majors)))
     if gears is not None:
@@ -116,7 +117,7 @@ def concurrent_species(spark: SparkSession, sf_dir: str, depth: tuple[float, flo
 
 def dominant_species(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Species with the largest catch per year, period, major and gear."""
-    d = _current(spark, sf_dir).filter(NON_SURVEY).select(
+    d = _current(spark, sf_dir).filter(_non_survey()).select(
         F.year("date").alias("year"), year_period("date").alias("period"), "major", "gear", "spp",
         catch_kg().alias("kg"))
     out = FX.dominant_species(d, ["year", "period", "major", "gear"], "kg")
@@ -151,7 +152,7 @@ def bycatch_by_group(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
     d = d.join(sp, "spp").withColumn("spp_group", grp)
     hit = d.filter(F.col("spp") == spp).select("event_id").distinct()
     survey = d.filter(F.col("source") == "survey")
-    commercial = d.filter(NON_SURVEY).join(hit, "event_id", "left_semi")
+    commercial = d.filter(_non_survey()).join(hit, "event_id", "left_semi")
     both = survey.unionByName(commercial)
     return both.groupBy("source", F.year("date").alias("year"), "spp_group").agg(
         (F.sum(catch_kg()) / 1000.0).alias("catch_t"))
@@ -165,7 +166,7 @@ def mean_piece_weight(spark: SparkSession, sf_dir: str) -> DataFrame:
 def species_catch_matrix(spark: SparkSession, sf_dir: str, k: int = 20) -> DataFrame:
     """Locality x leading-species catch matrix with mean non-zero position
     and depth per locality."""
-    d = _current(spark, sf_dir).filter(NON_SURVEY).select(
+    d = _current(spark, sf_dir).filter(_non_survey()).select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("major", "minor", "locality")],
         "spp", "x", "y", "depth", catch_kg().alias("kg"))
     d = d.cache() if False else d
@@ -212,7 +213,7 @@ def top_localities(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
                    pcat: float = 0.95) -> DataFrame:
     """Localities by catch, kept while the cumulative share is within pcat."""
     loc = ["major", "minor", "locality"]
-    d = _current(spark, sf_dir).filter(NON_SURVEY & (F.col("spp") == spp)).select(
+    d = _current(spark, sf_dir).filter(_non_survey() & (F.col("spp") == spp)).select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in loc], catch_kg().alias("kg"))
     agg = d.groupBy(*loc).agg(F.sum("kg").alias("kg")).filter(F.col("kg") > 0)
     order = [F.col("kg").desc(), *[F.col(c) for c in loc]]
@@ -235,7 +236,7 @@ def area_share_of_district(spark: SparkSession, sf_dir: str, spp: str = TARGET_S
 def gear_ternary_shares(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
     """Trawl, hook-and-line and trap shares of each major's catch with
     ternary coordinates."""
-    d = _current(spark, sf_dir).filter(NON_SURVEY & (F.col("spp") == spp)).select(
+    d = _current(spark, sf_dir).filter(_non_survey() & (F.col("spp") == spp)).select(
         "major", FX.gear_class().alias("cls"), catch_kg().alias("kg"))
     return FX.ternary(d, ["major"], "cls", "kg").select("major", "p_trawl", "p_hook", "p_trap", "tx", "ty")
 
@@ -281,7 +282,7 @@ def exclude_seamount_zones(spark: SparkSession, sf_dir: str, zones=DEFAULT_ZONES
 def export_tables_by_group(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Annual landed tonnes by major for each fid, written one folder per
     fid (``fid=<n>``, overwritten on re-run)."""
-    d = _current(spark, sf_dir).filter(NON_SURVEY & F.col("fid").isNotNull())
+    d = _current(spark, sf_dir).filter(_non_survey() & F.col("fid").isNotNull())
     out = d.groupBy("fid", F.year("date").alias("year"), "major").agg(
         (F.sum(kg0("landed")) / 1000.0).alias("landed_t"))
     base = output_dir(spark, "export_tables_by_group", out_dir)
@@ -331,7 +332,7 @@ def approx_piece_weight_quantiles(spark: SparkSession, sf_dir: str, accuracy: in
 
 def approx_distinct_vessels(spark: SparkSession, sf_dir: str, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct vessels (HyperLogLog++) per year and major."""
-    d = tables(spark, sf_dir).catch_records.filter(NON_SURVEY)
+    d = tables(spark, sf_dir).catch_records.filter(_non_survey())
     return d.groupBy(F.year("date").alias("year"), "major").agg(
         F.count(F.lit(1)).alias("records"),
         F.approx_count_distinct(vessel_key("vessel"), rsd).cast("double").alias("vessels"))
@@ -410,3 +411,35 @@ def sample_every_nth(spark: SparkSession, sf_dir: str, n: int = 10,
     base = output_dir(spark, "sample_every_nth", out_dir)
     write_parquet(d.agg(F.count(F.lit(1)).alias("rows")), os.path.join(base, "row_count"))
     return out
+
+
+_SPP = "CASE WHEN length(trim(spp)) >= 3 THEN trim(spp) ELSE lpad(trim(spp), 3, '0') END"
+_KG = "CASE WHEN coalesce(lower(trim(unit)), 'kg') = 'lb' THEN {c} / 2.20459 ELSE {c} END"
+#: Current catch records: the latest entered version of each record_id (DuckDB SQL).
+CURRENT_RECORDS_SQL = """
+SELECT * FROM catch_records
+QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY entered_ts DESC) = 1
+"""
+
+#: Mean kg per piece per species, averaged over units (DuckDB SQL).
+MEAN_PIECE_WEIGHT_SQL = """
+WITH cur AS (""" + CURRENT_RECORDS_SQL + """),
+d AS (SELECT """ + _SPP + """ AS spp, coalesce(lower(trim(unit)), 'kg') AS u, landed / landed_pcs AS pw
+      FROM cur WHERE landed > 0 AND landed_pcs > 1),
+pu AS (SELECT spp, u, CASE WHEN u = 'lb' THEN avg(pw) / 2.20459 ELSE avg(pw) END AS m, count(*) AS n
+       FROM d GROUP BY spp, u)
+SELECT spp, sum(n)::BIGINT AS n, count(*)::BIGINT AS units, avg(m) AS mean_kg FROM pu GROUP BY spp
+"""
+
+#: Dense year x major x fid table of landed tonnes of species 417 (DuckDB SQL).
+CATCH_CROSS_TAB_SQL = """
+WITH cur AS (""" + CURRENT_RECORDS_SQL + """),
+d AS (SELECT year(date) AS y, major, coalesce(fid, 999) AS fid,
+             coalesce(""" + _KG.format(c="landed") + """, 0) AS kg
+      FROM cur WHERE """ + _SPP + """ = '417'),
+a AS (SELECT y, major, fid, sum(kg) / 1000 AS catch_t FROM d GROUP BY y, major, fid),
+g AS (SELECT * FROM (SELECT DISTINCT y FROM d) CROSS JOIN (SELECT DISTINCT major FROM d)
+      CROSS JOIN (SELECT DISTINCT fid FROM d))
+SELECT g.y AS year, g.major, g.fid, coalesce(a.catch_t, 0) AS catch_t
+FROM g LEFT JOIN a USING (y, major, fid)
+"""

@@ -12,16 +12,27 @@ from shoal.operators import survey as S
 from shoal.operators.clean import collapse_groups, flag_bad_tows as _flag_bad_tows
 from shoal.plans.common import (TARGET_SPP, current_catch, materialise, output_dir,
                                 tables, write_parquet)
+from shoal.session import work_dir
 from shoal.sources.tables import schema_of, validate_schema
 
 
 def tow_densities(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
                   use=(0, 1, 2, 6)) -> tuple[DataFrame, DataFrame]:
-    """Per-tow densities of one species and the list of dropped tows."""
+    """Per-tow densities of one species and the list of dropped tows.
+
+    The density table feeds several branches of the estimators (strata,
+    replicates, jackknife), so it is written once to the work folder and
+    read back: later stages scan a small table instead of re-running the
+    catch de-duplication shuffle in every branch.
+    """
     tb = tables(spark, sf_dir)
     tows, dropped = S.prepare_tows(tb.survey_sets, tb.strata_areas, use)
     catch = S.survey_catch_by_tow(current_catch(tb, normalise_spp=False), spp)
-    return S.tow_density(tows, catch), dropped
+    cols = ["event_id", "survey_id", "year", "stratum", "area", "vessel", "distance", "door",
+            "catch_kg", "density"]
+    dens = S.tow_density(tows, catch).select(*cols)
+    dens = materialise(spark, dens, work_dir(spark, "tow_density", unique=True))
+    return dens, dropped
 
 
 def survey_biomass_index(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
@@ -34,9 +45,7 @@ def survey_biomass_index(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP
     """
     base = output_dir(spark, "survey_biomass_index", out_dir)
     dens, dropped = tow_densities(spark, sf_dir, spp)
-    cols = ["event_id", "survey_id", "year", "stratum", "area", "vessel", "distance",
-            "door", "catch_kg", "density"]
-    dens = materialise(spark, dens.select(*cols), os.path.join(base, "tow_density"))
+    dens = materialise(spark, dens, os.path.join(base, "tow_density"))
     write_parquet(dropped, os.path.join(base, "dropped_tows"))
     idx = S.swept_area_biomass(dens).select(
         "survey_id", "year", F.col("tows").cast("bigint"), F.col("positive_tows").cast("bigint"),
@@ -185,3 +194,40 @@ def load_survey_sets(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     return out.select("event_id", "survey_id", "year", "stratum", "usability", "minutes",
                       "bad_depth", "bad_duration", "no_stratum")
 
+
+
+#: Swept-area biomass index of species 417 per survey and year (DuckDB SQL).
+SURVEY_BIOMASS_INDEX_SQL = """
+WITH t0 AS (SELECT DISTINCT ON (event_id) * FROM survey_sets),
+t1 AS (SELECT t0.*, a.area FROM t0 JOIN strata_areas a USING (stratum)
+       WHERE coalesce(t0.usability, 0) IN (0, 1, 2, 6)),
+t2 AS (SELECT *, lower(trim(vessel)) AS v, CASE WHEN door > 0 THEN door END AS dv,
+              CASE WHEN speed > 0 THEN speed END AS sv FROM t1),
+t3 AS (SELECT *,
+         coalesce(dv, avg(dv) OVER (PARTITION BY v, year, stratum), avg(dv) OVER (PARTITION BY v, year),
+                  avg(dv) OVER (PARTITION BY v)) AS door2,
+         coalesce(sv, avg(sv) OVER (PARTITION BY v, year, stratum), avg(sv) OVER (PARTITION BY v, year),
+                  avg(sv) OVER (PARTITION BY v)) AS speed2
+       FROM t2),
+t4 AS (SELECT *, CASE WHEN distance > 0 THEN distance
+                      ELSE speed2 * (epoch_us(end_ts) - epoch_us(start_ts)) / 3.6e9 END AS dist2 FROM t3),
+cur AS (SELECT * FROM catch_records
+        QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY entered_ts DESC) = 1),
+c AS (SELECT event_id,
+             sum(coalesce(CASE WHEN coalesce(lower(trim(unit)), 'kg') = 'lb' THEN landed / 2.20459
+                          ELSE landed END, 0)) AS kg
+      FROM cur
+      WHERE source = 'survey' AND event_id IS NOT NULL
+        AND CASE WHEN length(trim(spp)) >= 3 THEN trim(spp) ELSE lpad(trim(spp), 3, '0') END = '417'
+      GROUP BY event_id),
+d AS (SELECT t4.survey_id, t4.year, t4.stratum, t4.area,
+             coalesce(c.kg, 0) / (dist2 * door2 / 1000) AS dens
+      FROM t4 LEFT JOIN c USING (event_id) WHERE dist2 > 0 AND door2 > 0),
+s AS (SELECT survey_id, year, stratum, count(*) AS n, avg(dens) AS m, coalesce(var_samp(dens), 0) AS v,
+             count(*) FILTER (WHERE dens > 0) AS pos, any_value(area) AS area
+      FROM d GROUP BY survey_id, year, stratum)
+SELECT survey_id, year, sum(n)::BIGINT AS tows, sum(pos)::BIGINT AS positive_tows,
+       sum(m * area / 1000) AS biomass_t, sqrt(sum(v * area * area / n)) / 1000 AS se_t,
+       sqrt(sum(v * area * area / n)) / 1000 / sum(m * area / 1000) AS cv
+FROM s GROUP BY survey_id, year HAVING sum(pos) > 0
+"""

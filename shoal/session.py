@@ -94,3 +94,13 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(path)
     _SHIPPED.add(id(sc))
+
+
+def stage(df, name: str):
+    """Write ``df`` to a fresh folder under the work folder and read it
+    back.  Used to cut long lineages and to compute once a table that feeds
+    several branches; unlike ``checkpoint`` it runs the plan a single time."""
+    spark = df.sparkSession
+    path = work_dir(spark, name, unique=True)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

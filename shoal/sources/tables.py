@@ -111,3 +111,13 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def stream_path(base_dir: str, name: str) -> str:
+    """Path for ``readStream``: the table folder itself, or, for a
+    single-file table, a glob matching exactly that file (a file stream
+    source needs a folder or a pattern)."""
+    path = table_path(base_dir, name)
+    if os.path.isdir(path):
+        return path
+    return path[:-1] + "[" + path[-1] + "]"
