@@ -124,8 +124,11 @@ def moving_average(df: DataFrame, by: Sequence[str], date: str, value: str,
     back = F.datediff("_last", date)
     kmin = F.greatest(F.lit(0), F.ceil((back - F.lit(period - 1)) / F.lit(every)))
     kmax = F.least(F.col("_K") - 1, F.floor(back / F.lit(every)))
-    exploded = rows.withColumn("k", F.explode(F.sequence(kmin.cast("int"), kmax.cast("int"))))
-    exploded = exploded.filter(F.col("k") <= F.floor(back / F.lit(every)))
+    # sequence(a, b) counts down when a > b, so rows in no window get an
+    # empty list explicitly
+    ks = F.when(kmin <= kmax, F.sequence(kmin.cast("int"), kmax.cast("int"))).otherwise(
+        F.array().cast("array<int>"))
+    exploded = rows.withColumn("k", F.explode(ks))
     agg = exploded.groupBy(*by, "k").agg(F.count(F.lit(1)).alias("n"), F.avg(value).alias("mean"))
     return (windows.join(agg, [*by, "k"], "left")
             .withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("bigint"))
