@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from shoal.operators import fishery as FX
 from shoal.operators import linear as L
 from shoal.plans.common import TARGET_SPP, current_catch, tables
+from shoal.session import stage
 
 
 def cpue_rows(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, min_share: float = 0.03,
@@ -23,17 +24,21 @@ def cpue_rows(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, min_share
     ev = ev.select("event_id", F.year("date").alias("year"), F.month("date").alias("month"),
                    F.ceil(F.col("depth") / 50).cast("int").alias("zone"), "major", "vessel",
                    "catch_kg", "effort_min")
+    # the event table feeds five aggregates below: compute it once
+    ev = stage(ev, "cpue_events")
     allw = Window.partitionBy()
     vs = ev.groupBy("vessel").agg(F.sum("catch_kg").alias("_v"))
     vs = vs.withColumn("_s", F.col("_v") / F.sum("_v").over(allw)).filter(F.col("_s") >= min_share)
-    ev = ev.join(vs.select("vessel"), "vessel", "left_semi")
-    for f in ("month", "zone", "major", "vessel"):
-        ok = ev.groupBy(f).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= min_rows).select(f)
-        ev = ev.withColumn(f"_ok_{f}", F.lit(True)).join(ok.withColumn(f"_k_{f}", F.lit(True)), f, "left")
+    ev = stage(ev.join(vs.select("vessel"), "vessel", "left_semi"), "cpue_events")
     keep = F.lit(True)
+    out = ev
     for f in ("month", "zone", "major", "vessel"):
+        # one row per level of the factor: a bounded lookup
+        ok = ev.groupBy(f).agg(F.count(F.lit(1)).alias("_c")).filter(F.col("_c") >= min_rows) \
+            .select(f, F.lit(True).alias(f"_k_{f}"))
+        out = out.join(F.broadcast(ok), f, "left")
         keep = keep & F.col(f"_k_{f}").isNotNull()
-    return ev.filter(keep).select("event_id", "year", "month", "zone", "major", "vessel", "catch_kg", "effort_min")
+    return out.filter(keep).select("event_id", "year", "month", "zone", "major", "vessel", "catch_kg", "effort_min")
 
 
 def cpue_standardisation(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
