@@ -101,7 +101,7 @@ def _hull(points: np.ndarray) -> np.ndarray:
     return np.array(lower[:-1] + upper[:-1])
 
 
-def convex_hulls(points: DataFrame, by: str, x: str = "x", y: str = "y", buckets: int = 64) -> DataFrame:
+def convex_hulls(points: DataFrame, by: str, x: str = "x", y: str = "y", buckets: int = 8) -> DataFrame:
     """Hull vertices per group, computed as hulls of hash buckets first and
     then the hull of those partial hulls, so a huge group is never gathered
     in one task - only its partial-hull vertices are."""

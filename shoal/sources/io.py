@@ -29,8 +29,7 @@ def read_database(spark: SparkSession, url: str, table: str, limit: int | None =
     reader = spark.read.format("jdbc").option("url", url)
     for k, v in (properties or {}).items():
         reader = reader.option(k, v)
-    source = f"(SELECT * FROM {table}) q" if limit is None else table
-    reader = reader.option("dbtable", source)
+    reader = reader.option("dbtable", table)
     if partition_column and lower is not None and upper is not None:
         reader = (reader.option("partitionColumn", partition_column).option("lowerBound", lower)
                   .option("upperBound", upper).option("numPartitions", partitions))
