@@ -149,8 +149,8 @@ def monthly_series(df: DataFrame, by: Sequence[str], date: str, value: str) -> D
     # per-key table), then exploded into months
     keys = agg.groupBy(*by).agg(F.min("month_start").alias("_a"), F.max("month_start").alias("_b"))
     allw = Window.partitionBy()
-    grid = keys.select(*by, F.explode(F.sequence(
-        F.min("_a").over(allw), F.max("_b").over(allw), F.expr("interval 1 month"))).alias("month_start"))
+    keys = keys.select(*by, F.min("_a").over(allw).alias("_a"), F.max("_b").over(allw).alias("_b"))
+    grid = keys.select(*by, F.explode(F.sequence("_a", "_b", F.expr("interval 1 month"))).alias("month_start"))
     return (grid.join(agg, [*by, "month_start"], "left")
             .withColumn(value, F.coalesce(F.col(value), F.lit(0.0)))
             .withColumn("month", F.date_format("month_start", "yyyy-MM"))
