@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.functions.columns import (catch_kg, depth_known, fishing_year, kg0, spp_code,
+from shoal.functions.columns import (catch_kg, depth_known, fishing_year, kg0,
                                      vessel_key, year_period)
 from shoal.operators import fishery as FX
 from shoal.operators.clean import current_records, exclude_zones, zone_match
@@ -169,7 +169,6 @@ def species_catch_matrix(spark: SparkSession, sf_dir: str, k: int = 20) -> DataF
     d = _current(spark, sf_dir).filter(_non_survey()).select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in ("major", "minor", "locality")],
         "spp", "x", "y", "depth", catch_kg().alias("kg"))
-    d = d.cache() if False else d
     lead = d.groupBy("spp").agg(F.sum("kg").alias("_t"))
     lead = FX.species_rank(lead, "_t", k).select("spp")
     loc_keys = ["major", "minor", "locality"]
