@@ -225,9 +225,9 @@ def global_positions(df: DataFrame, order: Sequence[str], name: str = "position"
     counts (one row per partition) give offsets, and a broadcast join of that
     tiny offset table adds them.  No step gathers rows into one task.
     """
-    from shoal.session import work_dir
+    from shoal.session import set_checkpoint_dir
     spark = df.sparkSession
-    work_dir(spark, "checkpoints")
+    set_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
                .withColumn("_pid", F.spark_partition_id())

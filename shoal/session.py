@@ -45,27 +45,26 @@ def build_session(master: str | None = None, app_name: str = "shoal",
 
 
 def work_dir(spark: SparkSession, name: str, unique: bool = False) -> str:
-    """Folder for tables a job writes or checkpoints, under the checkpoint dir.
+    """Folder for tables a job writes or checkpoints.
 
-    The cluster names its shared folder in ``spark.checkpoint.dir``; it is
-    read from the session.  Only a local session without one gets a fresh
-    private folder (tests and laptops); a cluster session without one is an
-    error, because a machine-local folder is invisible to other executors.
+    One rule everywhere: the shared folder the cluster names in
+    ``spark.checkpoint.dir`` (or a checkpoint folder set on the context),
+    else a folder under the warehouse, which executors share too.
     """
-    sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
-    if not base:
-        if not sc.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
-        base = tempfile.mkdtemp(prefix="shoal-")
-        sc.setCheckpointDir(base)
-        base = sc.getCheckpointDir() or base
+    base = (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     path = os.path.join(base, "shoal", name)
     if unique:
         path = os.path.join(path, uuid.uuid4().hex)
     return path
 
 
+def set_checkpoint_dir(spark: SparkSession) -> None:
+    """Give the context a checkpoint folder where the cluster names none."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
+
+
 _SHIPPED: set[int] = set()
 
 
@@ -99,8 +98,9 @@ def ship_package(spark: SparkSession) -> None:
 def stage(df, name: str):
     """Write ``df`` to a fresh folder under the work folder and read it
     back.  Used to cut long lineages and to compute once a table that feeds
-    several branches; unlike ``checkpoint`` it runs the plan a single time."""
+    several branches; unlike ``checkpoint`` it runs the plan a single time,
+    and Spark then knows the table's size when it plans joins."""
     spark = df.sparkSession
     path = work_dir(spark, name, unique=True)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
