@@ -43,17 +43,19 @@ def mark_exact_duplicates(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> Da
     rows = rows.join(large, "text_sha256", "left").withColumn(
         "_run", F.when(F.col("_runs").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "_runs")))
 
-    equal = Window.partitionBy("_norm", "_run")
+    # splitters hold the head of a text and a hash, as whole texts would be too much for Spark's driver
+    rows = rows.withColumns({"_head": F.substring("_norm", 1, 64), "_hash": F.xxhash64("_norm")})
+    equal = Window.partitionBy("_head", "_hash", "_norm", "_run")
     in_order = equal.orderBy(F.col("doc_id").asc_nulls_last())
     return (
-        rows.repartitionByRange("_norm", "_run")
+        rows.repartitionByRange("_head", "_hash", "_run")
         .withColumn("_row", F.row_number().over(in_order))
         .withColumn("_run_id", F.min("doc_id").over(equal))
         .withColumn("_run_size", F.count("*").over(equal))
         .withColumn("keep_id", F.when(F.col("_runs").isNull(), F.col("_run_id")).otherwise(F.col("_all_id")))
         .withColumn("group_size", F.coalesce("_all_size", "_run_size"))
         .withColumn("kept", (F.col("_row") == 1) & F.col("_run_id").eqNullSafe(F.col("keep_id")))
-        .drop("_norm", "_run", "_runs", "_all_id", "_all_size", "_row", "_run_id", "_run_size")
+        .drop("_head", "_hash", "_norm", "_run", "_runs", "_all_id", "_all_size", "_row", "_run_id", "_run_size")
     )
 
 
