@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoal.llm.common import documents
-from shoal.llm.packing import cuts, pack, unpack
+from shoal.llm.packing import cuts, pack, pack_values, unpack, unpack_values
 from shoal.session import ship_package
 
 #: A-Z to a-z, and the six blanks to 0; the byte 0 inside words becomes 1.
@@ -106,15 +106,13 @@ def summed(table: pa.Table) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.nda
 
 
 def answers(table: pa.Table) -> pa.Table:
-    """For each block the counts that differ from its own."""
+    """What other blocks add to the counts of each request, in its order."""
     asked, total, place = summed(table)
     at, cells = 0, []
     for keys, own in asked:
-        all_counts = total[place[at:at + len(keys)]]
-        other = all_counts != own.astype(np.int64)
-        cells.append(pack(keys[other], all_counts[other]))
+        cells.append(pack_values(total[place[at:at + len(keys)]] - own.astype(np.int64)))
         at += len(keys)
-    return pa.table({"block": table["block"], "grams": pa.array(cells, pa.binary())})
+    return pa.table({"part": table["part"], "block": table["block"], "grams": pa.array(cells, pa.binary())})
 
 
 def vocabulary(table: pa.Table) -> pa.Table:
@@ -157,9 +155,9 @@ def score_documents(docs: DataFrame, order: int = 2, prior: float = 100.0, block
         held_out = texts["held_out"].combine_chunks().to_numpy(zero_copy_only=False)
         block = Block(texts["text"].combine_chunks(), order)
         keys, counts, at = block.counts(held_out)
-        for cell in counted["grams"]:
-            other, total = unpack(cell.as_py(), 2)
-            counts[np.searchsorted(keys, other)] = total
+        cut = cuts(keys, n)
+        for part, cell in zip(counted["part"].to_pylist(), counted["grams"], strict=True):
+            counts[cut[part]:cut[part + 1]] += unpack_values(cell.as_py())[0].astype(np.int64)
         known = counts[at[0]]
         base = p = (known + 1) / (tokens + kinds + 1)
         for k in range(1, order):
@@ -176,7 +174,7 @@ def score_documents(docs: DataFrame, order: int = 2, prior: float = 100.0, block
             "base_score": per_text(np.log10(base)), "score": per_text(np.log10(p))})
 
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n))).repartition("block")
-    counted = dealt.groupBy("block").applyInArrow(ask, REQUEST).groupBy("part").applyInArrow(answers, "block long, grams binary")
+    counted = dealt.groupBy("block").applyInArrow(ask, REQUEST).groupBy("part").applyInArrow(answers, REQUEST)
     kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(counted.groupBy("block")).applyInArrow(
         walk, f"doc_id {kind}, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")

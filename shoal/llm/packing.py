@@ -10,16 +10,24 @@ from __future__ import annotations
 import numpy as np
 
 
+def pack_values(*values: np.ndarray) -> bytes:
+    """Integer columns of one length."""
+    return b"".join(np.ascontiguousarray(v.astype(np.uint64)).view(np.uint8).reshape(-1, 8).T.tobytes() for v in values)
+
+
+def unpack_values(data: bytes, columns: int = 1) -> list[np.ndarray]:
+    planes = np.frombuffer(data, np.uint8).reshape(columns, 8, -1)
+    return [np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes]
+
+
 def pack(keys: np.ndarray, *values: np.ndarray) -> bytes:
     """``keys`` (uint64, ascending) and integer columns of the same length."""
-    columns = [np.diff(keys, prepend=np.uint64(0)), *(v.astype(np.uint64) for v in values)]
-    return b"".join(np.ascontiguousarray(c).view(np.uint8).reshape(-1, 8).T.tobytes() for c in columns)
+    return pack_values(np.diff(keys, prepend=np.uint64(0)), *values)
 
 
 def unpack(data: bytes, columns: int) -> list[np.ndarray]:
     """Keys and values of a cell with so many columns, keys included."""
-    planes = np.frombuffer(data, np.uint8).reshape(columns, 8, -1)
-    out = [np.ascontiguousarray(p.T).view(np.uint64).ravel() for p in planes]
+    out = unpack_values(data, columns)
     return [np.cumsum(out[0], dtype=np.uint64), *out[1:]]
 
 

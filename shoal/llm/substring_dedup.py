@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shoal.llm.common import documents
-from shoal.llm.packing import cuts, pack, unpack
+from shoal.llm.packing import cuts, pack, pack_values, unpack, unpack_values
 from shoal.session import ship_package
 
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
@@ -103,7 +103,7 @@ def spans_of(data: np.ndarray, at: int, starts: np.ndarray, ends: np.ndarray, le
     real = first <= last
     first, last, place = first[real], last[real], place[real]
     shape = (place - first).astype(np.uint64) * MIX + (last - first).astype(np.uint64)
-    return Spans(value[real], mixed(prefix(first, last + length) + mixed(shape)), first + at, last + at)
+    return Spans(mixed(value[real]), mixed(prefix(first, last + length) + mixed(shape)), first + at, last + at)
 
 
 class Block:
@@ -127,8 +127,9 @@ class Block:
         return self.ids[np.searchsorted(self.ends, places, "right")]
 
     def first_spans(self) -> np.ndarray:
-        """The first span of each content."""
-        return np.unique(self.spans.content, return_index=True)[1]
+        """The first span of each content, in order of the anchors."""
+        new = np.unique(self.spans.content, return_index=True)[1]
+        return new[np.argsort(self.spans.anchor[new], kind="stable")]
 
     def windows(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts and hashes of all windows of the chosen spans, in order."""
@@ -146,9 +147,7 @@ class Block:
 
 
 def cells(block: int, parts: int, keys: np.ndarray, *values: np.ndarray) -> pa.Table:
-    """One packed cell for each range of keys that has any."""
-    order = np.argsort(keys, kind="stable")
-    keys, values = keys[order], [v[order] for v in values]
+    """One packed cell for each range of (ascending) keys that has any."""
     cut = cuts(keys, parts)
     full = np.flatnonzero(np.diff(cut))
     return pa.table({"part": pa.array(full, pa.int64()), "block": pa.array(np.full(len(full), block), pa.int64()),
@@ -170,34 +169,27 @@ def judged_spans(table: pa.Table) -> pa.Table:
     new = firsts(content, owner)
     _, place = np.unique(anchor, return_inverse=True)
     several = np.bincount(place, new)[place] > 1
-    state = np.where(new, np.where(several, MIXED, 0), SEEN)
-    return replies(table["block"], [len(a[0]) for a in asked], content, state)
+    return replies(table, [len(a[0]) for a in asked], np.where(new, np.where(several, MIXED, 0), SEEN))
 
 
 def judged_windows(table: pa.Table) -> pa.Table:
     asked = [unpack(c.as_py(), 2) for c in table["cell"]]
     key, owner = (np.concatenate(x) for x in zip(*asked, strict=True))
-    return replies(table["block"], [len(a[0]) for a in asked], key, np.where(firsts(key, owner), 0, SEEN))
+    return replies(table, [len(a[0]) for a in asked], np.where(firsts(key, owner), 0, SEEN))
 
 
-def replies(blocks: pa.ChunkedArray, sizes: list[int], keys: np.ndarray, state: np.ndarray) -> pa.Table:
-    out, at = [], 0
-    for n in sizes:
-        k, s = keys[at:at + n], state[at:at + n]
-        k, s = k[s > 0], s[s > 0]
-        order = np.argsort(k)
-        out.append(pack(k[order], s[order]))
-        at += n
-    return pa.table({"block": blocks, "cell": pa.array(out, pa.binary())})
+def replies(table: pa.Table, sizes: list[int], state: np.ndarray) -> pa.Table:
+    """The state of each key, in the order of the requests."""
+    out = [pack_values(s) for s in np.split(state, np.cumsum(sizes)[:-1])]
+    return pa.table({"part": table["part"], "block": table["block"], "cell": pa.array(out, pa.binary())})
 
 
-def states(told: pa.Table, keys: np.ndarray) -> np.ndarray:
-    """State of each key by the replies a block got, 0 where they say nothing."""
-    known, state = (np.concatenate(x) for x in zip(*(unpack(c.as_py(), 2) for c in told["cell"]), (np.empty(0, np.uint64),) * 2, strict=True))
-    order = np.argsort(known)
-    known, state = known[order], state[order]
-    at = np.minimum(np.searchsorted(known, keys), max(0, len(known) - 1))
-    return np.where(known[at] == keys, state[at], 0) if len(known) else np.zeros(len(keys), np.uint64)
+def states(told: pa.Table, keys: np.ndarray, parts: int) -> np.ndarray:
+    """State of each of the ascending keys that a block asked about."""
+    state, cut = np.zeros(len(keys), np.uint64), cuts(keys, parts)
+    for part, cell in zip(told["part"].to_pylist(), told["cell"], strict=True):
+        state[cut[part]:cut[part + 1]] = unpack_values(cell.as_py())[0]
+    return state
 
 
 def drop_repeated_strings(docs: DataFrame, length: int = 100, block_bytes: int = 8 << 20) -> DataFrame:
@@ -229,10 +221,11 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, block_bytes: int =
 
     def open_windows(block: Block, told: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Spans known to be repeated, and starts and hashes of the windows still open."""
-        state = states(told, block.spans.content)
-        new = np.zeros(len(state), bool)
-        new[block.first_spans()] = True
-        return ~new | (state == SEEN), *block.windows(np.flatnonzero(new & (state == MIXED)))
+        new = block.first_spans()
+        state = states(told, block.spans.anchor[new], n)
+        repeated = np.ones(len(block.spans.anchor), bool)
+        repeated[new[state != SEEN]] = False
+        return repeated, *block.windows(np.sort(new[state == MIXED]))
 
     def ask_windows(table: pa.Table, told: pa.Table) -> pa.Table:
         if not len(table):
@@ -246,12 +239,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, block_bytes: int =
         block = Block(table, length)
         about_windows = told["windows"].to_numpy(zero_copy_only=False).astype(bool)
         repeated, starts, keys = open_windows(block, told.filter(pa.array(~about_windows)))
-        old = states(told.filter(pa.array(about_windows)), keys) == SEEN
-        again = np.ones(len(keys), bool)
-        again[np.unique(keys, return_index=True)[1]] = False
+        keys, new = np.unique(keys, return_index=True)
+        old = np.ones(len(starts), bool)
+        old[new[states(told.filter(pa.array(about_windows)), keys, n) != SEEN]] = False
         change = np.zeros(len(block.data) + 1, np.int32)
-        np.add.at(change, np.append(block.spans.first[repeated], starts[old | again]), 1)
-        np.add.at(change, np.append(block.spans.last[repeated], starts[old | again]) + length, -1)
+        np.add.at(change, np.append(block.spans.first[repeated], starts[old]), 1)
+        np.add.at(change, np.append(block.spans.last[repeated], starts[old]) + length, -1)
         gone = np.cumsum(change[:-1]) > 0
         removed, runs, kept = [], [], []
         for a, b in zip(block.starts, block.ends, strict=True):
@@ -262,12 +255,12 @@ def drop_repeated_strings(docs: DataFrame, length: int = 100, block_bytes: int =
         return pa.table({"doc_id": block.table["doc_id"], "n_bytes": block.ends - block.starts, "n_removed": pa.array(removed, pa.int64()),
                          "n_spans": pa.array(runs, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
-    request, reply = "part long, block long, cell binary", "block long, cell binary"
+    cell = "part long, block long, cell binary"
     dealt = docs.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(n))).repartition("block")
     by_block = dealt.groupBy("block")
-    spans = by_block.applyInArrow(ask_spans, request).groupBy("part").applyInArrow(judged_spans, reply)
-    windows = (by_block.cogroup(spans.groupBy("block")).applyInArrow(ask_windows, request)
-               .groupBy("part").applyInArrow(judged_windows, reply))
+    spans = by_block.applyInArrow(ask_spans, cell).groupBy("part").applyInArrow(judged_spans, cell)
+    windows = (by_block.cogroup(spans.groupBy("block")).applyInArrow(ask_windows, cell)
+               .groupBy("part").applyInArrow(judged_windows, cell))
     told = spans.withColumn("windows", F.lit(False)).union(windows.withColumn("windows", F.lit(True)))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return by_block.cogroup(told.groupBy("block")).applyInArrow(
