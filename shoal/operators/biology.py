@@ -101,7 +101,7 @@ SG_SCHEMA = ("spp string, sex int, n long, a double, b double, y1 double, y2 dou
 SG_COLS = ["spp", "sex", "n", "a", "b", "y1", "y2", "rss", "converged"]
 
 
-def schnute_growth(fish: DataFrame, tau: tuple[float, float] = (5.0, 80.0),
+def general_growth(fish: DataFrame, tau: tuple[float, float] = (5.0, 80.0),
                    by: Sequence[str] = ("spp", "sex"), min_n: int = 10, min_ages: int = 3) -> DataFrame:
     """Four-parameter general growth fit per group on per-age sums."""
     stats = age_stats(fish, by).join(fish.groupBy(*by).agg(F.max("len").alias("maxlen")), list(by))
@@ -112,7 +112,7 @@ def schnute_growth(fish: DataFrame, tau: tuple[float, float] = (5.0, 80.0),
         key = {k: pdf[k].iloc[0] for k in by}
         if n.sum() < min_n or len(pdf) < min_ages:
             return pd.DataFrame([], columns=SG_COLS)
-        a, b, y1, y2, rss, ok = FIT.fit_schnute(
+        a, b, y1, y2, rss, ok = FIT.fit_general_growth(
             pdf["age"].to_numpy(float), n, pdf["s1"].to_numpy(float), pdf["s2"].to_numpy(float),
             float(pdf["maxlen"].iloc[0]), tau)
         vals = dict(a=a, b=b, y1=y1, y2=y2) if ok else dict(a=None, b=None, y1=None, y2=None)

@@ -16,15 +16,11 @@ def current_records(df: DataFrame, key: str = "record_id",
 
     Exact repeats collapse and, per ``key``, only the row with the greatest
     ``version`` survives.  Rows equal in (key, version) are copies, so the
-    pick is deterministic.  Implemented as one hash aggregate with
-    ``max_by`` (partial aggregation map-side, one shuffle on the key) rather
-    than a sort-based window.
+    pick is deterministic.  Each column is an aggregate of its own, combined
+    before the one shuffle on the key, so Spark drops the columns that a query
+    does not use from the aggregate, the shuffle and the scan.
     """
-    cols = df.columns
-    others = [c for c in cols if c != key]
-    picked = (df.groupBy(key)
-              .agg(F.max_by(F.struct(*others), F.col(version)).alias("_r")))
-    return picked.select(key, *[F.col("_r")[c].alias(c) for c in others]).select(*cols)
+    return df.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 
 def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:

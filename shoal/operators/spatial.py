@@ -10,7 +10,7 @@ compared with every polygon.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -101,21 +101,29 @@ def _hull(points: np.ndarray) -> np.ndarray:
     return np.array(lower[:-1] + upper[:-1])
 
 
-def convex_hulls(points: DataFrame, by: str, x: str = "x", y: str = "y", buckets: int = 8) -> DataFrame:
-    """Hull vertices per group, computed as hulls of hash buckets first and
-    then the hull of those partial hulls, so a huge group is never gathered
-    in one task - only its partial-hull vertices are."""
+def convex_hulls(points: DataFrame, by: str, x: str = "x", y: str = "y") -> DataFrame:
+    """Hull vertices per group.
+
+    Each input partition keeps one partial hull per group, merged batch by
+    batch; only the vertices of partial hulls are shuffled and joined to the
+    whole hull."""
     ship_package(points.sparkSession)
     schema = f"{by} string, x double, y double"
 
-    def part(pdf: pd.DataFrame) -> pd.DataFrame:
+    def merged(pdf: pd.DataFrame) -> pd.DataFrame:
         h = _hull(pdf[["x", "y"]].to_numpy(float))
         return pd.DataFrame({by: pdf[by].iloc[0], "x": h[:, 0] if len(h) else [], "y": h[:, 1] if len(h) else []})
 
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held = pd.DataFrame({by: [], "x": [], "y": []})
+        for pdf in batches:
+            rows = pd.concat([held, pdf]) if len(held) else pdf
+            held = pd.concat([merged(g) for _, g in rows.groupby(by, dropna=False)]) if len(rows) else held
+        if len(held):
+            yield held
+
     p = points.select(F.col(by).cast("string").alias(by), F.col(x).alias("x"), F.col(y).alias("y"))
-    p = p.withColumn("_b", F.pmod(F.xxhash64("x", "y"), F.lit(buckets)))
-    partial = p.groupBy(by, "_b").applyInPandas(part, schema)
-    return partial.groupBy(by).applyInPandas(part, schema)
+    return p.mapInPandas(partial, schema).groupBy(by).applyInPandas(merged, schema)
 
 
 def hull_area(hulls: DataFrame, by: str) -> DataFrame:

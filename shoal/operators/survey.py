@@ -10,14 +10,17 @@ need no driver-side random state.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from statistics import NormalDist
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shoal.functions.columns import hours_between, kg0, spp_code, vessel_plain
 from shoal.operators.clean import impute_cascade, usable_tows
-from shoal.session import stage
+from shoal.session import ship_package, stage
 
 STRATUM = ["survey_id", "year", "stratum"]
 SURVEY_YEAR = ["survey_id", "year"]
@@ -211,99 +214,50 @@ def _uniform_index(seed: int, n: Column, *parts: Column) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), *parts), n.cast("long")) + 1).cast("long")
 
 
-def bootstrap_biomass(tows: DataFrame, reps: int = 1000, seed: int = 42,
+def bootstrap_biomass(tows: DataFrame, reps: int = 20_000, seed: int = 42,
                       value: str = "density", alpha: float = 0.05) -> DataFrame:
     """Bootstrap of the stratified biomass, resampling tows within strata.
 
-    Each replicate draws n_h tows with replacement in every stratum-year.
-    The draw (replicate, stratum, j) picks tow number hash(seed, ...) mod n_h
-    and is joined to the numbered tows, so the work is distributed as
-    tows x replicates rows.  Reports the observed B, bootstrap mean and CV,
-    and bias-corrected accelerated limits (jackknife acceleration).
+    The tows of a survey-year (some hundred) are resampled in one vectorised
+    pass, so no tow x replicate rows are made or shuffled.  Reports the
+    observed B, the mean and CV of the replicates, and bias-corrected
+    accelerated limits, whose acceleration comes from the jackknife within
+    strata.  Draws depend on the seed, the survey and the year only.
     """
-    key = STRATUM
-    num = Window.partitionBy(*key).orderBy("event_id")
-    t = tows.select(*key, "event_id", "area", F.col(value).alias("d"))
-    t = t.withColumn("i", F.row_number().over(num).cast("long"))
-    strata_n = t.groupBy(*key).agg(F.count(F.lit(1)).alias("n"), F.first("area").alias("area"),
-                                   F.sum("d").alias("sum_d"))
-    # replicate x draw rows per stratum
-    draws = (strata_n
-             .withColumn("r", F.explode(F.sequence(F.lit(1), F.lit(reps))))
-             .withColumn("j", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))))
-             .withColumn("i", _uniform_index(seed, F.col("n"), F.col("r"), F.col("j"),
-                                             *[F.col(k) for k in key])))
-    picked = draws.join(t.select(*key, "i", "d"), [*key, "i"], "inner")
-    strat_rep = picked.groupBy(*key, "r").agg(F.avg("d").alias("m"), F.first("area").alias("area"))
-    rep = strat_rep.groupBy(*SURVEY_YEAR, "r").agg(F.sum(F.col("m") * F.col("area") / 1000.0).alias("b"))
-    # replicate estimates (survey-years x reps rows) feed three branches below
-    rep = stage(rep, "bootstrap_replicates")
-
-    obs = (strata_n.groupBy(*SURVEY_YEAR)
-           .agg(F.sum(F.col("sum_d") / F.col("n") * F.col("area") / 1000.0).alias("biomass_t")))
-    # jackknife within strata: leaving tow i out moves its stratum mean only
-    jk = (t.drop("area").join(strata_n, key)
-          .filter(F.col("n") > 1)
-          .withColumn("theta_i", (F.col("sum_d") - F.col("d")) / (F.col("n") - 1) * F.col("area") / 1000.0
-                      - F.col("sum_d") / F.col("n") * F.col("area") / 1000.0))
-    # U_i is proportional to (mean of theta_(.) - theta_(i)) within each stratum
-    wj = Window.partitionBy(*key)
-    jk = jk.withColumn("u", F.avg("theta_i").over(wj) - F.col("theta_i"))
-    acc = (jk.groupBy(*SURVEY_YEAR)
-           .agg(F.sum(F.col("u") ** 3).alias("_u3"), F.sum(F.col("u") ** 2).alias("_u2"))
-           .withColumn("a", F.when(F.col("_u2") > 0, F.col("_u3") / (6.0 * F.pow(F.col("_u2"), 1.5)))
-                       .otherwise(0.0))
-           .select(*SURVEY_YEAR, "a"))
-
-    summ = (rep.join(obs, SURVEY_YEAR)
-            .groupBy(*SURVEY_YEAR)
-            .agg(F.first("biomass_t").alias("biomass_t"), F.avg("b").alias("boot_mean"),
-                 F.stddev_samp("b").alias("_sd"), F.count(F.lit(1)).alias("_R"),
-                 F.count_if(F.col("b") < F.col("biomass_t")).alias("_below"),
-                 F.count_if(F.col("b") == F.col("biomass_t")).alias("_equal"))
-            .join(acc, SURVEY_YEAR, "left")
-            .withColumn("a", F.coalesce(F.col("a"), F.lit(0.0)))
-            .withColumn("boot_cv", F.try_divide(F.col("_sd"), F.col("boot_mean"))))
-    summ = summ.withColumn("_p0", (F.col("_below") + 0.5 * F.col("_equal")) / F.col("_R"))
-    summ = summ.withColumn("_lo", _bca_level(F.col("_p0"), F.col("a"), alpha / 2)) \
-               .withColumn("_hi", _bca_level(F.col("_p0"), F.col("a"), 1 - alpha / 2))
-    # one row per survey-year; checkpointed so the long normal-quantile
-    # expressions are evaluated once instead of being inlined downstream
-    summ = stage(summ, "bootstrap_summary")
-    ranked = rep.withColumn("_k", F.row_number().over(
-        Window.partitionBy(*SURVEY_YEAR).orderBy("b")))
-    lims = ranked.join(summ.select(*SURVEY_YEAR, "_lo", "_hi", "_R"), SURVEY_YEAR)
-    lower = _interp_order_stat(lims, "_lo", "lower")
-    upper = _interp_order_stat(lims, "_hi", "upper")
-    out = (summ.join(lower, SURVEY_YEAR, "left").join(upper, SURVEY_YEAR, "left")
-           .select(*SURVEY_YEAR, "biomass_t", "boot_mean", "boot_cv", "lower", "upper"))
-    return out
-
-
-def _interp_order_stat(ranked: DataFrame, level: str, name: str) -> DataFrame:
-    """Quantile by linear interpolation at position 1 + p(R-1) of ranked rows."""
-    pos = 1 + F.col(level) * (F.col("_R") - 1)
-    lo = F.floor(pos)
-    frac = pos - lo
-    w = (F.when(F.col("_k") == lo, 1 - frac).when(F.col("_k") == lo + 1, frac).otherwise(0.0))
-    return (ranked.filter((F.col("_k") == lo) | (F.col("_k") == lo + 1))
-            .groupBy(*SURVEY_YEAR).agg(F.sum(F.col("b") * w).alias(name)))
-
-
-def _bca_level(p0: Column, a: Column, level: float) -> Column:
-    """Adjusted percentile level Phi(z0 + (z0+z)/(1 - a(z0+z)))."""
-    from statistics import NormalDist
-
-    from shoal.functions.stats import norm_cdf, norm_ppf
-    p = F.least(F.greatest(p0, F.lit(1e-10)), F.lit(1 - 1e-10))
-    z0 = norm_ppf(p)
-    z = F.lit(NormalDist().inv_cdf(level))
-    adj = z0 + (z0 + z) / (1 - a * (z0 + z))
-    return F.least(F.greatest(norm_cdf(adj), F.lit(0.0)), F.lit(1.0))
+    ship_package(tows.sparkSession)
+
+    def resample(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        random = np.random.default_rng([seed, *(abs(int(k)) for k in key)])
+        replicates, observed, influence = np.zeros(reps), 0.0, []
+        for _, tow in rows.sort_values("event_id").groupby("stratum"):
+            d, scale = tow["d"].to_numpy(float), float(tow["area"].iloc[0]) / 1000.0
+            observed += d.mean() * scale
+            replicates += d[random.integers(0, len(d), (reps, len(d)))].mean(axis=1) * scale
+            if len(d) > 1:
+                influence.append((d - d.mean()) * scale / (len(d) - 1))
+        mean, sd = replicates.mean(), replicates.std(ddof=1)
+        limits = bca_limits(replicates, observed, np.concatenate(influence or [np.zeros(1)]), alpha)
+        return pd.DataFrame([[*key, observed, mean, sd / mean if mean else None, *limits]])
+
+    return (tows.select(*STRATUM, "event_id", "area", F.col(value).alias("d")).groupBy(*SURVEY_YEAR)
+            .applyInPandas(resample, "survey_id int, year int, biomass_t double, boot_mean double, "
+                                     "boot_cv double, lower double, upper double"))
+
+
+def bca_limits(replicates: np.ndarray, observed: float, influence: np.ndarray, alpha: float) -> np.ndarray:
+    """Bias-corrected accelerated limits; replicates equal to the observed value count half."""
+    normal = NormalDist()
+    tie = np.isclose(replicates, observed, rtol=1e-12, atol=0)
+    below = ((replicates < observed) & ~tie).mean() + tie.mean() / 2
+    z0 = normal.inv_cdf(min(max(below, 1e-10), 1 - 1e-10))
+    spread = (influence ** 2).sum()
+    a = (influence ** 3).sum() / (6 * spread ** 1.5) if spread > 0 else 0.0
+    z = [z0 + normal.inv_cdf(p) for p in (alpha / 2, 1 - alpha / 2)]
+    return np.quantile(replicates, [normal.cdf(z0 + x / (1 - a * x)) for x in z])
 
 
 def bootstrap_trend(points: DataFrame, by: Sequence[str], year: str, value: str,
-                    reps: int = 1000, seed: int = 42) -> DataFrame:
+                    reps: int = 30_000, seed: int = 42) -> DataFrame:
     """Bootstrap the log2 trend slope: each replicate draws one observation
     per year uniformly and refits the slope.  Returns 2.5/50/97.5% of b and
     of rate = 2^b - 1 per group with at least two years."""

@@ -261,7 +261,7 @@ def von_bertalanffy_fits(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def general_growth_fits(spark: SparkSession, sf_dir: str, tau: tuple[float, float] = (5.0, 80.0)) -> DataFrame:
     """Four-parameter general growth fit per species and sex."""
-    return B.schnute_growth(_growth_fish(spark, sf_dir), tau)
+    return B.general_growth(_growth_fish(spark, sf_dir), tau)
 
 
 def growth_residuals(spark: SparkSession, sf_dir: str) -> DataFrame:

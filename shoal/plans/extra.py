@@ -37,7 +37,10 @@ def prorate_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
     shares = shares.filter(F.col("pct") > 0)
     dock = (cur.filter(F.col("source") == "dockside")
             .groupBy("trip_id", "spp").agg(F.sum(kg0("landed")).alias("landed_kg")))
-    d = dock.join(link, "trip_id", "left").join(shares, "matched_trip_id", "left")
+    d = dock.join(link, "trip_id", "left")
+    linked = F.coalesce("matched_trip_id", F.lit(0)) != 0
+    # unlinked trips stay out of the second join, where they would all meet in one key
+    d = d.filter(linked).join(shares, "matched_trip_id", "left").unionByName(d.filter(~linked), allowMissingColumns=True)
     return d.select("trip_id", "spp", "major", F.coalesce(F.col("pct"), F.lit(100.0)).alias("pct"),
                     (F.col("landed_kg") * F.coalesce(F.col("pct"), F.lit(100.0)) / 100.0).alias("landed_kg"))
 

@@ -54,7 +54,7 @@ def survey_biomass_index(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP
 
 
 def survey_bootstrap_index(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
-                           reps: int = 1000, seed: int = 42) -> DataFrame:
+                           reps: int = 20_000, seed: int = 42) -> DataFrame:
     """Bootstrap mean, CV and BCa 95% limits of the annual biomass index."""
     dens, _ = tow_densities(spark, sf_dir, spp)
     dens = dens.select("event_id", "survey_id", "year", "stratum", "area", "density")
@@ -111,7 +111,7 @@ def index_trend(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> Data
 
 
 def bootstrap_trend(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
-                    reps: int = 1000, seed: int = 42) -> DataFrame:
+                    reps: int = 30_000, seed: int = 42) -> DataFrame:
     """Bootstrap percentiles of the trend slope, one positive tow per year."""
     dens, _ = tow_densities(spark, sf_dir, spp)
     pos = dens.filter(F.col("density") > 0)
@@ -179,7 +179,7 @@ def load_survey_sets(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     bands = F.broadcast(tb.strata_areas.select("stratum", "min_depth", "max_depth",
                                                F.lit(True).alias("_known")))
     t = t.join(bands, "stratum", "left")
-    minutes = (F.timestamp_diff("SECOND", F.col("start_ts"), F.col("end_ts")) / 60.0)
+    minutes = F.timestamp_diff("MICROSECOND", F.col("start_ts"), F.col("end_ts")) / 6e7
     out = t.select(
         "event_id", "survey_id", "year", "stratum",
         F.coalesce(F.col("usability"), F.lit(0)).alias("usability"),

@@ -21,9 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
 
 
+#: Files a micro-batch reads at most; a longer backlog takes several batches.
+MAX_FILES = 200
+
+
 def run_delta_stream(spark: SparkSession, source: DataFrame, keys: list[str],
                      fn: Callable, out_schema: str, state_schema: str, base_dir: str,
-                     available_now: bool = True, max_files: int | None = None) -> str:
+                     available_now: bool = True) -> str:
     """Run a keyed delta stream to completion of the available input.
 
     Writes deltas under ``base_dir/deltas`` (partitioned by batch_id) and

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.columns import kg0, spp_code
 from shoal.sources.tables import schema_of, stream_path
-from shoal.streaming.deltas import run_delta_stream
+from shoal.streaming.deltas import MAX_FILES, run_delta_stream
 
 DELTA_SCHEMA = "year int, spp string, fid int, landed double, discard double, records long"
 STATE_SCHEMA = "ts long, year int, spp string, fid int, landed double, discard double"
@@ -44,7 +44,7 @@ def _latest_version(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.Dat
 
 def landings_source(spark: SparkSession, path: str) -> DataFrame:
     """The catch-record stream with weights in kg and a sortable version."""
-    raw = spark.readStream.schema(schema_of("catch_records")).parquet(path)
+    raw = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema_of("catch_records")).parquet(path)
     return raw.select(
         "record_id", F.unix_micros(F.col("entered_ts").cast("timestamp")).alias("ts"),
         F.year("date").alias("year"), spp_code("spp").alias("spp"), "fid",

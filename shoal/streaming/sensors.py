@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.sources.tables import schema_of, stream_path
-from shoal.streaming.deltas import run_delta_stream
+from shoal.streaming.deltas import MAX_FILES, run_delta_stream
 
 # one delta row per (event_id, depth_bin): counts and sums of the per-timestamp means
 DELTA_SCHEMA = ("event_id long, depth_bin int, n long, t_sum double, t_n long, "
@@ -92,7 +92,7 @@ def stream_sensor_profile(spark: SparkSession, base_dir: str, work: str | None =
     src_path = source_path or stream_path(base_dir, "sensor_log")
     # one checkpoint per source, so a re-run resumes the same stream
     work = work or work_dir(spark, "stream_sensor_profile/" + hashlib.sha1(src_path.encode()).hexdigest()[:16])
-    src = spark.readStream.schema(schema_of("sensor_log")).parquet(
+    src = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema_of("sensor_log")).parquet(
         source_path or stream_path(base_dir, "sensor_log"))
     deltas = run_delta_stream(spark, src, ["file", "ts"], _per_timestamp, DELTA_SCHEMA, STATE_SCHEMA, work)
     return profile_from_deltas(spark, deltas)
