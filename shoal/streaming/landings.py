@@ -5,7 +5,6 @@ from __future__ import annotations
 
 import hashlib
 
-import os
 from collections.abc import Iterator
 
 import pandas as pd
