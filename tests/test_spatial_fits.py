@@ -30,7 +30,7 @@ def test_points_in_polygons_boundary_and_hole(spark):
 def test_convex_hull_square(spark):
     pts = [("a", float(x), float(y)) for x in range(5) for y in range(5)]
     df = spark.createDataFrame(pts, "spp string, x double, y double")
-    h = hull_area(convex_hulls(df, "spp", buckets=4), "spp").collect()[0]
+    h = hull_area(convex_hulls(df.repartition(4), "spp"), "spp").collect()[0]
     assert h["hull_vertices"] == 4 and math.isclose(h["area"], 16.0)
 
 
