@@ -10,6 +10,7 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
 import pytest
 import xxhash
 
@@ -171,7 +172,6 @@ def test_simhash(docs, rows):
 
 
 def test_simhash_tree():
-    import numpy as np
     r = np.random.default_rng(1)
     near = np.uint64(5) ^ (np.uint64(1) << r.integers(0, 64, 300).astype(np.uint64)) ^ (np.uint64(1) << r.integers(0, 64, 300).astype(np.uint64))
     codes = np.unique(np.concatenate([near, r.integers(0, 1 << 62, 200).astype(np.uint64)]))
@@ -195,6 +195,23 @@ def test_repeated_strings(docs, rows):
         assert {r["doc_id"]: (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) for r in got} == want
 
 
+@pytest.mark.parametrize("collide", [False, True])
+def test_suffix_order(monkeypatch, collide):
+    """Also when all hashes are equal, so that only the bytes tell texts apart."""
+    if collide:
+        monkeypatch.setattr(substring_dedup, "powers", lambda n: np.zeros(n, np.uint64))
+    r = np.random.default_rng(3)
+    texts = r.integers(97, 99, (400, 12)).astype(np.uint8)
+    start = np.repeat([0, 3], 400)
+    row, bucket = np.tile(np.arange(400), 2), start * 10 + np.tile(np.arange(400) // 150, 2)
+    got = substring_dedup.Suffixes(texts, row, start, bucket, 7).repeated()
+    seen = set()
+    for k in range(800):
+        text = bucket[k], texts[row[k], start[k]:start[k] + 7].tobytes()
+        assert got[k] == (text in seen)
+        seen.add(text)
+
+
 def test_language_model(docs, rows):
     held = {d: d % 5 == 0 for d, *_ in rows}
     texts = {d: [w for w in BLANK.sub(" ", lower(t)).split(" ") if w] + [None] for d, t, *_ in rows}
