@@ -353,3 +353,43 @@ def _per_group(df: DataFrame, by: Sequence[str], fn, schema: str) -> DataFrame:
     """Run a pandas solver once per group of an aggregated frame."""
     ship_package(df.sparkSession)
     return df.groupBy(*by).applyInPandas(fn, schema)
+
+
+def error_from_ranges(reads: DataFrame, amax: int = 45) -> DataFrame:
+    """Ageing-error matrix from the range of ages a reader thought possible.
+
+    Each reading (``age``, ``age_min``, ``age_max``) counts every whole age of
+    its range once under its own age; ages above ``amax`` count as ``amax``.
+    An age without readings is taken as certain.  One row per pair of ages
+    from 1 to ``amax``.  Ages above ``amax`` are counted, not listed, so wide
+    ranges add no rows.
+    """
+    low, high = F.greatest(F.least("age_min", "age_max"), F.lit(1)), F.greatest("age_min", "age_max")
+    counts = (reads.filter(F.col("age").between(1, amax) & (high >= 1))
+              .select("age", low.alias("_low"), high.alias("_high"))
+              .select("age", "_low", "_high", F.explode(F.sequence(F.least("_low", F.lit(amax)), F.least("_high", F.lit(amax))))
+                      .alias("possible_age"))
+              .groupBy("age", "possible_age")
+              .agg(F.sum(F.when(F.col("possible_age") < amax, 1)
+                         .otherwise(F.col("_high") - F.greatest("_low", F.lit(amax)) + 1)).alias("_n")))
+    ages = F.sequence(F.lit(1), F.lit(amax))
+    grid = (reads.sparkSession.range(1).select(F.explode(ages).alias("age"))
+            .select("age", F.explode(ages).alias("possible_age")))
+    total = F.sum("_n").over(Window.partitionBy("age"))
+    certain = (F.col("age") == F.col("possible_age")).cast("double")
+    return (grid.join(counts, ["age", "possible_age"], "left")
+            .select("age", "possible_age", F.when(total.isNull(), certain)
+                    .otherwise(F.coalesce(F.col("_n") / total, F.lit(0.0))).alias("prob")))
+
+
+def prey_counts(specimens: DataFrame, stomachs: DataFrame) -> DataFrame:
+    """Stomachs that held each prey, and how many pieces, for the given fish.
+
+    Prey names are compared without regard to case or spacing.  A prey without
+    a number counts as found; one with number 0 does not.
+    """
+    name = F.lower(F.trim(F.regexp_replace("prey", r"\s+", " ")))
+    found = stomachs.dropDuplicates().filter(F.coalesce(F.col("count") > 0, F.lit(True)))
+    return (found.join(specimens.select("specimen_id").distinct(), "specimen_id", "left_semi")
+            .groupBy(name.alias("prey"))
+            .agg(F.countDistinct("specimen_id").alias("stomachs"), F.coalesce(F.sum("count"), F.lit(0)).alias("pieces")))

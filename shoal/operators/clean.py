@@ -225,3 +225,29 @@ def collapse_groups(df: DataFrame, keys: Sequence[str], order: str,
 
 def in_column(c: str | Column, values: Iterable) -> Column:
     return col(c).isin(list(values))
+
+
+#: Grams in a unit of mass; a litre is taken as a kilogram of water.
+GRAMS = {"mcg": 1e-6, "mg": 1e-3, "g": 1.0, "kg": 1e3, "L": 1e3}
+#: Parts of the whole in a unit that is a share already; pdw is a percentage of dry weight.
+SHARES = {"pct": 1e-2, "pdw": 1e-2, "ppm": 1e-6, "ppt": 1e-3}
+
+
+def dry_concentration(df: DataFrame) -> DataFrame:
+    """Add ``concentration`` in dry tissue, in micrograms per gram.
+
+    ``amount`` in ``unit`` was found in ``base`` of ``base_unit``, of which
+    ``moisture`` is water.  Units that are no weight, such as fibres, stay as
+    they are, per gram.  Null where the base, or the dry part of it, is
+    missing or zero; ``unit`` then still names the result's unit.
+    """
+    def factor(name: str, table: dict[str, float]) -> Column:
+        return F.try_element_at(F.create_map(*[F.lit(x) for pair in table.items() for x in pair]), F.col(name))
+
+    share, weight = factor("unit", SHARES), factor("unit", GRAMS)
+    dry = F.when(F.col("unit") == "pdw", 1.0).otherwise(1.0 - F.col("moisture"))
+    base = F.when(share.isNotNull(), F.col("base")).otherwise(F.col("base") * factor("base_unit", GRAMS))
+    known = share.isNotNull() | weight.isNotNull()
+    scale = F.when(known, F.coalesce(share, weight) * 1e6).otherwise(1.0)
+    return (df.withColumn("concentration", F.try_divide(F.col("amount") * scale, base * dry))
+            .withColumn("unit", F.when(known, "mcg/g").otherwise(F.concat("unit", F.lit("/g")))))

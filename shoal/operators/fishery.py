@@ -230,3 +230,23 @@ def with_landed_kg(df: DataFrame) -> DataFrame:
 
 def with_spp(df: DataFrame) -> DataFrame:
     return df.withColumn("spp", spp_code("spp"))
+
+
+def compare_landings(landings: DataFrame, link: DataFrame) -> DataFrame:
+    """Logbook against dockside weight per trip and species.
+
+    ``landings`` has ``trip_id``, ``spp``, ``kg`` and ``dock`` (weighed at the
+    dock, not logged); ``link`` gives dockside trips their logbook trip (0:
+    none).  Unlinked dockside landings stay under their own trip, so no weight
+    is lost on either side.
+    """
+    sums = landings.groupBy("trip_id", "spp", "dock").agg(F.sum("kg").alias("kg"))
+    dock = sums.filter("dock").join(link.select("trip_id", "matched_trip_id"), "trip_id", "left")
+    dock = dock.withColumn("trip_id", F.when(F.col("matched_trip_id") != 0, F.col("matched_trip_id")).otherwise(F.col("trip_id")))
+    both = sums.filter("not dock").unionByName(dock.drop("matched_trip_id")).groupBy("trip_id", "spp").agg(
+        F.coalesce(F.sum(F.when(~F.col("dock"), F.col("kg"))), F.lit(0.0)).alias("log_kg"),
+        F.coalesce(F.sum(F.when(F.col("dock"), F.col("kg"))), F.lit(0.0)).alias("dock_kg"),
+        F.bool_or(~F.col("dock")).alias("_log"), F.bool_or("dock").alias("_dock"))
+    status = F.when(F.col("_log") & F.col("_dock"), "both").when(F.col("_log"), "logbook only").otherwise("dockside only")
+    return both.select("trip_id", "spp", "log_kg", "dock_kg", (F.col("dock_kg") - F.col("log_kg")).alias("diff_kg"),
+                       status.alias("status"))

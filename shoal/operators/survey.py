@@ -318,3 +318,46 @@ def nearest_band(tows: DataFrame, bands: DataFrame, depth: str = "start_depth")
             .agg(F.min_by(F.struct("distance", "_st"), F.struct("distance", "_st")).alias("_m"))
             .select("event_id", "survey_id", F.col(depth).alias("start_depth"),
                     F.col("_m._st").alias("nearest"), F.col("_m.distance").alias("distance")))
+
+
+def species_biomass(tows: DataFrame, catch: DataFrame) -> DataFrame:
+    """Swept-area biomass of every species caught, per survey and year.
+
+    ``catch`` has ``event_id``, ``spp`` and ``catch_kg``.  A tow without a
+    record of a species caught none; such zeros enter the stratum's mean and
+    variance through its number of tows, so no row per tow and species is made.
+    """
+    strata = tows.groupBy(*STRATUM).agg(F.count(F.lit(1)).alias("n"), F.first("area").alias("area"))
+    years = strata.groupBy(*SURVEY_YEAR).agg(F.sum("n").alias("tows"))
+    density = F.col("catch_kg") / (F.col("distance") * F.col("door") / 1000.0)
+    caught = (catch.filter("catch_kg > 0").join(tows.select("event_id", *STRATUM, "distance", "door"), "event_id")
+              .groupBy(*STRATUM, "spp").agg(F.count(F.lit(1)).alias("k"), F.sum("catch_kg").alias("catch_kg"),
+                                            F.avg(density).alias("m"), F.var_pop(density).alias("v")))
+    k, n, m = F.col("k"), F.col("n"), F.col("m")
+    squares = F.col("v") * k + m * m * k * (n - k) / n  # around the mean with the zeros
+    variance = F.when(n > 1, squares / (n - 1)).otherwise(0.0)
+    out = (caught.join(strata, STRATUM).groupBy(*SURVEY_YEAR, "spp").agg(
+        F.sum("k").alias("positive_tows"), F.sum("catch_kg").alias("catch_kg"),
+        F.sum(m * k / n * F.col("area") / 1000.0).alias("biomass_t"),
+        F.sum(variance * F.col("area") ** 2 / n).alias("_v")))
+    return (out.join(years, SURVEY_YEAR)
+            .withColumn("cv", F.try_divide(F.sqrt("_v") / 1000.0, F.col("biomass_t"))).drop("_v"))
+
+
+def series_catalog(surveys: DataFrame) -> DataFrame:
+    """Surveys, first and last year, and the words common to all titles, per series.
+
+    Years in titles do not count as words; common words keep their usual
+    order.  Surveys outside any series are left out.
+    """
+    held = surveys.dropDuplicates().filter(F.col("series").isNotNull())
+    per = held.groupBy("series").agg(F.count(F.lit(1)).alias("surveys"), F.min("year").alias("first_year"),
+                                     F.max("year").alias("last_year"))
+    words = (held.select("series", "catalogue_id", F.posexplode(F.split(F.trim("title"), r"\s+")).alias("place", "word"))
+             .filter(~F.col("word").rlike(r"^(\d{4})?$"))
+             .groupBy("series", "word").agg(F.countDistinct("catalogue_id").alias("n"), F.avg("place").alias("place")))
+    common = (words.join(per, "series").filter(F.col("n") == F.col("surveys")).groupBy("series")
+              .agg(F.array_sort(F.collect_list(F.struct("place", "word"))).alias("w"))
+              .select("series", F.concat_ws(" ", "w.word").alias("title")))
+    return per.join(common, "series", "left").select(
+        "series", "surveys", F.coalesce("title", F.lit("")).alias("title"), "first_year", "last_year")

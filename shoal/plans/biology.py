@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import catch_kg, year_period
+from shoal.functions.columns import spp_code
 from shoal.operators import biology as B
 from shoal.operators.clean import classify_samples
 from shoal.operators.relational import concat_per_group, quantile_summary
@@ -304,6 +305,20 @@ def ageing_error_matrix(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
     return B.ageing_error_matrix(ageing_cv_by_age(spark, sf_dir, spp, amax), amax)
 
 
+def ageing_error_from_ranges(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, amax: int = 45) -> DataFrame:
+    """Ageing-error matrix from the lowest and highest age readers thought possible."""
+    reads = tables(spark, sf_dir).age_reads.dropDuplicates().filter(
+        (spp_code("spp") == spp) & F.col("reading_type").isin(2, 3) & (F.col("age_max") < 1000)
+        & F.col("age").isNotNull() & F.col("age_min").isNotNull())
+    return B.error_from_ranges(reads, amax)
+
+
+def prey_counts(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
+    """What fish of a species had eaten: stomachs and pieces per prey."""
+    tb = tables(spark, sf_dir)
+    return B.prey_counts(tb.fish_specimens.filter(spp_code("spp") == spp), tb.stomach_contents)
+
+
 def load_bio_samples(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, de-duplicate and write specimens (partitioned by year) with
     read counts and primary age; orphan readings are written aside."""
@@ -330,6 +345,21 @@ def load_bio_samples(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 _SPP = "CASE WHEN length(trim(spp)) >= 3 THEN trim(spp) ELSE lpad(trim(spp), 3, '0') END"
 
+#: Ageing-error matrix of species 417 from possible ages (DuckDB SQL).
+AGEING_ERROR_FROM_RANGES_SQL = """
+WITH r AS (
+  SELECT DISTINCT * FROM age_reads
+  WHERE """ + _SPP + """ = '417' AND reading_type IN (2, 3) AND age BETWEEN 1 AND 45
+        AND age_min IS NOT NULL AND age_max < 1000),
+e AS (SELECT age, unnest(range(least(age_min, age_max), greatest(age_min, age_max) + 1)) AS p FROM r),
+c AS (SELECT age, least(p, 45) AS possible_age, count(*) AS n FROM e WHERE p >= 1 GROUP BY ALL),
+g AS (SELECT a.range AS age, p.range AS possible_age FROM range(1, 46) a, range(1, 46) p)
+SELECT age, possible_age,
+       coalesce(n / sum(n) OVER (PARTITION BY age),
+                CASE WHEN sum(n) OVER (PARTITION BY age) IS NULL AND age = possible_age THEN 1 ELSE 0 END) AS prob
+FROM g LEFT JOIN c USING (age, possible_age)
+"""
+
 #: Largest age per species overall and per ageing method (DuckDB SQL).
 MAX_AGE_BY_METHOD_SQL = """
 SELECT spp, max(age) AS max_age,

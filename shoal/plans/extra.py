@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from shoal.functions.columns import kg0
 from shoal.operators import fishery as FX
 from shoal.operators.fit import nelder_mead
+from shoal.operators.clean import dry_concentration
 from shoal.plans.common import TARGET_SPP, current_catch, tables
+from shoal.plans.other import match_trips_across_sources
 from shoal.session import ship_package
 from shoal.functions.columns import vessel_key
 
@@ -45,6 +47,20 @@ def prorate_landings(spark: SparkSession, sf_dir: str) -> DataFrame:
                     (F.col("landed_kg") * F.coalesce(F.col("pct"), F.lit(100.0)) / 100.0).alias("landed_kg"))
 
 
+def landing_reconciliation(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each trip's logbook says was landed against what the dock weighed, per species."""
+    dock = F.col("source") == "dockside"
+    landings = (current_catch(tables(spark, sf_dir)).filter(F.col("source").isin("trawl_log", "harvest_log", "dockside"))
+                .select("trip_id", "spp", kg0("landed").alias("kg"), dock.alias("dock")))
+    return FX.compare_landings(landings, match_trips_across_sources(spark, sf_dir))
+
+
+def standardise_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Contaminant assays as micrograms per gram of dry tissue."""
+    assays = tables(spark, sf_dir).contaminant_samples.dropDuplicates()
+    return dry_concentration(assays).select("assay_id", "chemical", "concentration", "unit")
+
+
 def latest_index_run(spark: SparkSession, sf_dir: str, which: str = "last", seeds=(1, 2, 3),
                      reps: int = 200, spp: str = TARGET_SPP) -> DataFrame:
     """First or last stored bootstrap run per survey as (series, year,

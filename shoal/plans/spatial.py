@@ -75,29 +75,19 @@ def extent_of_occurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("spp", "points", "hull_vertices", (F.col("area") * scale).alias("area_km2"))
 
 
-def habitat_area(spark: SparkSession, sf_dir: str, depth: tuple[float, float] = (150.0, 435.0),
-                 dx: float = 0.1, dy: float = 0.075) -> DataFrame:
-    """Sea area (km^2) within a depth band, overall and per area polygon.
-
-    The depth grid is built from the data: the mean known depth of catch
-    records and survey tows in each 0.1 x 0.075 degree cell.  Cells are
-    classed by the polygon holding their centre (the polygon label stands in
-    for a sediment class).  One row per class plus an 'all' row.
+def habitat_area(spark: SparkSession, sf_dir: str, depth: tuple[float, float] = (150.0, 435.0)) -> DataFrame:
+    """Sea area (km^2) within a depth band, per sediment class and overall.
+
+    Cells of the depth grid count whole, by the depth at their centre.  Cells
+    without a sediment are in class ``unmapped``; the overall row is ``all``.
     """
-    tb = tables(spark, sf_dir)
-    cur = current_catch(tb).select("x", "y", depth_known("depth").alias("d"))
-    tows = tb.survey_sets.select("x", "y", F.col("start_depth").alias("d"))
-    pts = cur.unionByName(tows).filter(F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("d").isNotNull())
-    x0, y0 = SP.grid_cell("x", "y", dx, dy)
-    grid = pts.groupBy(x0, y0).agg(F.avg("d").alias("depth"))
-    band = grid.filter(F.col("depth").between(*depth)).withColumn("area_km2", SP.cell_area_km2("y0", dx, dy))
-    band = band.withColumn("cell", F.concat_ws(":", "x0", "y0")) \
-        .withColumn("cx", F.col("x0") + dx / 2).withColumn("cy", F.col("y0") + dy / 2)
-    lab = SP.points_in_polygons(band, tb.area_polygons, key="cell", x="cx", y="cy")
-    per = band.join(lab, "cell", "left").withColumn("label", F.coalesce(F.col("label"), F.lit("none")))
-    by_class = per.groupBy("label").agg(F.count(F.lit(1)).alias("cells"), F.sum("area_km2").alias("area_km2"))
-    total = band.agg(F.lit("all").alias("label"), F.count(F.lit(1)).alias("cells"), F.sum("area_km2").alias("area_km2"))
-    return by_class.unionByName(total)
+    cells = tables(spark, sf_dir).depth_grid.dropDuplicates(["cell_id"]).filter(F.col("depth").between(*depth))
+    side = F.col("step") * SP.KM_PER_DEG_LAT
+    area = side * F.col("step") * SP.KM_PER_DEG_LON * F.cos(F.radians("y"))
+    sediment = F.coalesce(F.lower(F.trim("sediment")), F.lit("unmapped"))
+    return (cells.select(sediment.alias("sediment"), area.alias("area")).rollup("sediment")
+            .agg(F.count(F.lit(1)).alias("cells"), F.sum("area").alias("area_km2"))
+            .withColumn("sediment", F.coalesce("sediment", F.lit("all"))))
 
 
 def species_cluster_map(spark: SparkSession, sf_dir: str, k: int = 8, dx: float = 0.1, dy: float = 0.075,

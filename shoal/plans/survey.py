@@ -8,10 +8,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.functions.columns import kg0
 from shoal.operators import survey as S
+from shoal.operators.biology import distinct_specimens
 from shoal.operators.clean import collapse_groups, flag_bad_tows as _flag_bad_tows
 from shoal.plans.common import (TARGET_SPP, current_catch, materialise, output_dir,
-                                tables, write_parquet)
+                                species, tables, write_parquet)
 from shoal.session import work_dir
 from shoal.sources.tables import schema_of, validate_schema
 
@@ -168,6 +170,28 @@ def collapse_tows_by_set(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP
                       F.col("tows").cast("bigint"), "weight")
 
 
+def survey_species_report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every species a survey caught each year: tows, catch, biomass with CV, and fish measured."""
+    tb = tables(spark, sf_dir)
+    tows, _ = S.prepare_tows(tb.survey_sets, tb.strata_areas)
+    tows = materialise(spark, tows.select("event_id", *S.STRATUM, "area", "distance", "door"),
+                       work_dir(spark, "survey_tows", unique=True))
+    catch = (current_catch(tb).filter((F.col("source") == "survey") & F.col("event_id").isNotNull())
+             .groupBy("event_id", "spp").agg(F.sum(kg0("landed")).alias("catch_kg")))
+    fish = (distinct_specimens(tb.fish_specimens).filter((F.col("len") > 0) & (F.col("len") <= 300))
+            .select("event_id", "spp", "len").join(tows.select("event_id", *S.SURVEY_YEAR), "event_id")
+            .groupBy(*S.SURVEY_YEAR, "spp").agg(F.count(F.lit(1)).alias("measured"), F.avg("len").alias("mean_len")))
+    names = species(tb).groupBy("spp").agg(F.min("name").alias("name"))
+    return (S.species_biomass(tows, catch).join(fish, [*S.SURVEY_YEAR, "spp"], "left").join(names, "spp", "left")
+            .select(*S.SURVEY_YEAR, "spp", "name", "tows", "positive_tows", "catch_kg", "biomass_t", "cv",
+                    F.coalesce("measured", F.lit(0)).cast("bigint").alias("measured"), "mean_len"))
+
+
+def series_catalog(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Surveys held per series, with their common title and years."""
+    return S.series_catalog(tables(spark, sf_dir).survey_catalogue)
+
+
 def load_survey_sets(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate and load survey tows: one row per event with flags; writes
     the flagged-tow report and the clean tow table partitioned by survey and

@@ -55,6 +55,15 @@ SCHEMAS: dict[str, str] = {
         "action string, gear string, catch double"),
     "model_draws": (
         "run string, draw int, quantity string, year int, value double"),
+    "depth_grid": (
+        "cell_id bigint, x double, y double, step double, depth double, sediment string"),
+    "survey_catalogue": (
+        "catalogue_id bigint, series int, title string, year int"),
+    "stomach_contents": (
+        "specimen_id bigint, prey string, count bigint"),
+    "contaminant_samples": (
+        "assay_id bigint, chemical string, amount double, unit string, base double, "
+        "base_unit string, moisture double"),
 }
 
 
