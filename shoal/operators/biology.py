@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -139,7 +140,25 @@ def growth_residuals(fish: DataFrame, fits: DataFrame, by: Sequence[str] = ("spp
     sxx = F.col("_va") * F.col("_n")
     h = 1 / F.col("_n") + (F.col("age") - F.col("_ma")) ** 2 / sxx
     mse = F.col("_ss") / (F.col("_n") - 3)
-    return f.withColumn("studentised", F.col("residual") / F.sqrt(mse * (1 - h)))
+    return f.withColumn("studentised", F.try_divide("residual", F.sqrt(mse * (1 - h))))
+
+
+def weight_residuals(fish: DataFrame, fits: DataFrame, by: Sequence[str] = ("spp", "sex")) -> DataFrame:
+    """Externally studentised residuals of ln(wt) from length-weight fits.
+
+    The variance behind each residual leaves out the fish itself.  Null where
+    that is impossible.  Fish of groups without a fit are left out.
+    """
+    x = F.log("len")
+    f = fish.join(F.broadcast(fits.select(*by, "a", "b")), list(by))
+    f = f.withColumn("residual", F.log("wt") - F.col("a") - F.col("b") * x).drop("a", "b")
+    g = f.groupBy(*by).agg(F.count(F.lit(1)).alias("_n"), F.avg(x).alias("_mx"), F.var_pop(x).alias("_vx"),
+                           F.sum(F.col("residual") ** 2).alias("_ss"))
+    r, n = F.col("residual"), F.col("_n")
+    free = 1 - (1 / n + F.try_divide((x - F.col("_mx")) ** 2, F.col("_vx") * n))
+    others = F.try_divide(F.col("_ss") - F.try_divide(r * r, free), n - 3)
+    t = F.when((free > 1e-12) & (others > 0), F.try_divide(r, F.sqrt(others * free)))
+    return f.join(F.broadcast(g), list(by)).withColumn("studentised", t).drop("_n", "_mx", "_vx", "_ss")
 
 
 OG_SCHEMA = "spp string, sex int, n long, ages long, a50 double, delta double, converged boolean"
@@ -165,6 +184,26 @@ def maturity_ogive(fish: DataFrame, by: Sequence[str] = ("spp", "sex"), min_ages
     return _per_group(per_age, by, solve, OG_SCHEMA)
 
 
+def double_normal_maturity(fish: DataFrame, by: Sequence[str] = ("spp", "sex"), min_ages: int = 5) -> DataFrame:
+    """Least-squares double-normal ogive of the share mature at age per group.
+
+    Maturity is exp(-(age - mu)^2 / nu) up to age ``mu`` and full above it.
+    Groups with fewer than ``min_ages`` ages are left out.
+    """
+    per_age = fish.groupBy(*by, "age").agg(F.count(F.lit(1)).alias("n"), F.avg(F.col("mature").cast("double")).alias("p"))
+    columns = [*by, "n", "ages", "mu", "nu", "a50", "rss", "converged"]
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_ages:
+            return pd.DataFrame([], columns=columns)
+        pdf = pdf.sort_values("age")
+        mu, nu, rss, ok = FIT.fit_double_normal(pdf["age"].to_numpy(float), pdf["p"].to_numpy(float))
+        found = (mu, nu, mu - np.sqrt(nu * np.log(2)), rss) if ok else (None,) * 4
+        return pd.DataFrame([(*(pdf[k].iloc[0] for k in by), int(pdf["n"].sum()), len(pdf), *found, ok)], columns=columns)
+
+    return _per_group(per_age, by, solve, "spp string, sex int, n long, ages long, mu double, nu double, a50 double, rss double, converged boolean")
+
+
 LOGIT_SCHEMA = "spp string, sex int, n long, a double, b double, a50 double, converged boolean"
 LOGIT_COLS = ["spp", "sex", "n", "a", "b", "a50", "converged"]
 

@@ -7,13 +7,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shoal.functions.columns import catch_kg, year_period
-from shoal.functions.columns import spp_code
+from shoal.functions.columns import catch_kg, spp_code, year_period
 from shoal.operators import biology as B
 from shoal.operators.clean import classify_samples
 from shoal.operators.relational import concat_per_group, quantile_summary
 from shoal.plans.common import (TARGET_SPP, current_catch, materialise, output_dir, tables,
                                 write_parquet)
+from shoal.session import work_dir
 from shoal.sources.tables import schema_of, validate_schema
 
 
@@ -52,7 +52,6 @@ def biosample_counts(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) ->
 def max_age_by_method(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Largest age per species, overall and per ageing method."""
     f = tables(spark, sf_dir).fish_specimens.withColumn("spp", F.col("spp"))
-    from shoal.functions.columns import spp_code
     f = f.withColumn("spp", spp_code("spp")).filter(F.col("age") > 0)
     m = F.col("ameth")
     return f.groupBy("spp").agg(
@@ -282,6 +281,44 @@ def maturity_ogive_fits(spark: SparkSession, sf_dir: str) -> DataFrame:
     return B.maturity_ogive(_maturity_fish(spark, sf_dir))
 
 
+def double_normal_maturity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Maturity that rises to full along half a normal curve, per species and sex."""
+    return B.double_normal_maturity(_maturity_fish(spark, sf_dir))
+
+
+def trimmed_growth_fits(spark: SparkSession, sf_dir: str, m: float = 3.0, out_dir: str | None = None) -> DataFrame:
+    """Length-weight and growth curves, fitted again without outlying fish.
+
+    Fish whose studentised residual from the first fit lies beyond ``m`` are
+    left out of the second; they are written to ``removed_fish``.
+    """
+    by = ["spp", "sex"]
+    weighed = _fish(spark, sf_dir).filter((F.col("wt") > 0) & (F.col("len") > 0) & (F.col("len") <= 300) & F.col("sex").isin(1, 2))
+    judged = {}
+    for fit, fish, value in (("weight", weighed, "wt"), ("growth", _growth_fish(spark, sf_dir), "age")):
+        fish = fish.select("specimen_id", *by, "len", value)
+        if fit == "weight":
+            judged[fit] = B.weight_residuals(fish, B.length_weight(fish, by), by)
+        else:
+            first = materialise(spark, B.von_bertalanffy(fish), work_dir(spark, "first_growth", unique=True))
+            residuals = B.growth_residuals(fish, first).select("specimen_id", "studentised")
+            judged[fit] = fish.join(F.broadcast(first.select(*by)), by).join(residuals, "specimen_id", "left")
+        t = F.abs("studentised")
+        judged[fit] = materialise(spark, judged[fit].withColumn("removed", F.coalesce((t > m) & ~F.isnan(t), F.lit(False))),
+                                  work_dir(spark, f"{fit}_residuals", unique=True))
+    removed = [d.filter("removed").select(F.lit(fit).alias("fit"), "specimen_id", *by, "studentised") for fit, d in judged.items()]
+    write_parquet(removed[0].unionByName(removed[1]), os.path.join(output_dir(spark, "trimmed_growth_fits", out_dir), "removed_fish"))
+
+    def counts(fit: str, name: str) -> DataFrame:
+        return judged[fit].groupBy(*by).agg(F.count_if(~F.col("removed")).alias(f"{name}_n"), F.count_if("removed").alias(f"{name}_removed"))
+
+    weight = counts("weight", "wt").join(B.length_weight(judged["weight"].filter("not removed"), by).select(*by, "a", "b"), by, "left")
+    growth = counts("growth", "len").join(B.von_bertalanffy(judged["growth"].filter("not removed"))
+                                          .select(*by, "linf", "k", "t0", "converged"), by, "left")
+    growth = growth.withColumn("converged", F.coalesce("converged", F.lit(False)))
+    return weight.join(growth, by, "full").select(*by, "wt_n", "wt_removed", "a", "b", "len_n", "len_removed", "linf", "k", "t0", "converged")
+
+
 def maturity_logit_a50(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Binomial logit of maturity on age with age at 50% maturity."""
     return B.maturity_logit(_maturity_fish(spark, sf_dir))

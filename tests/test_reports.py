@@ -5,13 +5,15 @@ All rows are made up for the tests.
 
 import math
 
+import numpy as np
 import pytest
 
-from shoal.operators.biology import error_from_ranges, prey_counts
+from shoal.operators.biology import error_from_ranges, length_weight, prey_counts, weight_residuals
 from shoal.operators.clean import dry_concentration
 from shoal.operators.fishery import compare_landings
+from shoal.operators.fit import fit_double_normal
 from shoal.operators.survey import series_catalog
-from shoal.plans import extra, spatial, survey
+from shoal.plans import biology, extra, spatial, survey
 
 
 def test_compare_landings(spark):
@@ -67,6 +69,41 @@ def test_dry_concentration(spark):
         assert r["unit"] == unit and (r["concentration"] is None if value is None else math.isclose(r["concentration"], value))
 
 
+def test_double_normal_maturity():
+    age = np.arange(1.0, 41.0)
+    exact = np.exp(-np.minimum(age - 17.3, 0) ** 2 / 60)
+    mu, nu, rss, ok = fit_double_normal(age, exact)
+    assert ok and math.isclose(mu, 17.3, rel_tol=1e-3) and math.isclose(nu, 60, rel_tol=1e-2) and rss < 1e-6
+    noisy = np.clip(exact + np.random.default_rng(1).normal(0, 0.2, 40), 0, 1)
+    best = min(((noisy - np.exp(-np.minimum(age - m, 0) ** 2 / v)) ** 2).sum() for m in np.arange(5, 60, 0.05) for v in np.geomspace(0.1, 1000, 300))
+    assert fit_double_normal(age, noisy)[2] <= best * 1.001
+    assert not fit_double_normal(age, np.ones(40))[3]
+
+
+def test_weight_residuals(spark):
+    """The same as fitting the line again without each fish."""
+    r = np.random.default_rng(2)
+    size = r.uniform(20, 60, 12)
+    weight = 1e-5 * size ** 3 * np.exp(r.normal(0, 0.1, 12))
+    fish = spark.createDataFrame([(i, "417", 1, float(s), float(w)) for i, (s, w) in enumerate(zip(size, weight))],
+                                 "specimen_id long, spp string, sex int, len double, wt double")
+    x, y = np.log(size), np.log(weight)
+    for row in weight_residuals(fish, length_weight(fish, ["spp", "sex"])).collect():
+        i = row["specimen_id"]
+        u, v = np.delete(x, i), np.delete(y, i)
+        slope, level = np.polyfit(u, v, 1)
+        s2 = ((v - level - slope * u) ** 2).sum() / (len(u) - 2)
+        error = s2 * (1 + 1 / len(u) + (x[i] - u.mean()) ** 2 / ((u - u.mean()) ** 2).sum())
+        assert math.isclose(row["studentised"], (y[i] - level - slope * x[i]) / math.sqrt(error), rel_tol=1e-6)
+
+
+def test_trimmed_growth_fits(spark, data_dir, tmp_path):
+    got = biology.trimmed_growth_fits(spark, f"{data_dir}/sf0.001", out_dir=str(tmp_path)).collect()
+    removed = spark.read.parquet(f"{tmp_path}/removed_fish").groupBy("fit").count().collect()
+    assert {r[0]: r[1] for r in removed} == {"weight": sum(r["wt_removed"] or 0 for r in got), "growth": sum(r["len_removed"] or 0 for r in got)}
+    assert any(r["converged"] for r in got) and all(r["linf"] is None for r in got if not r["converged"])
+
+
 def test_series_catalog(spark):
     rows = [(1, 5, "1999 North  Coast Trap Survey", 1999), (2, 5, "Survey North Trap 2003", 2003), (3, None, "Other", 2000), (4, 6, None, None)]
     got = series_catalog(spark.createDataFrame(rows, "catalogue_id long, series int, title string, year int")).orderBy("series").collect()
