@@ -432,3 +432,18 @@ def prey_counts(specimens: DataFrame, stomachs: DataFrame) -> DataFrame:
     return (found.join(specimens.select("specimen_id").distinct(), "specimen_id", "left_semi")
             .groupBy(name.alias("prey"))
             .agg(F.countDistinct("specimen_id").alias("stomachs"), F.coalesce(F.sum("count"), F.lit(0)).alias("pieces")))
+
+
+def share_budget(df: DataFrame, by: Sequence[str], weight: str, limit: str, total: float) -> DataFrame:
+    """Add ``quota``: ``total`` per group, shared by weight up to each row's limit.
+
+    What a full row can't take goes to the others by their weights, until the
+    budget is spent or every row with a weight is full.  Rows fill in order of
+    limit over weight, so the common level of the rest follows from running sums.
+    """
+    order = Window.partitionBy(*by).orderBy(F.try_divide(limit, weight).asc_nulls_last())
+    spent = F.coalesce(F.sum(limit).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    open_weight = F.sum(weight).over(order.rowsBetween(0, Window.unboundedFollowing))
+    level = F.max("_level").over(Window.partitionBy(*by))
+    return (df.withColumn("_level", F.try_divide(total - spent, open_weight))
+            .withColumn("quota", F.least(F.col(limit), F.coalesce(level * F.col(weight), F.lit(0.0)))).drop("_level"))

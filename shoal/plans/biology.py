@@ -149,8 +149,9 @@ def otolith_request(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, tot
     Per year: periods (90-day) get the budget in proportion to fleet catch
     of the species; a period's share goes to its trips by sampled catch and
     to samples by catch.  Samples with fewer than ``min_sample`` free
-    otoliths are dropped, quotas are capped at the free otoliths and rounded
-    half to even; the picks use ``select_otoliths``' seeded draw.
+    otoliths are dropped.  Quotas stop at the free otoliths, and what a sample
+    can't take goes to the year's others; they are rounded half to even.  The
+    picks use ``select_otoliths``' seeded draw.
     """
     tb = tables(spark, sf_dir)
     f = _fish(spark, sf_dir).filter((F.col("spp") == spp) & F.col("ttype").isin(1, 4, 5)
@@ -173,8 +174,8 @@ def otolith_request(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, tot
     trips = trips.withColumn("_ts", F.col("_tkg") / F.sum("_tkg").over(Window.partitionBy("year", "period")))
     s = (samples.join(sampled_periods, ["year", "period"]).join(trips, ["year", "period", "trip_id"])
          .withColumn("_ss", F.col("skg") / F.sum("skg").over(Window.partitionBy("year", "period", "trip_id"))))
-    raw = F.lit(total) * F.coalesce(F.col("_ps"), F.lit(0.0)) * F.col("_ts") * F.col("_ss")
-    s = s.withColumn("quota", F.least(F.col("free"), F.bround(raw, 0).cast("long")))
+    s = s.withColumn("_w", F.coalesce(F.col("_ps"), F.lit(0.0)) * F.col("_ts") * F.col("_ss"))
+    s = B.share_budget(s, ["year"], "_w", "free", total).withColumn("quota", F.bround("quota", 0).cast("long"))
     picks = B.seeded_pick(free.join(s.select("sample_id", "quota"), "sample_id"),
                           ["sample_id"], "specimen_id", F.col("quota"), seed)
     return picks.select("sample_id", "specimen_id", "year", "quota")

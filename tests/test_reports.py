@@ -8,7 +8,7 @@ import math
 import numpy as np
 import pytest
 
-from shoal.operators.biology import error_from_ranges, length_weight, prey_counts, weight_residuals
+from shoal.operators.biology import error_from_ranges, length_weight, prey_counts, share_budget, weight_residuals
 from shoal.operators.clean import dry_concentration
 from shoal.operators.fishery import compare_landings
 from shoal.operators.fit import fit_double_normal
@@ -52,6 +52,14 @@ def test_error_from_ranges(spark):
     assert all(math.isclose(p, want.get(k, 0), abs_tol=1e-12) for k, p in got.items())
 
 
+def test_share_budget(spark):
+    rows = [(1, 1, 5.0, 10), (1, 2, 3.0, 100), (1, 3, 2.0, 100), (1, 4, 0.0, 50), (2, 5, 1.0, 20), (2, 6, 1.0, 30)]
+    df = spark.createDataFrame(rows, "year int, id int, w double, free long")
+    got = {r["id"]: r["quota"] for r in share_budget(df, ["year"], "w", "free", 100).collect()}
+    # the first sample is full at 10; the other 90 are shared 3 to 2.  The second year has 50 in all
+    assert got == pytest.approx({1: 10, 2: 54, 3: 36, 4: 0, 5: 20, 6: 30})
+
+
 def test_prey_counts(spark):
     fish = spark.createDataFrame([(1,), (2,), (2,)], "specimen_id long")
     eaten = spark.createDataFrame([(1, "Red  krill ", 3), (1, "Red  krill ", 3), (2, "red krill", None), (2, "cod", 0), (3, "cod", 2)],
