@@ -10,6 +10,7 @@ import pytest
 
 from shoal.operators.biology import error_from_ranges, length_weight, prey_counts, share_budget, weight_residuals
 from shoal.operators.clean import dry_concentration
+from shoal.operators.cluster import best_medoids
 from shoal.operators.fishery import compare_landings
 from shoal.operators.fit import fit_double_normal
 from shoal.operators.survey import series_catalog
@@ -60,6 +61,17 @@ def test_share_budget(spark):
     assert got == pytest.approx({1: 10, 2: 54, 3: 36, 4: 0, 5: 20, 6: 30})
 
 
+def test_best_medoids(spark):
+    v = np.random.default_rng(4).integers(0, 5, (30, 3)) / 4
+    group = np.arange(30) % 2 + 1
+    cells = spark.createDataFrame([(float(i), 0.0, int(g), x.tolist()) for i, (g, x) in enumerate(zip(group, v))],
+                                  "x0 double, y0 double, cluster int, v array<double>")
+    for g, got in enumerate(best_medoids(cells), 1):
+        x = v[group == g]
+        cost = np.abs(x[:, None] - x).sum(axis=(1, 2))
+        assert np.abs(x - got).sum() == pytest.approx(cost.min())
+
+
 def test_prey_counts(spark):
     fish = spark.createDataFrame([(1,), (2,), (2,)], "specimen_id long")
     eaten = spark.createDataFrame([(1, "Red  krill ", 3), (1, "Red  krill ", 3), (2, "red krill", None), (2, "cod", 0), (3, "cod", 2)],
