@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoal.functions.columns import catch_kg, depth_known
+from shoal.functions.columns import catch_kg
 from shoal.operators import fishery as FX
 from shoal.operators import spatial as SP
 from shoal.operators.fishery import modal_value
