@@ -1,14 +1,14 @@
-"""Restartable streaming with corrections: keyed state emits retract/insert
-deltas, and a per-batch sink makes replays idempotent.
-
-A stateful ``applyInPandasWithState`` keeps, per key, the contribution the
-key currently makes to the result.  When a newer version of the key arrives
-(late by any amount) it emits the old contribution negated and the new one.
-The ``foreachBatch`` sink writes each micro-batch's deltas to the partition
-``batch_id=<id>`` with dynamic partition overwrite, so a batch replayed after
-a restart replaces its own output instead of adding to it.  The state store
-and the source offsets live in the query's checkpoint folder.  The result is
-the sum of all deltas per output key, a plain batch aggregate.
+"""Restartable streams with corrections.
+
+Spark's own keyed aggregation holds, per key, every different row seen and the
+time of the micro-batch that brought it.  Each micro-batch outputs the keys it
+touched; what a key added to the result before is taken back and what it adds
+now is put in its place, so rows may come late by any amount and repeated rows
+change nothing.
+
+The sink writes these deltas to the partition ``batch_id=<id>``, replacing what
+is there, so a micro-batch that runs again after a restart counts once.  The
+result is the sum of all deltas, a plain batch aggregate.
 """
 
 from __future__ import annotations
@@ -16,38 +16,50 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
 
 #: Files a micro-batch reads at most; a longer backlog takes several batches.
 MAX_FILES = 200
 
 
-def run_delta_stream(spark: SparkSession, source: DataFrame, keys: list[str],
-                     fn: Callable, out_schema: str, state_schema: str, base_dir: str,
-                     available_now: bool = True) -> str:
-    """Run a keyed delta stream to completion of the available input.
+def changes(rows: DataFrame, keys: list[str], contribution: Callable[[Column], Column], measures: list[str]) -> DataFrame:
+    """What each micro-batch of ``rows`` changes in the result, as rows to add up.
 
-    Writes deltas under ``base_dir/deltas`` (partitioned by batch_id) and
-    keeps its checkpoint in ``base_dir/checkpoint``; re-running with the same
-    folder resumes where it stopped.  Returns the deltas folder.
+    ``contribution`` turns the array of all different rows of a key into a
+    struct of what the key adds to the result, or null.  A key whose struct
+    changed gives the old one with its ``measures`` negated, and the new one.
+
+    Within a micro-batch Spark gives ``current_timestamp`` one value, which it
+    stores with the offsets and uses again when the batch is repeated.
     """
-    from shoal.session import ship_package
-    ship_package(spark)
-    deltas_dir = os.path.join(base_dir, "deltas")
-    ckpt = os.path.join(base_dir, "checkpoint")
-    out = source.groupBy(*keys).applyInPandasWithState(
-        fn, out_schema, state_schema, "append", GroupStateTimeout.NoTimeout)
+    values = [c for c in rows.columns if c not in keys]
+    seen = (rows.withColumn("batch", F.current_timestamp()).groupBy(*keys)
+            .agg(F.collect_set(F.struct(*values, "batch")).alias("seen"))
+            .select("seen", F.current_timestamp().alias("batch")))
+    keyed = seen.select(contribution(F.filter("seen", lambda r: r["batch"] != F.col("batch"))).alias("before"),
+                        contribution(F.col("seen")).alias("now"))
+    back = F.struct(*[(-F.col("before")[c] if c in measures else F.col("before")[c]).alias(c)
+                      for c in keyed.schema["now"].dataType.names])
+    return (keyed.filter(~F.col("before").eqNullSafe(F.col("now")))
+            .select(F.explode(F.array(F.when(F.col("before").isNotNull(), back), F.col("now"))).alias("d"))
+            .filter("d is not null").select("d.*"))
+
+
+def run_delta_stream(spark: SparkSession, deltas: DataFrame, base_dir: str, available_now: bool = True) -> DataFrame:
+    """Run a stream of deltas to the end of the available input.
+
+    Writes them under ``base_dir/deltas`` and keeps offsets and state in
+    ``base_dir/checkpoint``; running again with the same folder resumes where
+    it stopped.  Returns all deltas so far.
+    """
+    path = os.path.join(base_dir, "deltas")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        (batch.withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(deltas_dir))
-
-    w = out.writeStream.foreachBatch(sink).option("checkpointLocation", ckpt).outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="5 seconds")
-    q = w.start()
-    q.awaitTermination()
-    return deltas_dir
+        batch.write.mode("overwrite").parquet(os.path.join(path, f"batch_id={batch_id}"))
+
+    writer = (deltas.writeStream.foreachBatch(sink).outputMode("update")
+              .option("checkpointLocation", os.path.join(base_dir, "checkpoint")))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="5 seconds")
+    writer.start().awaitTermination()
+    return spark.read.schema(deltas.schema).parquet(path)

@@ -5,62 +5,32 @@ from __future__ import annotations
 
 import hashlib
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import kg0, spp_code
+from shoal.session import work_dir
 from shoal.sources.tables import schema_of, stream_path
-from shoal.streaming.deltas import MAX_FILES, run_delta_stream
-
-DELTA_SCHEMA = "year int, spp string, fid int, landed double, discard double, records long"
-STATE_SCHEMA = "ts long, year int, spp string, fid int, landed double, discard double"
-_COLS = ["year", "spp", "fid", "landed", "discard", "records"]
-
+from shoal.streaming.deltas import MAX_FILES, changes, run_delta_stream
 
-def _latest_version(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per record_id: keep the newest version; emit -old, +new on change."""
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    newest = batch.loc[batch["ts"].idxmax()]
-    old = state.get if state.exists else None
-    if old is not None and old[0] >= newest["ts"]:
-        return
-    rows = []
-    if old is not None:
-        rows.append({"year": old[1], "spp": old[2], "fid": old[3], "landed": -old[4],
-                     "discard": -old[5], "records": -1})
-    rows.append({"year": newest["year"], "spp": newest["spp"],
-                 "fid": None if pd.isna(newest["fid"]) else int(newest["fid"]),
-                 "landed": float(newest["landed"]), "discard": float(newest["discard"]), "records": 1})
-    state.update((int(newest["ts"]), int(newest["year"]), newest["spp"], rows[-1]["fid"],
-                  float(newest["landed"]), float(newest["discard"])))
-    out = pd.DataFrame(rows, columns=_COLS)
-    out["fid"] = out["fid"].astype("Int32")
-    yield out
+FIELDS = ["year", "spp", "fid", "landed", "discard"]
 
 
-def landings_source(spark: SparkSession, path: str) -> DataFrame:
-    """The catch-record stream with weights in kg and a sortable version."""
-    raw = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema_of("catch_records")).parquet(path)
-    return raw.select(
-        "record_id", F.unix_micros(F.col("entered_ts").cast("timestamp")).alias("ts"),
-        F.year("date").alias("year"), spp_code("spp").alias("spp"), "fid",
-        kg0("landed").alias("landed"), kg0("discard").alias("discard"))
+def landings_source(spark: SparkSession, path: str, max_files: int = MAX_FILES) -> DataFrame:
+    """The catch-record stream with weights in kg."""
+    raw = spark.readStream.option("maxFilesPerTrigger", max_files).schema(schema_of("catch_records")).parquet(path)
+    return raw.select("record_id", "entered_ts", F.year("date").alias("year"), spp_code("spp").alias("spp"), "fid",
+                      kg0("landed").alias("landed"), kg0("discard").alias("discard"))
 
 
-def landings_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    """Current landed and discarded tonnes per (year, spp, fid)."""
-    d = spark.read.parquet(deltas_dir)
-    out = d.groupBy("year", "spp", "fid").agg(
-        (F.sum("landed") / 1000.0).alias("landed_t"), (F.sum("discard") / 1000.0).alias("discard_t"),
-        F.sum("records").alias("records"))
-    return out.filter(F.col("records") > 0)
+def latest_version(versions: Column) -> Column:
+    """What the last entered version of a record adds to the landings."""
+    last = F.array_max(versions)
+    return F.when(last.isNotNull(), F.struct(*[last[c].alias(c) for c in FIELDS], F.lit(1).cast("long").alias("records")))
 
 
 def stream_catch_landings(spark: SparkSession, base_dir: str, work: str | None = None,
-                          source_path: str | None = None) -> DataFrame:
+                          source_path: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Run the landings stream over the catch records found under
     ``base_dir`` (or ``source_path``), then return the final table.
 
@@ -68,13 +38,11 @@ def stream_catch_landings(spark: SparkSession, base_dir: str, work: str | None =
     session's work folder), so stopping and re-running continues without
     losing or double counting records.
     """
-    from shoal.session import work_dir
-    src_path = source_path or stream_path(base_dir, "catch_records")
+    path = source_path or stream_path(base_dir, "catch_records")
     # one checkpoint per source, so a re-run resumes the same stream
-    work = work or work_dir(spark, "stream_catch_landings/" + hashlib.sha1(src_path.encode()).hexdigest()[:16])
-    src = landings_source(spark, source_path or stream_path(base_dir, "catch_records"))
-    deltas = run_delta_stream(spark, src, ["record_id"], _latest_version, DELTA_SCHEMA, STATE_SCHEMA, work)
-    return landings_from_deltas(spark, deltas).select("year", "spp", "fid", "landed_t", "discard_t", "records")
-
-
-
+    work = work or work_dir(spark, "stream_catch_landings/" + hashlib.sha1(path.encode()).hexdigest()[:16])
+    deltas = changes(landings_source(spark, path, max_files), ["record_id"], latest_version, ["landed", "discard", "records"])
+    return (run_delta_stream(spark, deltas, work).groupBy("year", "spp", "fid")
+            .agg((F.sum("landed") / 1000.0).alias("landed_t"), (F.sum("discard") / 1000.0).alias("discard_t"),
+                 F.sum("records").alias("records"))
+            .filter(F.col("records") > 0))

@@ -4,95 +4,46 @@ from __future__ import annotations
 
 import hashlib
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoal.session import work_dir
 from shoal.sources.tables import schema_of, stream_path
-from shoal.streaming.deltas import MAX_FILES, run_delta_stream
-
-# one delta row per (event_id, depth_bin): counts and sums of the per-timestamp means
-DELTA_SCHEMA = ("event_id long, depth_bin int, n long, t_sum double, t_n long, "
-                "s_sum double, s_n long, o_sum double, o_n long")
-# state per (file, ts): readings seen, as attribute -> value lists in JSON-free form
-STATE_SCHEMA = "event_id long, attrs array<int>, vals array<double>"
-_COLS = ["event_id", "depth_bin", "n", "t_sum", "t_n", "s_sum", "s_n", "o_sum", "o_n"]
-
-
-def _contribution(event_id, attrs, vals):
-    """The delta row a timestamp contributes, or None without a depth."""
-    by = {}
-    for a, v in zip(attrs, vals):
-        if v is not None and not np.isnan(v) and v != 0:
-            by.setdefault(int(a), []).append(float(v))
-    if 2 not in by:
-        return None
-    depth = float(np.mean(by[2]))
-
-    def part(a):
-        return (float(np.mean(by[a])), 1) if a in by else (0.0, 0)
+from shoal.streaming.deltas import MAX_FILES, changes, run_delta_stream
 
-    t, s, o = part(1), part(3), part(4)
-    return [int(event_id), int(np.ceil(depth)), 1, t[0], t[1], s[0], s[1], o[0], o[1]]
+DEPTH = 2
+#: Attribute numbers of what is averaged over each depth bin.
+MEASURES = {"temperature": 1, "salinity": 3, "oxygen": 4}
 
 
-def _per_timestamp(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per (file, ts): merge new attribute readings (a reading already seen
-    for an attribute is a reloaded copy and is ignored), emit -old, +new."""
-    batch = pd.concat(list(pdfs), ignore_index=True)
-    if state.exists:
-        event_id, attrs, vals = state.get
-        attrs, vals = list(attrs), list(vals)
-    else:
-        event_id, attrs, vals = int(batch["event_id"].min()), [], []
-    old = _contribution(event_id, attrs, vals) if attrs else None
-    seen = set(attrs)
-    changed = False
-    for a, v in zip(batch["attribute"], batch["value"]):
-        if int(a) not in seen:
-            seen.add(int(a))
-            attrs.append(int(a))
-            vals.append(float("nan") if v is None or pd.isna(v) else float(v))
-            changed = True
-    if not changed:
-        return
-    state.update((event_id, attrs, vals))
-    new = _contribution(event_id, attrs, vals)
-    rows = []
-    if old is not None:
-        rows.append([old[0], old[1], -old[2], -old[3], -old[4], -old[5], -old[6], -old[7], -old[8]])
-    if new is not None:
-        rows.append(new)
-    if rows:
-        yield pd.DataFrame(rows, columns=_COLS)
+def mean_reading(readings: Column, attribute: int) -> Column:
+    """Mean of a timestamp's different readings of an attribute, leaving out 0 and null."""
+    values = F.array_distinct(F.transform(
+        F.filter(readings, lambda r: (r["attribute"] == attribute) & (r["value"] != 0)), lambda r: r["value"]))
+    return F.try_divide(F.aggregate(values, F.lit(0.0), lambda total, v: total + v), F.size(values))
 
 
-def profile_from_deltas(spark: SparkSession, deltas_dir: str) -> DataFrame:
-    d = spark.read.parquet(deltas_dir)
-    out = d.groupBy("event_id", "depth_bin").agg(
-        F.sum("n").alias("n"), F.sum("t_sum").alias("_ts"), F.sum("t_n").alias("_tn"),
-        F.sum("s_sum").alias("_ss"), F.sum("s_n").alias("_sn"),
-        F.sum("o_sum").alias("_os"), F.sum("o_n").alias("_on"))
-    out = out.filter(F.col("n") > 0)
-    return out.select("event_id", "depth_bin",
-                      F.try_divide(F.col("_ts"), F.col("_tn")).alias("temperature"),
-                      F.try_divide(F.col("_ss"), F.col("_sn")).alias("salinity"),
-                      F.try_divide(F.col("_os"), F.col("_on")).alias("oxygen"), "n")
+def timestamp_profile(readings: Column) -> Column:
+    """What one timestamp adds to its depth bin; null without a depth."""
+    depth = mean_reading(readings, DEPTH)
+    fields = [F.array_min(F.transform(readings, lambda r: r["event_id"])).alias("event_id"),
+              F.ceil(depth).cast("int").alias("depth_bin"), F.lit(1).cast("long").alias("n")]
+    for name, attribute in MEASURES.items():
+        value = mean_reading(readings, attribute)
+        fields += [F.coalesce(value, F.lit(0.0)).alias(name), value.isNotNull().cast("long").alias(f"{name}_n")]
+    return F.when(depth.isNotNull(), F.struct(*fields))
 
 
 def stream_sensor_profile(spark: SparkSession, base_dir: str, work: str | None = None,
-                          source_path: str | None = None) -> DataFrame:
+                          source_path: str | None = None, max_files: int = MAX_FILES) -> DataFrame:
     """Run the sensor stream over ``base_dir``'s sensor log (or
     ``source_path``) and return the per-tow depth profile; restartable from
     the checkpoint under ``work``."""
-    from shoal.session import work_dir
-    src_path = source_path or stream_path(base_dir, "sensor_log")
+    path = source_path or stream_path(base_dir, "sensor_log")
     # one checkpoint per source, so a re-run resumes the same stream
-    work = work or work_dir(spark, "stream_sensor_profile/" + hashlib.sha1(src_path.encode()).hexdigest()[:16])
-    src = spark.readStream.option("maxFilesPerTrigger", MAX_FILES).schema(schema_of("sensor_log")).parquet(
-        source_path or stream_path(base_dir, "sensor_log"))
-    deltas = run_delta_stream(spark, src, ["file", "ts"], _per_timestamp, DELTA_SCHEMA, STATE_SCHEMA, work)
-    return profile_from_deltas(spark, deltas)
+    work = work or work_dir(spark, "stream_sensor_profile/" + hashlib.sha1(path.encode()).hexdigest()[:16])
+    source = spark.readStream.option("maxFilesPerTrigger", max_files).schema(schema_of("sensor_log")).parquet(path)
+    sums = ["n", *MEASURES, *[f"{m}_n" for m in MEASURES]]
+    deltas = run_delta_stream(spark, changes(source, ["file", "ts"], timestamp_profile, sums), work)
+    bins = deltas.groupBy("event_id", "depth_bin").agg(*[F.sum(c).alias(c) for c in sums]).filter("n > 0")
+    return bins.select("event_id", "depth_bin", *[F.try_divide(m, f"{m}_n").alias(m) for m in MEASURES], "n")
