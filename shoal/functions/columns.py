@@ -45,6 +45,12 @@ def kg0(value: str | Column, unit: str | Column = "unit") -> Column:
     return F.coalesce(to_kg(value, unit), F.lit(0.0))
 
 
+def settled(total: str | Column) -> Column:
+    """A total for ranking.  The last digits of a sum of doubles depend on the
+    order of its rows; rounding them away lets equal totals tie."""
+    return F.round(col(total), 9)
+
+
 def catch_kg(landed: str = "landed", discard: str = "discard",
              unit: str = "unit") -> Column:
     """Landed plus discarded weight in kg, nulls as 0."""

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import (catch_kg, depth_known, kg0, ratio_zero_rule,
-                                     right_closed_bin, spp_code, to_kg)
+                                     right_closed_bin, settled, spp_code, to_kg)
 from shoal.operators.relational import top_by_group
 
 
@@ -31,15 +31,16 @@ def modal_area(df: DataFrame, keys: Sequence[str],
                levels: Sequence[str] = ("major", "minor", "locality")) -> DataFrame:
     """Most frequent first level per key, then the most frequent next level
     among records of the chosen value(s), and so on (highest count, then
-    lowest code)."""
-    chosen = None
-    cur = df
-    for lvl in levels:
-        m = modal_value(cur, keys, lvl, f"_m_{lvl}")
-        cur = cur.join(m, list(keys)).filter(F.col(lvl).eqNullSafe(F.col(f"_m_{lvl}"))).drop(f"_m_{lvl}")
-        m = m.withColumnRenamed(f"_m_{lvl}", lvl)
-        chosen = m if chosen is None else chosen.join(m, list(keys))
-    return chosen
+    lowest code, null last).  Records are read and counted once."""
+    counts = df.groupBy(*keys, *levels).agg(F.count(F.lit(1)).alias("_n")).repartition(*keys)
+    order = []
+    for i, level in enumerate(levels, 1):
+        within = Window.partitionBy(*keys, *levels[:i])
+        counts = counts.withColumn(f"_n{i}", F.sum("_n").over(within))
+        order += [-F.col(f"_n{i}"), F.col(level).isNull(), F.col(level)]
+    named = [c.alias(f"_o{i}") for i, c in enumerate(order)]
+    return (counts.groupBy(*keys).agg(F.min_by(F.struct(*levels), F.struct(*named)).alias("_m"))
+            .select(*keys, *[F.col("_m")[c].alias(c) for c in levels]))
 
 
 def catch_effort(current: DataFrame, spp: str, source: str | None = "trawl_log",
@@ -111,7 +112,7 @@ def species_rank(df: DataFrame, value: str, top: int | None, order_key: str = "s
     The ranked frame is one row per species (bounded by the species list),
     so the global window runs on an aggregate, never on fact rows.
     """
-    w = Window.orderBy(F.col(value).desc(), F.col(order_key))
+    w = Window.orderBy(settled(value).desc(), F.col(order_key))
     out = df.withColumn(name, F.row_number().over(w).cast("int"))
     return out.filter(F.col(name) <= top) if top else out
 
@@ -119,7 +120,7 @@ def species_rank(df: DataFrame, value: str, top: int | None, order_key: str = "s
 def dominant_species(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     """Species with the largest ``value`` per group; lowest code wins ties."""
     agg = df.groupBy(*by, "spp").agg(F.sum(value).alias(value))
-    return top_by_group(agg, by, [-F.col(value), F.col("spp")])
+    return top_by_group(agg, by, [-settled(value), F.col("spp")])
 
 
 def ratio_by_group(events: DataFrame, num: str, den: str, by: Sequence[str],

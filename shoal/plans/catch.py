@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import (catch_kg, depth_known, fishing_year, kg0,
-                                     vessel_key, year_period)
+                                     settled, vessel_key, year_period)
 from shoal.operators import fishery as FX
 from shoal.operators.clean import current_records, exclude_zones, zone_match
 from shoal.operators.relational import (cross_tab, cumulative_share, gather, monthly_series,
@@ -215,7 +215,7 @@ def top_localities(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
     d = _current(spark, sf_dir).filter(_non_survey() & (F.col("spp") == spp)).select(
         *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in loc], catch_kg().alias("kg"))
     agg = d.groupBy(*loc).agg(F.sum("kg").alias("kg")).filter(F.col("kg") > 0)
-    order = [F.col("kg").desc(), *[F.col(c) for c in loc]]
+    order = [settled("kg").desc(), *[F.col(c) for c in loc]]
     out = cumulative_share(agg, [], order, "kg", "cum_share")
     out = out.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
     return out.filter(F.col("cum_share") <= pcat).select(

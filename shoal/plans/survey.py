@@ -221,8 +221,8 @@ def load_survey_sets(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 #: Swept-area biomass index of species 417 per survey and year (DuckDB SQL).
-SURVEY_BIOMASS_INDEX_SQL = """
-WITH t0 AS (SELECT DISTINCT ON (event_id) * FROM survey_sets),
+TOW_DENSITY = """
+t0 AS (SELECT DISTINCT ON (event_id) * FROM survey_sets),
 t1 AS (SELECT t0.*, a.area FROM t0 JOIN strata_areas a USING (stratum)
        WHERE coalesce(t0.usability, 0) IN (0, 1, 2, 6)),
 t2 AS (SELECT *, lower(trim(vessel)) AS v, CASE WHEN door > 0 THEN door END AS dv,
@@ -246,7 +246,10 @@ c AS (SELECT event_id,
       GROUP BY event_id),
 d AS (SELECT t4.survey_id, t4.year, t4.stratum, t4.area,
              coalesce(c.kg, 0) / (dist2 * door2 / 1000) AS dens
-      FROM t4 LEFT JOIN c USING (event_id) WHERE dist2 > 0 AND door2 > 0),
+      FROM t4 LEFT JOIN c USING (event_id) WHERE dist2 > 0 AND door2 > 0)"""
+
+SURVEY_BIOMASS_INDEX_SQL = f"""
+WITH {TOW_DENSITY},
 s AS (SELECT survey_id, year, stratum, count(*) AS n, avg(dens) AS m, coalesce(var_samp(dens), 0) AS v,
              count(*) FILTER (WHERE dens > 0) AS pos, any_value(area) AS area
       FROM d GROUP BY survey_id, year, stratum)
