@@ -220,7 +220,7 @@ def load_survey_sets(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
 
 
 
-#: Swept-area biomass index of species 417 per survey and year (DuckDB SQL).
+#: Tow densities ``dens`` of species 417 in kg per square km (DuckDB SQL).
 TOW_DENSITY = """
 t0 AS (SELECT DISTINCT ON (event_id) * FROM survey_sets),
 t1 AS (SELECT t0.*, a.area FROM t0 JOIN strata_areas a USING (stratum)
@@ -248,6 +248,7 @@ d AS (SELECT t4.survey_id, t4.year, t4.stratum, t4.area,
              coalesce(c.kg, 0) / (dist2 * door2 / 1000) AS dens
       FROM t4 LEFT JOIN c USING (event_id) WHERE dist2 > 0 AND door2 > 0)"""
 
+#: Swept-area biomass index of species 417 per survey and year (DuckDB SQL).
 SURVEY_BIOMASS_INDEX_SQL = f"""
 WITH {TOW_DENSITY},
 s AS (SELECT survey_id, year, stratum, count(*) AS n, avg(dens) AS m, coalesce(var_samp(dens), 0) AS v,
