@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,5 +52,15 @@ def materialise(spark: SparkSession, df: DataFrame, path: str,
     return spark.read.schema(df.schema).parquet(path)
 
 
+def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
+    """A table that earlier runs may have written; None if there is none yet."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def lit_null(dtype: str):
     return F.lit(None).cast(dtype)

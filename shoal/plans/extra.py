@@ -4,6 +4,8 @@ index series."""
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -13,9 +15,10 @@ from shoal.functions.columns import kg0
 from shoal.operators import fishery as FX
 from shoal.operators.fit import nelder_mead
 from shoal.operators.clean import dry_concentration
-from shoal.plans.common import TARGET_SPP, current_catch, tables
+from shoal.plans.common import TARGET_SPP, current_catch, read_stored, tables
 from shoal.plans.other import match_trips_across_sources
-from shoal.session import ship_package
+from shoal.plans.survey import survey_bootstrap_index
+from shoal.session import ship_package, work_dir
 from shoal.functions.columns import vessel_key
 
 
@@ -61,27 +64,28 @@ def standardise_concentration(spark: SparkSession, sf_dir: str) -> DataFrame:
     return dry_concentration(assays).select("assay_id", "chemical", "concentration", "unit")
 
 
-def latest_index_run(spark: SparkSession, sf_dir: str, which: str = "last", seeds=(1, 2, 3),
-                     reps: int = 200, spp: str = TARGET_SPP) -> DataFrame:
-    """First or last stored bootstrap run per survey as (series, year,
+def store_index_run(index: DataFrame, runs_dir: str) -> None:
+    """Add a bootstrap index to the stored runs, under the next run number."""
+    stored = read_stored(index.sparkSession, runs_dir)
+    last = stored.agg(F.max("run")).first()[0] if stored is not None else None
+    index.withColumn("run", F.lit((last or 0) + 1)).write.mode("append").partitionBy("run").parquet(runs_dir)
+
+
+def latest_index_run(spark: SparkSession, sf_dir: str, which: str = "last", runs_dir: str | None = None) -> DataFrame:
+    """First or last stored bootstrap run per survey as (series, run, year,
     tonnes, CV).
 
-    The stored runs are bootstrap indices of the species computed from the
-    tables, one run per seed (run number = position in ``seeds``).
+    Runs are read from ``runs_dir`` (default: a folder for these tables in the
+    work folder), where ``store_index_run`` puts them.  If none is stored yet,
+    the bootstrap index of the tables is computed and becomes run 1.
     """
-    from shoal.plans.survey import tow_densities
-    from shoal.operators.survey import bootstrap_biomass
-    dens, _ = tow_densities(spark, sf_dir, spp)
-    dens = dens.select("event_id", "survey_id", "year", "stratum", "area", "density")
-    runs = None
-    for run, seed in enumerate(seeds, start=1):
-        r = bootstrap_biomass(dens, reps=reps, seed=seed).withColumn("run", F.lit(run))
-        runs = r if runs is None else runs.unionByName(r)
-    pick = F.max("run") if which == "last" else F.min("run")
-    chosen = runs.groupBy("survey_id").agg(pick.alias("run"))
-    out = runs.join(chosen, ["survey_id", "run"])
-    return out.select(F.col("survey_id").alias("series"), "run", "year",
-                      F.col("boot_mean").alias("tonnes"), F.col("boot_cv").alias("cv"))
+    runs_dir = runs_dir or work_dir(spark, "index-runs/" + hashlib.sha1(sf_dir.encode()).hexdigest()[:16])
+    if read_stored(spark, runs_dir) is None:
+        store_index_run(survey_bootstrap_index(spark, sf_dir), runs_dir)
+    runs = spark.read.parquet(runs_dir)
+    chosen = runs.groupBy("survey_id").agg((F.max if which == "last" else F.min)("run").alias("run"))
+    return runs.join(F.broadcast(chosen), ["survey_id", "run"]).select(
+        F.col("survey_id").alias("series"), "run", "year", F.col("boot_mean").alias("tonnes"), F.col("boot_cv").alias("cv"))
 
 
 CC_SCHEMA = "spp string, year int, n long, ages long, z double, a50 double, delta double, nll double, converged boolean"

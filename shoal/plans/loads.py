@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from shoal.functions.columns import LB_PER_KG, spp_code, unit_norm
 from shoal.operators.clean import current_records
-from shoal.plans.common import materialise, output_dir, species, tables, write_parquet
+from shoal.plans.common import materialise, output_dir, read_stored, species, tables, write_parquet
+from shoal.session import work_dir
 from shoal.sources.tables import read_table, schema_of, table_path, validate_schema
 
 CATCH_OUT = ["record_id", "source", "trip_id", "event_id", "spp", "date", "year", "major", "minor",
@@ -72,27 +73,35 @@ def merge_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_records(both)
 
 
-def upsert_catch_records(spark: SparkSession, sf_dir: str, out_dir: str | None = None,
-                         splits: int = 2) -> DataFrame:
-    """Apply catch records to a current-state table in entered_ts batches,
-    then re-apply the last batch; each state version is written to its own
-    folder and read back as the next merge's input."""
+def upsert(batch: DataFrame, table_dir: str, block_records: int = 10_000_000) -> None:
+    """Merge a batch into the table stored in ``table_dir`` (made if missing).
+
+    The table is partitioned into blocks of ``block_records`` record ids.  New
+    records and most corrections have recent ids, so a batch touches few
+    blocks; only these are read, merged and replaced.  The new files are
+    written whole before Spark swaps them in, so lost executors do no harm.
+    """
+    spark = batch.sparkSession
+    batch = batch.withColumn("id_block", F.floor(F.col("record_id") / block_records).cast("long"))
+    existing = read_stored(spark, table_dir)
+    if existing is not None:
+        touched = [r[0] for r in batch.select("id_block").distinct().collect()]  # one number per partition
+        existing = existing.filter(F.col("id_block").isin(touched)).select(
+            *[F.col(c).cast(kind) for c, kind in batch.dtypes])
+    (merge_current(existing, batch).repartition("id_block", F.pmod(F.xxhash64("record_id"), F.lit(16)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(table_dir))
+
+
+def upsert_catch_records(spark: SparkSession, sf_dir: str, table_dir: str | None = None,
+                         splits: int = 2, block_records: int = 10_000_000) -> DataFrame:
+    """Merge the catch records, in ``splits`` batches by entry time, into the
+    current-state table stored in ``table_dir`` (default: a new table in the
+    work folder) and return that table."""
     raw = tables(spark, sf_dir).catch_records
-    base = output_dir(spark, "upsert_catch_records", out_dir)
-    probs = [i / splits for i in range(1, splits)]
-    cuts = raw.agg(F.percentile_approx(F.unix_micros(F.col("entered_ts").cast("timestamp")), probs)
-                   .alias("c")).first()["c"] if probs else []
-    ts = F.unix_micros(F.col("entered_ts").cast("timestamp"))
-    bounds = [None, *cuts, None]
-    batches = []
-    for lo, hi in zip(bounds[:-1], bounds[1:]):
-        cond = F.lit(True)
-        if lo is not None:
-            cond = cond & (ts > lo)
-        if hi is not None:
-            cond = cond & (ts <= hi)
-        batches.append(raw.filter(cond))
-    state = None
-    for i, b in enumerate([*batches, batches[-1]]):
-        state = materialise(spark, merge_current(state, b), os.path.join(base, f"version={i + 1}"))
-    return state.select(*raw.columns)
+    table_dir = table_dir or work_dir(spark, "upsert_catch_records", unique=True)
+    entered = F.unix_micros(F.col("entered_ts").cast("timestamp"))
+    cuts = raw.agg(F.percentile_approx(entered, [i / splits for i in range(1, splits)])).first()[0] if splits > 1 else None
+    number = sum((F.when(entered > c, 1).otherwise(0) for c in cuts or []), F.lit(0))
+    for i in range(splits):
+        upsert(raw.filter(number == i), table_dir, block_records)
+    return spark.read.parquet(table_dir).select(*raw.columns)
