@@ -132,17 +132,17 @@ def impute_cascade(df: DataFrame, column: str, levels: Sequence[Sequence[str]],
     (a list of grouping columns) that has any (means exclude the values being
     replaced).
 
-    Each level is a small grouped aggregate joined back on its keys, so a
-    heavy group is partially aggregated map-side instead of being gathered
-    into one window partition.
+    Each level is a small grouped aggregate of the rows as they came, joined
+    back on its keys, so a heavy group is partially aggregated map-side instead
+    of being gathered into one window partition.
     """
     c = F.col(column)
     ok = valid if valid is not None else (c > 0)
-    base = df.withColumn("_valid", F.when(ok, c))
+    rows = base = df.withColumn("_valid", F.when(ok, c))
     fills = []
     for i, keys in enumerate(levels):
         name = f"_lvl{i}"
-        means = base.groupBy(*keys).agg(F.avg("_valid").alias(name))
+        means = rows.groupBy(*keys).agg(F.avg("_valid").alias(name))
         base = base.join(means, list(keys), "left")
         fills.append(F.col(name))
     out = base.withColumn(column, F.coalesce(F.col("_valid"), *fills))

@@ -52,7 +52,7 @@ def cpue_standardisation(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP
     rows = cpue_rows(spark, sf_dir, spp).withColumn("_g", F.lit(1))
     factors = ["year", "month", "zone", "major", "vessel"]
     levels = L.level_index(rows, ["_g"], factors, 0)
-    feat = L.with_features(rows, ["_g"], [], factors, levels)
+    feat = stage(L.with_features(rows, ["_g"], [], factors, levels), "cpue_features")
     y = F.log2(F.col("catch_kg") / (F.col("effort_min") / 60.0))
     ne = L.normal_equations(feat, ["_g"], y).toPandas()
     counts = rows.groupBy("year").agg(F.count(F.lit(1)).alias("n"))
@@ -96,12 +96,14 @@ def impute_missing_effort(spark: SparkSession, sf_dir: str, spp: str = TARGET_SP
                          ["event_id"], "locality")
     ev = ev.join(loc, "event_id", "left").withColumn("zone", F.ceil(F.col("depth") / 50).cast("int"))
     by = ["gear", "major"]
+    # fitting and predicting read the events several times: compute them once
+    ev = stage(ev.select("event_id", *by, "depth", "zone", "locality", "vessel", "catch_kg", "effort_min"), "effort_events")
     fit_rows = ev.filter((F.col("effort_min") > 0) & (F.col("effort_min") <= 1440)
                          & (F.col("catch_kg") > 0) & F.col("depth").isNotNull())
     factors = ["zone", "locality", "vessel"]
     levels = L.level_index(fit_rows, by, factors, 1)
     lc = F.log10("catch_kg")
-    feat = L.with_features(fit_rows, by, [lc], factors, levels)
+    feat = stage(L.with_features(fit_rows, by, [lc], factors, levels), "effort_features")
     coefs = L.fit_grouped(feat, by, F.log10("effort_min"))
     todo = ev.filter(F.col("effort_min").isNull() & (F.col("catch_kg") > 0))
     tfeat = L.with_features(todo, by, [lc], factors, levels)
