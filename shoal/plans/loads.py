@@ -80,6 +80,8 @@ def upsert(batch: DataFrame, table_dir: str, block_records: int = 10_000_000) ->
     records and most corrections have recent ids, so a batch touches few
     blocks; only these are read, merged and replaced.  The new files are
     written whole before Spark swaps them in, so lost executors do no harm.
+    Should the application itself be killed during the swap, merge the batches
+    of the touched blocks again into a new table.
     """
     spark = batch.sparkSession
     batch = batch.withColumn("id_block", F.floor(F.col("record_id") / block_records).cast("long"))
