@@ -188,8 +188,8 @@ def species_catch_matrix(spark: SparkSession, sf_dir: str, k: int = 20) -> DataF
 
 def catch_ratio_by_area(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
     """Mean per-event discard/landed ratio per fishing year and major, plus
-    all majors."""
-    d = _current(spark, sf_dir).filter(F.col("source") == "trawl_log")
+    all majors.  Records without an event are left out."""
+    d = _current(spark, sf_dir).filter((F.col("source") == "trawl_log") & F.col("event_id").isNotNull())
     is_s = F.col("spp") == spp
     ev = d.groupBy("event_id").agg(
         F.sum(F.when(is_s, kg0("discard")).otherwise(0.0)).alias("num"),
