@@ -18,8 +18,15 @@ DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
 SLASH_DATE = r"(?<!\d)\d\d/\d\d/\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
-CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
-FORMATS = "|".join((EMAIL, IP, DATE, SLASH_DATE, SOCIAL, PHONE, CARD))
+FORMATS = "|".join((EMAIL, IP, DATE, SLASH_DATE, SOCIAL, PHONE))
+
+#: Digits with at most one blank or hyphen between them: one or more cards, and numbers beside them.
+DIGIT_RUN = r"(?<!\d)\d(?:[ -]?\d){12,}+"
+#: Card numbers as they are printed, from one to five groups of digits, found at every group of a run.
+PRINTED_CARDS = (r"(?<!\d)(?=(\d{13,19})(?!\d))",
+                 *(rf"(?<!\d)(?=(\d{{4,15}}(?:[ -]\d{{4,11}}){{{n}}}[ -]\d{{3,15}})(?!\d))" for n in range(4)))
+#: Card numbers in any other grouping.
+SPACED_CARD = r"(?<!\d)\d(?:[ -]?\d){12,18}(?!\d)"
 
 #: Days permuted among each other: 271 * 270 days from 1900-01-01 to 2100-04-30.
 FIRST_DAY, DAYS = "1900-01-01", (271, 270)
@@ -69,6 +76,32 @@ def check_digit(payload: Column) -> Column:
     return F.pmod(-F.aggregate(F.sequence(F.lit(1), F.length(payload)), F.lit(0), add), F.lit(10)).cast("string")
 
 
+def is_card(value: Column) -> Column:
+    """Whether ``value`` has the length and the check digit of a card number."""
+    digits = digits_of(value)
+    payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
+    return F.when(F.length(digits).between(13, 19), check_digit(payload) == F.right(digits, F.lit(1))).otherwise(False)
+
+
+def cards_in(run: Column) -> Column:
+    """Card numbers in a run of digits, whatever other numbers stand before or behind them."""
+    printed = F.filter(F.concat(*[F.regexp_extract_all(run, F.lit(p), F.lit(1)) for p in PRINTED_CARDS]), is_card)
+    return F.when(F.size(printed) > 0, printed).otherwise(
+        F.filter(F.regexp_extract_all(run, F.lit(SPACED_CARD), F.lit(0)), is_card))
+
+
+def formats_in(text: Column) -> Column:
+    """Pattern of all personal data in ``text``.
+
+    No pattern can tell a card number from the expiry date or security code
+    next to it, but the check digit can: cards are looked up first and join
+    the pattern as they stand.
+    """
+    cards = F.array_distinct(F.flatten(F.transform(F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0)), cards_in)))
+    return F.when(F.size(cards) > 0, F.concat(F.lit(FORMATS + r"|(?<!\d)(?=\d)(?:"), F.array_join(cards, "|"), F.lit(r")(?!\d)"))
+                  ).otherwise(FORMATS)
+
+
 def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     """Permutation among all digit strings of the same length (up to 18)."""
     n = F.length(digits)
@@ -116,8 +149,7 @@ def pseudonym(value: Column, key: str) -> Column:
               .otherwise(F.date_format(moved(month_first), "MM/dd/yyyy")))
         .when(whole(SOCIAL), F.when(real, social))
         .when(whole(PHONE), laid_out(value, phone))
-        .when(check_digit(payload) == F.right(digits, F.lit(1)),
-              laid_out(value, F.concat(new_payload, check_digit(new_payload))))
+        .otherwise(laid_out(value, F.concat(new_payload, check_digit(new_payload))))
     )
 
 
@@ -126,22 +158,24 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 
     Found are e-mail addresses, IPv4 addresses, dates (year first, or with
     slashes), social security numbers, phone numbers of ten digits with or
-    without country code, and payment cards.  Values that fail their check
-    (Luhn digit, calendar, number ranges) stay as they are.  An e-mail address
+    without country code, and payment cards, also with other numbers beside
+    them.  Values that fail their check (Luhn digit, calendar, number ranges)
+    stay as they are.  An e-mail address
     keeps its domain and gets a keyed name, as its names have no fixed format.
     A null text stays null with a count of 0; other columns stay.
     """
     docs = without(docs, "n_replaced")
     has_digit_or_at = F.col("text").rlike("[0-9@]")
-    found = F.when(has_digit_or_at, F.regexp_extract_all("text", F.lit(FORMATS), F.lit(0)))
+    found = F.when(has_digit_or_at, F.regexp_extract_all("text", F.col("_formats"), F.lit(0)))
     return (
-        docs.withColumn("_found", found)
+        docs.withColumn("_formats", formats_in(F.col("text")))
+        .withColumn("_found", found)
         .withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
         .withColumn("n_replaced", F.coalesce(F.size(F.filter("_new", lambda v: v.isNotNull())), F.lit(0)).cast("long"))
         .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(F.flatten(F.zip_with(
-            F.split("text", FORMATS, -1), F.zip_with("_found", "_new", lambda v, p: F.coalesce(p, v)),
+            F.split("text", F.col("_formats"), -1), F.zip_with("_found", "_new", lambda v, p: F.coalesce(p, v)),
             lambda piece, v: F.array(piece, F.coalesce(v, F.lit(""))))), "")).otherwise(F.col("text")))
-        .drop("_found", "_new")
+        .drop("_formats", "_found", "_new")
     )
 
 

@@ -130,6 +130,20 @@ def test_pseudonyms(spark):
     assert len({t for t, _ in days}) == 336 and all(re.fullmatch(r"\d{4}-\d\d-\d\d", t) for t, _ in days)
 
 
+def test_cards_beside_other_numbers(spark):
+    # made-up texts around well-known trial card numbers
+    cards = ["4111 1111 1111 1111", "4111111111111111", "3782 822463 10005", "378282246310005", "5555-5555-5555-4444"]
+    around = ["{}", "{} 12/28", "{} 123", "{} 12/28 123", "7 {}", "12 {}", "2024 {} 2028-12-31", "{} 555-010-0199", "{} 4012 8888 8888 1881"]
+    df = spark.createDataFrame([(i, a.format(c)) for i, (c, a) in enumerate((c, a) for c in cards for a in around)], "doc_id long, text string")
+    got = [(r["text"], r["n_replaced"]) for r in pseudonyms.pseudonymise(df, "k").orderBy("doc_id").collect()]
+    for k, card in enumerate(cards):
+        mine = got[k * len(around):][:len(around)]
+        new = mine[0][0]
+        assert new != card and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", card)
+        assert [t for t, _ in mine[:6]] == [a.format(new) for a in around[:6]]
+        assert all(new in t for t, _ in mine) and [n for _, n in mine] == [1] * 6 + [2] * 3
+
+
 def test_contamination(spark, docs, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("i1", rows[11][1]), ("i2", "Moss"), ("i2", "the of the"), ("i3", None), ("i4", "?!"), (None, "unseen words")]
