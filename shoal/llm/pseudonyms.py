@@ -17,7 +17,9 @@ IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
 SLASH_DATE = r"(?<!\d)\d\d/\d\d/\d{4}(?!\d)"
 SOCIAL = r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])"
-PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|(?<!\d)\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+#: Ten digits: behind a country code or with brackets in any spacing, with both separators, or with valid area and exchange codes.
+PHONE = (r"(?:\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\)[ .-]?\d{3}[ .-]?\d{4}"
+         r"|(?<!\d)\d{3}[ .-]\d{3}[ .-]\d{4}|(?<!\d)(?<!\d\.)1?[2-9]\d\d[ .-]?[2-9]\d\d[ .-]?\d{4})(?!\d)")
 FORMATS = "|".join((EMAIL, IP, DATE, SLASH_DATE, SOCIAL, PHONE))
 
 #: Digits with at most one blank or hyphen between them: one or more cards, and numbers beside them.
@@ -109,6 +111,18 @@ def permuted_digits(digits: Column, key: str, kind: str) -> Column:
     return F.lpad(permute(digits.cast("long"), sides, key, kind).cast("string"), n, F.lit("0"))
 
 
+def permuted_phone(own: Column, key: str) -> Column:
+    """Permutation of ten-digit phone numbers; valid area and exchange codes (from 200) stay valid."""
+    area, exchange, line = (F.substring(own, a, n).cast("long") for a, n in ((1, 3), (4, 3), (7, 4)))
+    valid = (area >= 200) & (exchange >= 200)
+    first_area, areas = F.when(area < 200, 0).otherwise(200), F.when(area < 200, 200).otherwise(800)
+    first, exchanges = F.when(valid, 200).otherwise(0), F.when(valid, 800).when(area < 200, 1000).otherwise(200)
+    lines = exchanges.cast("long") * 10000
+    new = permute((area - first_area) * lines + (exchange - first) * 10000 + line, (areas.cast("long"), lines), key, "phone")
+    rest = F.pmod(new, lines)
+    return F.format_string("%03d%07d", F.floor(new / lines) + first_area, rest + first * 10000)
+
+
 def pseudonym(value: Column, key: str) -> Column:
     """Pseudonym of one found value; null where the value is not valid."""
     def whole(pattern: str) -> Column:
@@ -135,7 +149,7 @@ def pseudonym(value: Column, key: str) -> Column:
 
     digits = digits_of(value)
     own = F.substr(digits, F.length(digits) - 9)  # a phone number without its country code
-    phone = F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permuted_digits(own, key, "phone"))
+    phone = F.concat(F.substr(digits, F.lit(1), F.length(digits) - 10), permuted_phone(own, key))
     payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
     new_payload = permuted_digits(payload, key, "card")
 

@@ -144,6 +144,23 @@ def test_cards_beside_other_numbers(spark):
         assert all(new in t for t, _ in mine) and [n for _, n in mine] == [1] * 6 + [2] * 3
 
 
+def test_phone_numbers_in_any_spacing(spark):
+    # made-up phone numbers
+    same = ["+1 (743) 555-3824", "+17435553824", "7435553824", "(743)5553824", "(743) 555-3824", "743-555-3824", "743.5553824", "17435553824", "+1743-555-3824"]
+    other = ["0.7435553824", "1735553824", "74355538241234567890"]
+    lines = [f"{a}{i % 10}{b}{i:04}" for a, b in (("74", "555"), ("14", "555"), ("74", "055")) for i in range(100)]
+    texts = [f"call {t}, please" for t in same] + other + [f"{x[:3]}-{x[3:6]}-{x[6:]}" for x in lines]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = [r["text"] for r in pseudonyms.pseudonymise(df, "k").orderBy("doc_id").collect()]
+    new = {re.sub(r"\D", "", t)[-10:] for t in got[:len(same)]}
+    assert len(new) == 1 and new != {"7435553824"} and re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", new.pop())
+    assert [re.sub(r"\d", "0", t) for t in got[:len(same)]] == [re.sub(r"\d", "0", t) for t in texts[:len(same)]]
+    assert got[len(same):][:len(other)] == other
+    moved = got[len(same) + len(other):]
+    assert len(set(moved)) == len(lines) and all(re.fullmatch(r"\d{3}-\d{3}-\d{4}", t) for t in moved)
+    assert all((t[0] > "1", t[0] > "1" and t[4] > "1") == (x[0] > "1", x[0] > "1" and x[3] > "1") for t, x in zip(moved, lines, strict=True))
+
+
 def test_contamination(spark, docs, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("i1", rows[11][1]), ("i2", "Moss"), ("i2", "the of the"), ("i3", None), ("i4", "?!"), (None, "unseen words")]
