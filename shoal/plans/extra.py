@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.columns import kg0
 from shoal.operators import fishery as FX
-from shoal.operators.fit import nelder_mead
+from shoal.operators.fit import CATCH_CURVE_LIKELIHOODS, fit_catch_curve
 from shoal.operators.clean import dry_concentration
 from shoal.plans.common import TARGET_SPP, current_catch, read_stored, tables
 from shoal.plans.other import match_trips_across_sources
@@ -88,55 +88,35 @@ def latest_index_run(spark: SparkSession, sf_dir: str, which: str = "last", runs
         F.col("survey_id").alias("series"), "run", "year", F.col("boot_mean").alias("tonnes"), F.col("boot_cv").alias("cv"))
 
 
-CC_SCHEMA = "spp string, year int, n long, ages long, z double, a50 double, delta double, nll double, converged boolean"
-CC_COLS = ["spp", "year", "n", "ages", "z", "a50", "delta", "nll", "converged"]
+CC_SCHEMA = ("spp string, year int, n long, ages long, z double, a50 double, delta double, nll double, converged boolean, "
+             "strong_ages array<int>, strengths array<double>")
+CC_COLS = ["spp", "year", "n", "ages", "z", "a50", "delta", "nll", "converged", "strong_ages", "strengths"]
 
 
 def catch_curve_mortality(spark: SparkSession, sf_dir: str, min_fish: int = 50, likelihood: str = "multinomial",
                           plus: int = 60) -> DataFrame:
     """Total mortality Z per species and year from commercial age counts.
 
-    p(a) is proportional to s(a) exp(-Z a), with logistic selectivity
-    s(a) = 1 / (1 + exp(-(a - a50) / delta)); fitted by maximum likelihood
-    (multinomial), or least squares of logit-transformed proportions
-    ('logistic-normal'), per group on per-age counts.
+    Proportions at age follow from Z, logistic selectivity (``a50``,
+    ``delta``) and recruitment anomalies: ``strong_ages`` are the ages of
+    strong year classes, ``strengths`` how far they exceed the usual
+    recruitment (1: twice as many fish).  Fitted per group on per-age counts
+    by maximum likelihood: 'multinomial', 'dirichlet' or 'logistic-normal'.
     """
     from shoal.operators.biology import distinct_specimens
+    if likelihood not in CATCH_CURVE_LIKELIHOODS:
+        raise ValueError(f"likelihood must be one of {', '.join(CATCH_CURVE_LIKELIHOODS)}, not {likelihood!r}")
     f = distinct_specimens(tables(spark, sf_dir).fish_specimens).filter(
         (F.col("age") > 0) & F.col("ttype").isin(1, 4, 5)).withColumn("age", F.least("age", F.lit(plus)))
     counts = f.groupBy("spp", "year", "age").agg(F.count(F.lit(1)).alias("c"))
     ship_package(spark)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        a = pdf["age"].to_numpy(float)
-        c = pdf["c"].to_numpy(float)
-        key = {"spp": pdf["spp"].iloc[0], "year": int(pdf["year"].iloc[0])}
-        if c.sum() < min_fish or len(a) < 4:
+        c = np.bincount(pdf["age"].to_numpy(int) - 1, weights=pdf["c"].to_numpy(float))
+        if c.sum() < min_fish or len(pdf) < 4:
             return pd.DataFrame([], columns=CC_COLS)
-        grid = np.arange(1, a.max() + 1)
-
-        def probs(x):
-            z, a50, d = x
-            s = 1 / (1 + np.exp(-(grid - a50) / d))
-            w = s * np.exp(-z * grid)
-            return w / w.sum()
-
-        idx = (a - 1).astype(int)
-
-        def nll(x):
-            p = probs(x)[idx]
-            if likelihood == "logistic-normal":
-                obs = c / c.sum()
-                return float(np.sum((np.log(obs) - np.log(p)) ** 2))
-            return float(-np.sum(c * np.log(np.maximum(p, 1e-300))))
-
-        lo, hi = np.array([0.0, 0.0, 0.05]), np.array([3.0, float(a.max()), 20.0])
-        x0 = np.array([0.2, float(a[np.argmax(c)]), 1.0])
-        x, v = nelder_mead(nll, x0, lo, hi)
-        span = hi - lo
-        ok = bool(np.all(np.abs(x - lo) > 1e-4 * span) and np.all(np.abs(hi - x) > 1e-4 * span))
-        return pd.DataFrame([{**key, "n": int(c.sum()), "ages": len(a), "z": x[0], "a50": x[1], "delta": x[2],
-                              "nll": v, "converged": ok}], columns=CC_COLS)
+        return pd.DataFrame([{"spp": pdf["spp"].iloc[0], "year": int(pdf["year"].iloc[0]), "n": int(c.sum()),
+                              "ages": len(pdf), **fit_catch_curve(c, plus, likelihood)}], columns=CC_COLS)
 
     return counts.groupBy("spp", "year").applyInPandas(solve, CC_SCHEMA)
 

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pytest
 from shoal.operators import biology as B
-from shoal.operators.fit import fit_logit, fit_von_bertalanffy
+from shoal.operators.fit import CATCH_CURVE_LIKELIHOODS, fit_catch_curve, fit_logit, fit_von_bertalanffy
 from shoal.operators.spatial import convex_hulls, hull_area, points_in_polygons
+from shoal.plans.extra import catch_curve_mortality
 
 
 def _square(pid, sid, x0, y0, x1, y1, label):
@@ -72,3 +74,23 @@ def test_ageing_cv_fill(spark):
     assert math.isclose(cv[8]["cv"], (cv[1]["cv"] + cv[10]["cv"]) / 2)
     assert cv[12]["cv"] == cv[10]["cv"]
     assert all(r["cv"] >= 0.25 for a, r in cv.items() if a <= 6)
+
+
+@pytest.mark.parametrize("likelihood", CATCH_CURVE_LIKELIHOODS)
+def test_catch_curve_with_strong_year_classes(likelihood):
+    # made-up population: Z 0.12, half selected at 8, strong year classes of ages 14 and 27
+    a = np.arange(1, 201)
+    w = np.exp(-0.12 * a) / (1 + np.exp(-(a - 8) / 1.2))
+    w *= 1 + 4 * np.exp(-0.5 * (a - 14) ** 2) + 6 * np.exp(-0.5 * (a - 27) ** 2)
+    p = np.append(w[:59], w[59:].sum()) / w.sum()
+    counts = np.random.default_rng(3).multinomial(5000, p).astype(float)
+    got = fit_catch_curve(counts, 60, likelihood)
+    assert sorted(got["strong_ages"]) == pytest.approx([14, 27], abs=1) and got["converged"]
+    assert got["z"] == pytest.approx(0.12, abs=0.012) and got["a50"] == pytest.approx(8, abs=0.8)
+    plain = fit_catch_curve(counts, 60, likelihood, max_anomalies=0)
+    assert abs(plain["z"] - 0.12) > 2 * abs(got["z"] - 0.12)
+
+
+def test_catch_curve_likelihood_names(spark, data_dir):
+    with pytest.raises(ValueError, match="dirichlet"):
+        catch_curve_mortality(spark, f"{data_dir}/sf0.001", likelihood="normal")
