@@ -434,6 +434,17 @@ def prey_counts(specimens: DataFrame, stomachs: DataFrame) -> DataFrame:
             .agg(F.countDistinct("specimen_id").alias("stomachs"), F.coalesce(F.sum("count"), F.lit(0)).alias("pieces")))
 
 
+def to_sampled_periods(catch: DataFrame, sampled: DataFrame, kg: str) -> DataFrame:
+    """Catch ``kg`` per (year, period), with that of unsampled periods passed to
+    the year's nearest sampled one, or in halves to two equally near ones."""
+    pairs = catch.join(sampled.select("year", F.col("period").alias("_to")).distinct(), "year")
+    gap = F.abs(F.col("period") - F.col("_to"))
+    own = Window.partitionBy("year", "period")
+    near = pairs.withColumn("_gap", gap).withColumn("_least", F.min(gap).over(own)).filter("_gap = _least")
+    return (near.withColumn(kg, F.col(kg) / F.count(F.lit(1)).over(own))
+            .groupBy("year", F.col("_to").alias("period")).agg(F.sum(kg).alias(kg)))
+
+
 def share_budget(df: DataFrame, by: Sequence[str], weight: str, limit: str, total: float) -> DataFrame:
     """Add ``quota``: ``total`` per group, shared by weight up to each row's limit.
 

@@ -147,7 +147,8 @@ def otolith_request(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, tot
     catch, capped by unaged otoliths, then pick the otoliths.
 
     Per year: periods (90-day) get the budget in proportion to fleet catch
-    of the species; a period's share goes to its trips by sampled catch and
+    of the species, where catch of a period without samples counts for the
+    nearest sampled ones; a period's share goes to its trips by sampled catch and
     to samples by catch.  Samples with fewer than ``min_sample`` free
     otoliths are dropped.  Quotas stop at the free otoliths, and what a sample
     can't take goes to the year's others; they are rounded half to even.  The
@@ -165,14 +166,11 @@ def otolith_request(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP, tot
     fleet = (current_catch(tb).filter((F.col("spp") == spp) & (F.col("source") != "survey"))
              .groupBy(F.year("date").alias("year"), year_period("date").alias("period"))
              .agg(F.sum(catch_kg()).alias("fleet_kg")))
-    sampled_periods = samples.select("year", "period").distinct().join(fleet, ["year", "period"], "left") \
-        .withColumn("fleet_kg", F.coalesce(F.col("fleet_kg"), F.lit(0.0)))
-    wy = Window.partitionBy("year")
-    sampled_periods = sampled_periods.withColumn(
-        "_ps", F.try_divide(F.col("fleet_kg"), F.sum("fleet_kg").over(wy)))
+    sampled_periods = B.to_sampled_periods(fleet, samples, "fleet_kg").withColumn(
+        "_ps", F.try_divide(F.col("fleet_kg"), F.sum("fleet_kg").over(Window.partitionBy("year"))))
     trips = samples.groupBy("year", "period", "trip_id").agg(F.sum("skg").alias("_tkg"))
     trips = trips.withColumn("_ts", F.col("_tkg") / F.sum("_tkg").over(Window.partitionBy("year", "period")))
-    s = (samples.join(sampled_periods, ["year", "period"]).join(trips, ["year", "period", "trip_id"])
+    s = (samples.join(sampled_periods, ["year", "period"], "left").join(trips, ["year", "period", "trip_id"])
          .withColumn("_ss", F.col("skg") / F.sum("skg").over(Window.partitionBy("year", "period", "trip_id"))))
     s = s.withColumn("_w", F.coalesce(F.col("_ps"), F.lit(0.0)) * F.col("_ts") * F.col("_ss"))
     s = B.share_budget(s, ["year"], "_w", "free", total).withColumn("quota", F.bround("quota", 0).cast("long"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from shoal.functions.columns import fishing_year, spp_code, to_kg, year_period, ratio_zero_rule
 from shoal.functions.stats import norm_cdf, norm_ppf
 from shoal.operators import survey as S
+from shoal.operators.biology import to_sampled_periods
 from shoal.operators.fishery import modal_value, ratio_by_group
 from shoal.operators.relational import global_positions, moving_average, species_groups
+from shoal.plans.biology import otolith_request
 
 
 def test_fishing_year_and_period(spark):
@@ -108,3 +110,27 @@ def test_swept_area_biomass_by_hand(spark):
     assert math.isclose(r["biomass_t"], (5 * 100 + 4 * 50) / 1000)
     assert math.isclose(r["se_t"], math.sqrt(50.0 * 100 ** 2 / 2) / 1000)
     assert r["tows"] == 3 and r["positive_tows"] == 2
+
+
+def test_otolith_budget_follows_catch_of_unsampled_periods(spark, data_dir, tmp_path):
+    # made-up year: samples in periods 1 and 4 only, catch in 1, 2 and 3
+    fish, catch = (spark.read.parquet(f"{data_dir}/sf0.001/{t}.parquet").limit(1) for t in ("fish_specimens", "catch_records"))
+    days = [dt.date(2011, 1, 20), dt.date(2011, 11, 20)]
+    specimens = fish.crossJoin(spark.range(80).withColumnRenamed("id", "_i")).withColumns({
+        "specimen_id": F.col("_i"), "sample_id": F.floor(F.col("_i") / 40), "trip_id": F.floor(F.col("_i") / 40), "spp": F.lit("417"),
+        "date": F.when(F.col("_i") < 40, F.lit(days[0])).otherwise(F.lit(days[1])), "year": F.lit(2011), "age": F.lit(None).cast("int"),
+        "oto": F.lit(1), "ttype": F.lit(1), "catch_kg": F.lit(5.0)})
+    specimens.drop("_i").write.parquet(str(tmp_path / "fish_specimens.parquet"))
+    caught = spark.createDataFrame([(1, dt.date(2011, 1, 9), 100.0), (2, dt.date(2011, 5, 9), 100.0), (3, dt.date(2011, 8, 9), 200.0)], "_i long, _d date, _kg double")
+    records = catch.crossJoin(caught).withColumns({
+        "record_id": F.col("_i"), "date": F.col("_d").cast(catch.schema["date"].dataType), "spp": F.lit("417"), "source": F.lit("trawl_log"),
+        "landed": F.col("_kg"), "discard": F.lit(0.0), "unit": F.lit("kg")})
+    records.select(catch.columns).write.parquet(str(tmp_path / "catch_records.parquet"))
+    picks = otolith_request(spark, str(tmp_path), total=40).groupBy("sample_id").count().collect()
+    assert {r["sample_id"]: r["count"] for r in picks} == {0: 20, 1: 20}
+
+
+def test_catch_between_two_sampled_periods_is_halved(spark):
+    catch = spark.createDataFrame([(2011, 1, 10.0), (2011, 2, 8.0), (2011, 4, 2.0), (2012, 1, 5.0)], "year int, period int, kg double")
+    sampled = spark.createDataFrame([(2011, 1), (2011, 3), (2011, 3)], "year int, period int")
+    assert sorted(map(tuple, to_sampled_periods(catch, sampled, "kg").collect())) == [(2011, 1, 14.0), (2011, 3, 6.0)]
