@@ -29,7 +29,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 5, min_chars: int =
         docs.filter(F.col("doc_id").isNotNull())
         .select("doc_id", "_text_hash", F.posexplode(F.split(ascii_lower(F.col("text")), "\n", -1)).alias("pos", "line"))
         .withColumn("key", key).filter(F.char_length("key") >= min_chars)
-        .select("doc_id", "_text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64("key", F.lit(1)).alias("h2"))
+        .select("doc_id", "_text_hash", "pos", F.xxhash64("key").alias("h1"), F.xxhash64(F.lit(1), F.reverse("key")).alias("h2"))
     )
     common = stage(
         lines.groupBy("h1", "h2").agg(F.count_distinct("doc_id").alias("n"), F.max("doc_id").alias("last_id"))

@@ -161,6 +161,15 @@ def test_phone_numbers_in_any_spacing(spark):
     assert all((t[0] > "1", t[0] > "1" and t[4] > "1") == (x[0] > "1", x[0] > "1" and x[3] > "1") for t, x in zip(moved, lines, strict=True))
 
 
+def test_lines_with_equal_hashes_count_apart(spark):
+    # made-up lines that xxhash64 can't tell apart from its usual seed
+    fill = "abcdefghijklmnopqrstuvwx"
+    a, b = (f"{x}{fill}{y}{fill}" for x, y in (("vjqndmwa", "6tkbrk32"), ("g7pb0yvb", "exz8wcn6")))
+    assert a != b and xxhash.xxh64(a.encode(), seed=42).digest() == xxhash.xxh64(b.encode(), seed=42).digest()
+    docs = spark.createDataFrame([(i, a if i % 2 else b) for i in range(8)], "doc_id long, text string")
+    assert {r["n_dropped"] for r in line_dedup.drop_common_lines(docs).collect()} == {0}
+
+
 def test_contamination(spark, docs, rows):
     word = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
     items = [("i1", rows[11][1]), ("i2", "Moss"), ("i2", "the of the"), ("i3", None), ("i4", "?!"), (None, "unseen words")]
