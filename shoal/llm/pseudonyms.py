@@ -8,11 +8,13 @@ never meet in one pseudonym.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from shoal.llm.common import documents, without
 
-EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]+(?:\.[\w-]+)+"
+EMAIL = r"(?<![\w.%+-])[\w.%+-]++@[\w-]++(?:\.[\w-]++)++"
 IP = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 DATE = r"(?<!\d)\d{4}-\d\d-\d\d(?!\d)"
 SLASH_DATE = r"(?<!\d)\d\d/\d\d/\d{4}(?!\d)"
@@ -22,6 +24,9 @@ PHONE = (r"(?:\+\d{1,3}[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}|\(\d{3}\)
          r"|(?<!\d)\d{3}[ .-]\d{3}[ .-]\d{4}|(?<!\d)(?<!\d\.)1?[2-9]\d\d[ .-]?[2-9]\d\d[ .-]?\d{4})(?!\d)")
 FORMATS = "|".join((EMAIL, IP, DATE, SLASH_DATE, SOCIAL, PHONE))
 
+#: Marks that are in no format.  Texts are cut behind them, so that the cards of one piece are never looked for in another.
+CUT = r"(?<=[\n\r\t,;|])"
+
 #: Digits with at most one blank or hyphen between them: one or more cards, and numbers beside them.
 DIGIT_RUN = r"(?<!\d)\d(?:[ -]?\d){12,}+"
 #: Card numbers as they are printed, from one to five groups of digits, found at every group of a run.
@@ -57,6 +62,11 @@ def permute(value: Column, sides: tuple[Column | int, Column | int], key: str, k
     return F.aggregate(F.sequence(F.lit(0), F.lit(rounds - 1)), start, turn, lambda s: s["a"] * right + s["b"])
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
 def digits_of(value: Column) -> Column:
     return F.regexp_replace(value, r"\D", "")
 
@@ -72,17 +82,19 @@ def laid_out(value: Column, digits: Column) -> Column:
 
 def check_digit(payload: Column) -> Column:
     """Luhn check digit of a card number without its last digit."""
-    def add(total: Column, i: Column) -> Column:
-        d = F.substr(F.reverse(payload), i, F.lit(1)).cast("int") * F.when(i % 2 == 1, 2).otherwise(1)
-        return total + F.when(d > 9, d - 9).otherwise(d)
-    return F.pmod(-F.aggregate(F.sequence(F.lit(1), F.length(payload)), F.lit(0), add), F.lit(10)).cast("string")
+    def sum_of(digits: Column) -> Column:
+        def add(total: Column, i: Column) -> Column:
+            d = F.substr(digits, i, F.lit(1)).cast("int") * F.when(i % 2 == 1, 2).otherwise(1)
+            return total + F.when(d > 9, d - 9).otherwise(d)
+        return F.aggregate(F.sequence(F.lit(1), F.length(digits)), F.lit(0), add)
+    return F.pmod(-bound(F.reverse(payload), sum_of), F.lit(10)).cast("string")
 
 
 def is_card(value: Column) -> Column:
     """Whether ``value`` has the length and the check digit of a card number."""
-    digits = digits_of(value)
-    payload = F.substr(digits, F.lit(1), F.length(digits) - 1)
-    return F.when(F.length(digits).between(13, 19), check_digit(payload) == F.right(digits, F.lit(1))).otherwise(False)
+    return bound(digits_of(value), lambda digits: F.when(
+        F.length(digits).between(13, 19), check_digit(F.substr(digits, F.lit(1), F.length(digits) - 1)) == F.right(digits, F.lit(1))
+    ).otherwise(False))
 
 
 def cards_in(run: Column) -> Column:
@@ -163,7 +175,7 @@ def pseudonym(value: Column, key: str) -> Column:
               .otherwise(F.date_format(moved(month_first), "MM/dd/yyyy")))
         .when(whole(SOCIAL), F.when(real, social))
         .when(whole(PHONE), laid_out(value, phone))
-        .otherwise(laid_out(value, F.concat(new_payload, check_digit(new_payload))))
+        .otherwise(laid_out(value, bound(new_payload, lambda new: F.concat(new, check_digit(new)))))
     )
 
 
@@ -179,17 +191,23 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     A null text stays null with a count of 0; other columns stay.
     """
     docs = without(docs, "n_replaced")
-    has_digit_or_at = F.col("text").rlike("[0-9@]")
-    found = F.when(has_digit_or_at, F.regexp_extract_all("text", F.col("_formats"), F.lit(0)))
+
+    def replaced(piece: Column) -> Column:
+        def joined(formats: Column, found: Column, new: Column) -> Column:
+            values = F.zip_with(found, new, lambda v, p: F.coalesce(p, v))
+            parts = F.zip_with(F.split(piece, formats, -1), values, lambda between, v: F.concat(between, F.coalesce(v, F.lit(""))))
+            return F.struct(F.array_join(parts, "").alias("text"), F.size(F.filter(new, lambda v: v.isNotNull())).alias("n"))
+
+        changed = bound(formats_in(piece), lambda formats: bound(
+            F.regexp_extract_all(piece, formats, F.lit(0)), lambda found: bound(
+                F.transform(found, lambda v: pseudonym(v, key)), lambda new: joined(formats, found, new))))
+        return F.when(piece.rlike("[0-9@]"), changed).otherwise(F.struct(piece.alias("text"), F.lit(0).alias("n")))
+
     return (
-        docs.withColumn("_formats", formats_in(F.col("text")))
-        .withColumn("_found", found)
-        .withColumn("_new", F.transform("_found", lambda v: pseudonym(v, key)))
-        .withColumn("n_replaced", F.coalesce(F.size(F.filter("_new", lambda v: v.isNotNull())), F.lit(0)).cast("long"))
-        .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join(F.flatten(F.zip_with(
-            F.split("text", F.col("_formats"), -1), F.zip_with("_found", "_new", lambda v, p: F.coalesce(p, v)),
-            lambda piece, v: F.array(piece, F.coalesce(v, F.lit(""))))), "")).otherwise(F.col("text")))
-        .drop("_formats", "_found", "_new")
+        docs.withColumn("_pieces", F.when(F.col("text").rlike("[0-9@]"), F.transform(F.split("text", CUT, -1), replaced)))
+        .withColumn("n_replaced", F.coalesce(F.aggregate("_pieces", F.lit(0).cast("long"), lambda n, p: n + p["n"]), F.lit(0).cast("long")))
+        .withColumn("text", F.when(F.col("n_replaced") > 0, F.array_join("_pieces.text", "")).otherwise(F.col("text")))
+        .drop("_pieces")
     )
 
 

@@ -3,15 +3,18 @@
 All texts are made up for the tests.
 """
 
+import os
 import random
 import re
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import numpy as np
 import pytest
 
-from shoal.llm import collocations, fertility, periodic_runs, quotient_filter
+from shoal.llm import collocations, fertility, periodic_runs, pseudonyms, quotient_filter
 
 SCHEMA = "doc_id long, text string, lang string, n long, runs string, kept string, band string, phrase string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -151,3 +154,40 @@ def test_fertility_finds_what_is_not_prose(spark):
     assert {d for d, k in kept.items() if not k} == {1000, 1001, 2001}
     assert {x["doc_id"]: x["band"] for x in measured.filter("lang is null").collect()} == {2000: "EGYPTIAN", 2001: ""}
     assert measured.limit(0).count() == 0
+
+
+FRESH = """
+import sys
+sys.path.insert(0, sys.argv[1])  # this process only, not the workers
+from pyspark.sql import SparkSession
+from shoal.llm import collocations, decontamination, fertility, language_id, language_model, quality, simhash, substring_dedup
+
+for query in (quality.document_quality, collocations.common_phrases, fertility.fertile_documents, language_id.predicted_languages,
+              language_model.language_model_scores, decontamination.contaminated_documents, simhash.near_duplicate_components,
+              substring_dedup.repeated_strings_dropped):
+    spark = SparkSession.builder.master("local[2]").config(map={
+        "spark.ui.enabled": "false", "spark.sql.shuffle.partitions": "2", "spark.checkpoint.dir": sys.argv[3]}).getOrCreate()
+    query(spark, sys.argv[2]).write.format("noop").mode("overwrite").save()
+    spark.stop()
+print("done")
+"""
+
+
+def test_workers_get_the_package(data_dir, tmp_path):
+    """Each query alone in a new session, started from another folder."""
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    root = os.path.dirname(os.path.dirname(collocations.__file__))
+    got = subprocess.run([sys.executable, "-c", FRESH, os.path.dirname(root), f"{data_dir}/sf0.001", str(tmp_path)],
+                         cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert got.stdout.strip().endswith("done"), got.stderr[-3000:]
+
+
+def test_pseudonyms_of_long_texts(spark):
+    """Many labels behind an at sign, and a long table of numbers."""
+    r = random.Random(6)
+    numbers = "\n".join(" ".join(str(r.randrange(10**6)) for _ in range(12)) for _ in range(4000))
+    card = "4111 1111 1111 1111"
+    got = [x["text"] for x in pseudonyms.pseudonymise(spark.createDataFrame(
+        [(1, "x@a" + ".b" * 100_000), (2, f"{numbers}\n{card}\n"), (3, card)], "doc_id int, text string"), "k").orderBy("doc_id").collect()]
+    assert got[0].startswith("user-") and got[0].endswith("@a" + ".b" * 100_000)
+    assert got[1].endswith(f"\n{got[2]}\n") and got[2] != card
