@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from weakref import WeakSet
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast
@@ -65,7 +67,7 @@ def set_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(work_dir(spark, "checkpoints"))
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: WeakSet[SparkContext] = WeakSet()
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -79,7 +81,7 @@ def ship_package(spark: SparkSession) -> None:
     import zipfile
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     root = os.path.dirname(pkg_dir)
@@ -92,7 +94,7 @@ def ship_package(spark: SparkSession) -> None:
                     full = os.path.join(folder, f)
                     zf.write(full, os.path.relpath(full, root))
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc)
 
 
 def stage(df, name: str):
