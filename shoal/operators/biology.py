@@ -364,16 +364,17 @@ def seeded_pick(df: DataFrame, by: Sequence[str], key: str, quota: int | Column,
 
 def stratified_length(fish: DataFrame, tows: DataFrame, width: float = 1.0) -> DataFrame:
     """Length composition weighted by tow density within strata and by
-    stratum area across strata; one row per (survey, year, bin)."""
+    stratum area across strata; one row per (survey, year, bin).  A sample is
+    the fish that share ``sample_id`` and ``event_id``."""
     f = fish.join(tows.select("event_id", "survey_id", "year_t", "stratum_t", "area", "density"), "event_id")
     f = f.withColumn("bin", F.ceil(F.col("len") / width).cast("int"))
     keys = ["survey_id", "year_t", "stratum_t"]
-    per_sample = f.groupBy(*keys, "sample_id", "bin").agg(F.count(F.lit(1)).alias("_c"),
+    per_sample = f.groupBy(*keys, "event_id", "sample_id", "bin").agg(F.count(F.lit(1)).alias("_c"),
                                                           F.first("density").alias("_d"),
                                                           F.first("area").alias("area"))
-    ws = Window.partitionBy(*keys, "sample_id")
+    ws = Window.partitionBy(*keys, "event_id", "sample_id")
     per_sample = per_sample.withColumn("_share", F.col("_c") / F.sum("_c").over(ws))
-    samples = per_sample.select(*keys, "sample_id", "_d").distinct()
+    samples = per_sample.select(*keys, "event_id", "sample_id", "_d").distinct()
     dsum = samples.groupBy(*keys).agg(F.sum("_d").alias("_dt"))
     st = (per_sample.join(dsum, keys)
           .withColumn("_p", F.col("_share") * F.col("_d") / F.col("_dt"))

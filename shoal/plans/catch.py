@@ -60,20 +60,22 @@ DEFAULT_CUTOVERS = [
 ]
 
 
-def merge_catch_sources(records: DataFrame, cutovers=DEFAULT_CUTOVERS) -> DataFrame:
-    """Keep each source only for its fisheries and valid dates, stacked."""
-    parts = []
-    for src, fids, start, end in cutovers:
-        cond = (F.col("source") == src) & F.col("fid").isin(list(fids))
+def trusted_source(cutovers=DEFAULT_CUTOVERS) -> Column:
+    """Whether a record's source is the one to use for its fishery and date."""
+    trusted = F.lit(False)
+    for source, fids, start, end in cutovers:
+        rule = (F.col("source") == source) & F.col("fid").isin(list(fids))
         if start:
-            cond = cond & (F.col("date") >= F.lit(start).cast("date"))
+            rule &= F.col("date") >= F.lit(start).cast("date")
         if end:
-            cond = cond & (F.col("date") < F.lit(end).cast("date"))
-        parts.append(records.filter(cond))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+            rule &= F.col("date") < F.lit(end).cast("date")
+        trusted |= rule
+    return F.coalesce(trusted, F.lit(False))
+
+
+def merge_catch_sources(records: DataFrame, cutovers=DEFAULT_CUTOVERS) -> DataFrame:
+    """Keep each source only for its fisheries and valid dates."""
+    return records.filter(trusted_source(cutovers))
 
 
 def merged_catch_tables(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP,
