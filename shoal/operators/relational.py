@@ -157,25 +157,43 @@ def monthly_series(df: DataFrame, by: Sequence[str], date: str, value: str) -> D
             .drop("month_start"))
 
 
-def nearest_value(df: DataFrame, column: str, targets: DataFrame, target_col: str,
-                  position: str) -> DataFrame:
-    """Position of the closest target value; the first position wins ties.
-
-    The targets are sorted once; each value's nearest target is one of its
-    two neighbours in that order, found with a range join on the sorted
-    breakpoints (midpoints between consecutive targets), so no row is paired
-    with every target.
+def nearest_row(rows: DataFrame, candidates: DataFrame, by: Sequence[str], on: str, keep: Sequence[str],
+                width: float, out: str = "nearest") -> DataFrame:
+    """Add to each row the candidate with its ``by`` values whose ``on`` is nearest.
+
+    ``out`` is a struct of the candidate's ``on`` and ``keep`` columns; ties go to
+    the smaller ``on``, then to the smallest ``keep`` columns.  It is null where a
+    row has a null key or no candidate shares its keys.  ``on`` is a number.
+
+    Both sides are sorted together and each row takes the last candidate before
+    it and the next one after it.  Sorting happens in blocks of ``width``, so a
+    common key does not end up in one task; what lies beyond a block comes from a
+    table of the first and last candidate of each block.
     """
-    w = Window.orderBy(target_col, position)
-    t = targets.select(target_col, position).withColumn("_next", F.lead(target_col).over(w))
-    t = t.withColumn("_prev", F.lag(target_col).over(w))
-    lo = F.when(F.col("_prev").isNull(), F.lit(float("-inf"))).otherwise((F.col("_prev") + F.col(target_col)) / 2)
-    hi = F.when(F.col("_next").isNull(), F.lit(float("inf"))).otherwise((F.col(target_col) + F.col("_next")) / 2)
-    t = t.withColumn("_lo", lo).withColumn("_hi", hi)
-    j = df.join(F.broadcast(t), (F.col(column) >= F.col("_lo")) & (F.col(column) <= F.col("_hi")), "left")
-    j = j.withColumn("_dist", F.abs(F.col(column) - F.col(target_col)))
-    cols = [c for c in df.columns]
-    return (j.groupBy(*cols).agg(F.min_by(F.col(position), F.struct("_dist", position)).alias(position)))
+    by, block = list(by), F.floor(F.col(on) / width).alias("_block")
+    c = candidates.dropna(subset=[*by, on]).groupBy(*by, on).agg(F.min(F.struct(on, *keep)).alias("_c"))
+    complete = F.lit(True)
+    for k in (*by, on):
+        complete &= F.col(k).isNotNull()
+    placed = rows.filter(complete).select("*", block)
+    both = placed.unionByName(c.select(*by, on, "_c", block), allowMissingColumns=True).withColumn("_row", F.col("_c").isNull())
+
+    def passed(order, unit: Sequence[str], column: str, rows_only: bool = False):
+        w = Window.partitionBy(*unit).orderBy(order)
+        w = w.rowsBetween(Window.unboundedPreceding, -1) if rows_only else w.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        return F.last(column, ignorenulls=True).over(w)
+
+    both = both.withColumn("_before", passed(F.asc(on), [*by, "_block"], "_c")).withColumn(
+        "_after", passed(F.desc(on), [*by, "_block"], "_c"))
+    edges = c.groupBy(*by, block).agg(F.min_by("_c", on).alias("_first"), F.max_by("_c", on).alias("_last"))
+    blocks = placed.select(*by, "_block").distinct().join(edges, [*by, "_block"], "full")
+    blocks = blocks.select(*by, "_block", passed(F.asc("_block"), by, "_last", True).alias("_earlier"),
+                           passed(F.desc("_block"), by, "_first", True).alias("_later"))
+    j = both.filter("_row").join(blocks, [*by, "_block"], "left")
+    before, after = F.coalesce("_before", "_earlier"), F.coalesce("_after", "_later")
+    nearer = F.when(after.isNull() | (F.col(on) - before[on] <= after[on] - F.col(on)), before).otherwise(after)
+    found = j.select(*rows.columns, nearer.alias(out))
+    return found.unionByName(rows.filter(~complete), allowMissingColumns=True)
 
 
 def quantile_summary(df: DataFrame, by: Sequence[str], value: str,

@@ -14,7 +14,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.session import ship_package
@@ -141,6 +141,38 @@ def hull_area(hulls: DataFrame, by: str) -> DataFrame:
     return hulls.groupBy(by).applyInPandas(area, f"{by} string, hull_vertices long, area double")
 
 
+def area_in_hulls(hulls: DataFrame, cells: DataFrame, by: str) -> DataFrame:
+    """Summed ``area`` of the cells (x, y, area) whose centre lies in or on each convex hull.
+
+    A hull covers one stretch of every row of cells.  Areas are added up along
+    each row once, and the two ends of a stretch are looked up in these sums, so
+    no cell is compared with every hull.  Hulls without a centre have no row.
+    """
+    ship_package(hulls.sparkSession)
+
+    def sides(pdf: pd.DataFrame) -> pd.DataFrame:
+        h = _hull(pdf[["x", "y"]].to_numpy(float))
+        n = np.roll(h, -1, axis=0)
+        return pd.DataFrame({by: pdf[by].iloc[0], "ax": h[:, 0], "ay": h[:, 1], "bx": n[:, 0], "by_": n[:, 1]})
+
+    edges = hulls.groupBy(by).applyInPandas(sides, f"{by} string, ax double, ay double, bx double, by_ double")
+    low, high = F.least("ay", "by_") - EPS, F.greatest("ay", "by_") + EPS
+    edges = edges.withColumn("_band", F.explode(F.sequence(F.floor(low), F.floor(high))))
+    lines = cells.select("y").distinct().withColumn("_band", F.floor("y"))
+    flat = F.abs(F.col("ay") - F.col("by_")) <= EPS
+    at = F.col("ax") + (F.col("bx") - F.col("ax")) * F.least(F.lit(1.0), F.greatest(F.lit(0.0), F.try_divide(F.col("y") - F.col("ay"), F.col("by_") - F.col("ay"))))
+    ends = (edges.join(lines, "_band").filter(F.col("y").between(low, high))
+            .groupBy(by, "y").agg(F.min(F.when(flat, F.least("ax", "bx")).otherwise(at)).alias("west"),
+                                  F.max(F.when(flat, F.greatest("ax", "bx")).otherwise(at)).alias("east")))
+    # sums up to a place: a hull's west end counts before a centre there, its east end after
+    looked_up = ends.select(by, "y", F.explode(F.array(
+        F.struct((F.col("west") - EPS).alias("x"), F.lit(-1.0).alias("sign")), F.struct((F.col("east") + EPS).alias("x"), F.lit(1.0).alias("sign")))).alias("e")
+    ).select(by, "y", "e.x", "e.sign")
+    row = Window.partitionBy("y").orderBy("x").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = looked_up.unionByName(cells.select("x", "y", "area"), allowMissingColumns=True).withColumn("_sum", F.coalesce(F.sum("area").over(row), F.lit(0.0)))
+    return sums.filter(F.col("sign").isNotNull()).groupBy(by).agg(F.sum(F.col("sign") * F.col("_sum")).alias("area"))
+
+
 def grid_cell(x: str = "x", y: str = "y", dx: float = 0.1, dy: float = 0.075):
     """Cell origin (x0, y0) of a regular longitude/latitude grid."""
     x0 = F.floor(F.col(x) / dx) * dx

@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 from shoal.functions.columns import catch_kg
 from shoal.operators import fishery as FX
 from shoal.operators import spatial as SP
+from shoal.operators.clean import exclude_zones
 from shoal.operators.fishery import modal_value
+from shoal.plans.catch import DEFAULT_ZONES
 from shoal.plans.common import TARGET_SPP, current_catch, tables
+from shoal.session import stage
 
 
 def _events(spark: SparkSession, sf_dir: str, spp: str) -> tuple[DataFrame, DataFrame]:
@@ -75,6 +78,35 @@ def extent_of_occurrence(spark: SparkSession, sf_dir: str) -> DataFrame:
     return out.select("spp", "points", "hull_vertices", (F.col("area") * scale).alias("area_km2"))
 
 
+FISHERIES = {1: "trawl", 2: "halibut", 3: "sablefish", 4: "dogfish_lingcod", 5: "rockfish_line"}
+
+
+def extent_on_water(spark: SparkSession, sf_dir: str, zones: Sequence[tuple[int, int, int]] = DEFAULT_ZONES) -> DataFrame:
+    """Convex hull of each species' catch positions, the sea area in it, and the fishing events behind it.
+
+    Catch in the excluded ``zones`` does not count.  Sea area is that of the
+    depth-grid cells whose centre lies in or on the hull.
+    """
+    tb = tables(spark, sf_dir)
+    cur = exclude_zones(current_catch(tb).filter(F.col("x").isNotNull() & F.col("y").isNotNull() & (catch_kg() > 0)), zones)
+    # one row per species, position and event, written once: hulls, latitudes and events read it
+    caught = stage(cur.select("spp", "x", "y", "fid", "event_id").distinct(), "catch-positions")
+    points = caught.select("spp", "x", "y").distinct()
+    latitude = points.groupBy("spp").agg(F.avg("y").alias("_lat0"))
+    hulls = stage(SP.convex_hulls(points, "spp"), "catch-hulls")
+    scale = F.lit(SP.KM_PER_DEG_LON) * F.cos(F.radians("_lat0")) * F.lit(SP.KM_PER_DEG_LAT)
+    extent = (SP.hull_area(hulls, "spp").filter((F.col("hull_vertices") >= 3) & (F.col("area") > 0)).join(latitude, "spp")
+              .select("spp", (F.col("area") * scale).alias("area_km2")))
+    side = F.col("step") * SP.KM_PER_DEG_LAT
+    sea = tb.depth_grid.dropDuplicates(["cell_id"]).filter("depth >= 0").select(
+        "x", "y", (side * F.col("step") * SP.KM_PER_DEG_LON * F.cos(F.radians("y"))).alias("area"))
+    water = SP.area_in_hulls(hulls, sea, "spp").withColumnRenamed("area", "water_km2")
+    events = caught.groupBy("spp", "fid").agg(F.count_distinct("event_id").alias("_n")).groupBy("spp").agg(
+        *[F.coalesce(F.sum(F.when(F.col("fid") == fid, F.col("_n"))), F.lit(0)).alias(name) for fid, name in FISHERIES.items()])
+    return (extent.join(water, "spp", "left").join(events, "spp")
+            .select("spp", "area_km2", F.coalesce("water_km2", F.lit(0.0)).alias("water_km2"), *FISHERIES.values()))
+
+
 def habitat_area(spark: SparkSession, sf_dir: str, depth: tuple[float, float] = (150.0, 435.0)) -> DataFrame:
     """Sea area (km^2) within a depth band, per sediment class and overall.
 
