@@ -92,7 +92,7 @@ def von_bertalanffy(fish: DataFrame, by: Sequence[str] = ("spp", "sex"), min_n:
                "t0": t0 if ok else None, "rss": rss, "converged": ok}
         return pd.DataFrame([row], columns=VB_SCHEMA_COLS)
 
-    return _per_group(stats, by, solve, VB_SCHEMA)
+    return per_group(stats, by, solve, VB_SCHEMA)
 
 
 VB_SCHEMA_COLS = ["spp", "sex", "n", "linf", "k", "t0", "rss", "converged"]
@@ -120,7 +120,7 @@ def general_growth(fish: DataFrame, tau: tuple[float, float] = (5.0, 80.0),
         return pd.DataFrame([{**key, "n": int(n.sum()), **vals, "rss": rss, "converged": ok}],
                             columns=SG_COLS)
 
-    return _per_group(stats, by, solve, SG_SCHEMA)
+    return per_group(stats, by, solve, SG_SCHEMA)
 
 
 def growth_residuals(fish: DataFrame, fits: DataFrame, by: Sequence[str] = ("spp", "sex")) -> DataFrame:
@@ -181,7 +181,7 @@ def maturity_ogive(fish: DataFrame, by: Sequence[str] = ("spp", "sex"), min_ages
         return pd.DataFrame([{**key, "n": n, "ages": ages, "a50": a50 if ok else None,
                               "delta": d if ok else None, "converged": ok}], columns=OG_COLS)
 
-    return _per_group(per_age, by, solve, OG_SCHEMA)
+    return per_group(per_age, by, solve, OG_SCHEMA)
 
 
 def double_normal_maturity(fish: DataFrame, by: Sequence[str] = ("spp", "sex"), min_ages: int = 5) -> DataFrame:
@@ -201,7 +201,7 @@ def double_normal_maturity(fish: DataFrame, by: Sequence[str] = ("spp", "sex"),
         found = (mu, nu, mu - np.sqrt(nu * np.log(2)), rss) if ok else (None,) * 4
         return pd.DataFrame([(*(pdf[k].iloc[0] for k in by), int(pdf["n"].sum()), len(pdf), *found, ok)], columns=columns)
 
-    return _per_group(per_age, by, solve, "spp string, sex int, n long, ages long, mu double, nu double, a50 double, rss double, converged boolean")
+    return per_group(per_age, by, solve, "spp string, sex int, n long, ages long, mu double, nu double, a50 double, rss double, converged boolean")
 
 
 LOGIT_SCHEMA = "spp string, sex int, n long, a double, b double, a50 double, converged boolean"
@@ -226,7 +226,7 @@ def maturity_logit(fish: DataFrame, by: Sequence[str] = ("spp", "sex")) -> DataF
                "a50": (-a / b) if ok else None, "converged": ok}
         return pd.DataFrame([row], columns=LOGIT_COLS)
 
-    return _per_group(per_age, by, solve, LOGIT_SCHEMA)
+    return per_group(per_age, by, solve, LOGIT_SCHEMA)
 
 
 def kernel_density(fish: DataFrame, by: Sequence[str], value: str, grid_max: Column,
@@ -389,10 +389,15 @@ def stratified_length(fish: DataFrame, tows: DataFrame, width: float = 1.0) -> D
     return out.select("survey_id", F.col("year_t").alias("year"), "bin", "proportion", "mean_len")
 
 
-def _per_group(df: DataFrame, by: Sequence[str], fn, schema: str) -> DataFrame:
-    """Run a pandas solver once per group of an aggregated frame."""
+def per_group(df: DataFrame, by: Sequence[str], fn, schema: str) -> DataFrame:
+    """Run a pandas solver once per group of an aggregated frame.
+
+    The groups are small but take long to solve.  A fixed number of partitions
+    keeps Spark from putting them all into one task.
+    """
     ship_package(df.sparkSession)
-    return df.groupBy(*by).applyInPandas(fn, schema)
+    tasks = 4 * df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(tasks, *by).groupBy(*by).applyInPandas(fn, schema)
 
 
 def error_from_ranges(reads: DataFrame, amax: int = 45) -> DataFrame:

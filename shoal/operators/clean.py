@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import col, minutes_between
+from shoal.session import stage
 
 
 def current_records(df: DataFrame, key: str = "record_id",
@@ -200,13 +201,16 @@ def correct_trip_category(trips: DataFrame, research_vessels: Iterable[str] = ()
             .withColumn("changed", ~F.col("new_type").eqNullSafe(F.col("trip_type"))))
 
 
-def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> tuple[DataFrame, DataFrame]:
-    """First row per key in the given order, plus a table of duplicated keys
-    with their row counts."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    first = df.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    dups = df.groupBy(*keys).count().filter(F.col("count") > 1)
-    return first, dups
+def dedupe(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "dedupe") -> tuple[DataFrame, DataFrame]:
+    """First row per key in the given order, and a table of duplicated keys with their row counts (``count``).
+
+    Both come from one grouping, written once; rows are combined before the
+    shuffle, so a key with very many rows is no burden.
+    """
+    others = [c for c in df.columns if c not in keys]
+    place = F.struct(*[c.alias(f"_{k}") for k, c in enumerate(order)])
+    once = stage(df.groupBy(*keys).agg(F.min_by(F.struct(*others), place).alias("_row"), F.count(F.lit(1)).alias("count")), name)
+    return once.select(*keys, "_row.*").select(*df.columns), once.filter("count > 1").select(*keys, "count")
 
 
 def collapse_groups(df: DataFrame, keys: Sequence[str], order: str,

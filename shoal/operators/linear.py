@@ -107,18 +107,44 @@ def solve_system(pdf: pd.DataFrame):
     return beta, inv, sigma2, n, p
 
 
+def solve_sparse(i: np.ndarray, j: np.ndarray, xx: np.ndarray, xy: np.ndarray, tolerance: float = 1e-13) -> np.ndarray:
+    """Least-squares coefficients from the non-zero entries of X'X, by conjugate gradients.
+
+    Each row has one level of every factor, so X'X has few entries beside each
+    level, and memory grows with the pairs of levels seen, not with their number
+    squared.  Starting at zero gives the smallest solution where the levels do not
+    determine one.
+    """
+    n = len(xy)
+    beta, rest = np.zeros(n), xy.copy()
+    way, size = rest.copy(), float(rest @ rest)
+    enough = size * tolerance ** 2
+    for _ in range(20 * n):
+        if size <= enough:
+            break
+        moved = np.bincount(i, xx * way[j], minlength=n)
+        step = size / float(way @ moved)
+        beta += step * way
+        rest -= step * moved
+        size, before = float(rest @ rest), size
+        way = rest + size / before * way
+    return beta
+
+
 def fit_grouped(feat: DataFrame, by: Sequence[str], y: Column) -> DataFrame:
-    """Coefficients (by..., i, coef) of a separate OLS per group."""
+    """Coefficients (by..., i, coef) of a separate OLS per group; none for
+    groups with fewer rows than parameters."""
     ne = normal_equations(feat, by, y)
     ship_package(feat.sparkSession)
     keys = list(by)
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = solve_system(pdf)
-        if res is None:
+        xx, xy = pdf[pdf["kind"] == "xx"], pdf[pdf["kind"] == "xy"]
+        p = int(pdf["i"].max()) + 1
+        if pdf.loc[pdf["kind"] == "n", "val"].iloc[0] < p:
             return pd.DataFrame(columns=[*keys, "i", "coef"])
-        beta = res[0]
-        out = pd.DataFrame({"i": np.arange(len(beta)), "coef": beta})
+        right = np.bincount(xy["i"], xy["val"], minlength=p)
+        out = pd.DataFrame({"i": np.arange(p), "coef": solve_sparse(xx["i"].to_numpy(), xx["j"].to_numpy(), xx["val"].to_numpy(), right)})
         for k in keys:
             out.insert(0, k, pdf[k].iloc[0])
         return out[[*keys, "i", "coef"]]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoal.functions.columns import catch_kg, spp_code, year_period
 from shoal.operators import biology as B
-from shoal.operators.clean import classify_samples
+from shoal.operators.clean import classify_samples, dedupe
 from shoal.operators.relational import concat_per_group, quantile_summary
 from shoal.plans.common import (TARGET_SPP, current_catch, materialise, output_dir, tables,
                                 write_parquet)
@@ -357,12 +357,16 @@ def prey_counts(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> Data
 
 def load_bio_samples(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Validate, de-duplicate and write specimens (partitioned by year) with
-    read counts and primary age; orphan readings are written aside."""
+    read counts and primary age; repeated specimens and orphan readings are
+    written aside."""
     tb = tables(spark, sf_dir)
     spec, reads = tb.fish_specimens, tb.age_reads
     validate_schema(spec, schema_of("fish_specimens"), "fish_specimens")
     validate_schema(reads, schema_of("age_reads"), "age_reads")
-    f = B.clean_measures(B.distinct_specimens(spec))
+    base = output_dir(spark, "load_bio_samples", out_dir)
+    specimens, repeated = dedupe(spec, ["specimen_id"], [F.col("sample_id")], "specimens")
+    write_parquet(repeated, os.path.join(base, "repeated_specimens"))
+    f = B.clean_measures(specimens.withColumn("spp", spp_code("spp")))
     r = reads.dropDuplicates()
     per = r.groupBy("specimen_id").agg(
         F.count(F.lit(1)).alias("n_reads"),
@@ -373,7 +377,6 @@ def load_bio_samples(spark: SparkSession, sf_dir: str, out_dir: str | None = Non
     out = f.join(per, "specimen_id", "left").select(
         "specimen_id", "sample_id", "spp", "year", "sex", "age", "len", "wt",
         F.coalesce(F.col("n_reads"), F.lit(0)).cast("bigint").alias("n_reads"), "primary_age")
-    base = output_dir(spark, "load_bio_samples", out_dir)
     write_parquet(r.join(f.select("specimen_id"), "specimen_id", "left_anti"), os.path.join(base, "orphan_reads"))
     res = materialise(spark, out, os.path.join(base, "specimens"), ["year"])
     return res.select("specimen_id", "sample_id", "spp", "year", "sex", "age", "len", "wt", "n_reads", "primary_age")

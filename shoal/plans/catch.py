@@ -17,6 +17,7 @@ from shoal.operators.relational import (cross_tab, cumulative_share, gather, mon
                                         moving_average, share_of_group)
 from shoal.plans.common import (TARGET_SPP, current_catch, materialise, output_dir, species,
                                 tables, write_parquet)
+from shoal.sources.io import run_query
 
 def _non_survey():
     return F.col("source") != "survey"
@@ -291,28 +292,32 @@ def export_tables_by_group(spark: SparkSession, sf_dir: str, out_dir: str | None
     return res.select(F.col("fid").cast("int"), "year", "major", "landed_t")
 
 
+#: Total catch per species; a null list or group leaves its filter out.
+TOTAL_CATCH_QUERY = """
+WITH total AS (
+  SELECT spp, sum(kg) / 1000 AS catch_t FROM {catch}
+  WHERE depth BETWEEN :min_depth AND :max_depth
+    AND CASE WHEN :spp IS NULL THEN spp IN (SELECT spp FROM {species} WHERE rockfish) ELSE array_contains(CAST(:spp AS ARRAY<STRING>), spp) END
+    AND (:majors IS NULL OR array_contains(CAST(:majors AS ARRAY<INT>), major))
+    AND (:gears IS NULL OR array_contains(CAST(:gears AS ARRAY<INT>), gear))
+  GROUP BY spp HAVING sum(kg) > 0)
+SELECT spp, catch_t FROM total
+"""
+
+
 def parameterised_catch_query(spark: SparkSession, sf_dir: str, group: Sequence[str] | None = None,
                               majors: Sequence[int] | None = None, gears: Sequence[int] | None = None,
                               depth: tuple[float, float] = (0, 1200), top: int = 20) -> DataFrame:
     """Total catch per species within bound filters, top species first.
 
-    Parameters are bound values, never spliced into SQL text: the group is
-    a code list (default all rockfish), majors and gears lists, a depth
-    range and the number of species to report.
+    The group is a code list (default all rockfish), majors and gears are lists
+    (default all), and ``top`` is the number of species to report.
     """
     tb = tables(spark, sf_dir)
-    d = current_catch(tb)
-    if group is None:
-        codes = species(tb).filter(F.col("rockfish")).select("spp")
-    else:
-        codes = spark.createDataFrame([(c,) for c in group], "spp string")
-    d = d.join(F.broadcast(codes), "spp", "left_semi").filter(F.col("depth").between(*depth))
-    if majors is not None:
-        d = d.filter(F.col("major").isin(list(majors)))
-    if gears is not None:
-        d = d.filter(F.col("gear").isin(list(gears)))
-    agg = d.groupBy("spp").agg((F.sum(catch_kg()) / 1000.0).alias("catch_t")).filter(F.col("catch_t") > 0)
-    return FX.species_rank(agg, "catch_t", top).select("rank", "spp", "catch_t")
+    params = {"spp": group and list(group), "majors": majors and list(majors), "gears": gears and list(gears),
+              "min_depth": float(depth[0]), "max_depth": float(depth[1])}
+    total = run_query(spark, TOTAL_CATCH_QUERY, params, catch=current_catch(tb).withColumn("kg", catch_kg()), species=species(tb))
+    return FX.species_rank(total, "catch_t", top).select("rank", "spp", "catch_t")
 
 
 def catch_measures_long(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import kg0
+from shoal.operators import biology as B
 from shoal.operators import fishery as FX
 from shoal.operators.fit import CATCH_CURVE_LIKELIHOODS, fit_catch_curve
 from shoal.operators.clean import dry_concentration
@@ -118,39 +119,57 @@ def catch_curve_mortality(spark: SparkSession, sf_dir: str, min_fish: int = 50,
         return pd.DataFrame([{"spp": pdf["spp"].iloc[0], "year": int(pdf["year"].iloc[0]), "n": int(c.sum()),
                               "ages": len(pdf), **fit_catch_curve(c, plus, likelihood)}], columns=CC_COLS)
 
-    return counts.groupBy("spp", "year").applyInPandas(solve, CC_SCHEMA)
+    return B.per_group(counts, ["spp", "year"], solve, CC_SCHEMA)
 
 
 PE_SCHEMA = "survey_id int, n long, df double, rss double, cv double"
 
 
-def _smoother_fit(y: np.ndarray, dfree: float) -> np.ndarray:
-    """Whittaker (second-difference penalised) smoother with the given
-    effective degrees of freedom (trace of the hat matrix)."""
-    n = len(y)
-    D = np.diff(np.eye(n), 2, axis=0)
-    P = D.T @ D
-    if dfree >= n - 1e-9:
-        return y.copy()
-    lo, hi = 1e-8, 1e8
-    for _ in range(100):
-        lam = np.sqrt(lo * hi)
-        H = np.linalg.inv(np.eye(n) + lam * P)
-        tr = np.trace(H)
-        if tr > dfree:
-            lo = lam
-        else:
-            hi = lam
-    return H @ y
+def spline_residuals(x: np.ndarray, y: np.ndarray, freedom: np.ndarray) -> np.ndarray:
+    """Residual sums of squares of cubic smoothing splines with the given degrees of freedom.
 
+    ``x`` ascends and may have gaps.  The roughness of a natural spline through
+    values f is f'Kf with K = Q R^-1 Q' (second differences Q over the real
+    distances, R tridiagonal).  In K's own axes every amount of smoothing is a
+    factor for each axis, so one decomposition serves all degrees of freedom.
+    """
+    n, h = len(x), np.diff(x).astype(float)
+    q, r = np.zeros((n, n - 2)), np.zeros((n - 2, n - 2))
+    for k in range(n - 2):
+        q[k:k + 3, k] = 1 / h[k], -1 / h[k] - 1 / h[k + 1], 1 / h[k + 1]
+        r[k, k] = (h[k] + h[k + 1]) / 3
+        if k:
+            r[k, k - 1] = r[k - 1, k] = h[k] / 6
+    rough, axes = np.linalg.eigh(q @ np.linalg.solve(r, q.T))
+    rough[:2] = 0  # straight lines are not rough
+    part = (axes.T @ y) ** 2
+    low, high = np.full(len(freedom), -40.0), np.full(len(freedom), 40.0)
+    for _ in range(100):  # log of the smoothing that leaves so many degrees of freedom
+        middle = (low + high) / 2
+        kept = (1 / (1 + np.exp(middle)[:, None] * rough)).sum(axis=1)
+        low, high = np.where(kept > freedom, middle, low), np.where(kept > freedom, high, middle)
+    smooth = np.exp(low)[:, None] * rough
+    rss = ((smooth / (1 + smooth)) ** 2 * part).sum(axis=1)
+    return np.where(freedom >= n, 0.0, rss)
+
+
+def process_error(years: np.ndarray, values: np.ndarray, steps: int = 49) -> tuple[float, float, float | None]:
+    """Degrees of freedom after the steepest drop of the residuals, these, and the CV.
+
+    ``steps`` degrees of freedom from 2 to the number of years are tried;
+    CV = sqrt(RSS / (n - 2)) / mean.
+    """
+    n = len(years)
+    freedom = np.linspace(2, n, steps)
+    rss = spline_residuals(years, values, freedom)
+    k = int(np.argmin(np.diff(rss))) + 1
+    mean = float(np.mean(values))
+    return float(freedom[k]), float(rss[k]), float(np.sqrt(rss[k] / (n - 2)) / mean) if mean else None
 
-def spline_process_error(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
-    """Process-error CV of each survey's annual biomass index.
 
-    For smoothing degrees of freedom 2..n the residual sum of squares is
-    computed; the df after the steepest drop is chosen, and
-    CV = sqrt(RSS / (n - 2)) / mean(index).
-    """
+def spline_process_error(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
+    """Process-error CV of each survey's annual biomass index (``process_error``);
+    surveys with fewer than four years have none."""
     from shoal.plans.survey import tow_densities
     from shoal.operators.survey import swept_area_biomass
     dens, _ = tow_densities(spark, sf_dir, spp)
@@ -159,16 +178,9 @@ def spline_process_error(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("year")
-        y = pdf["biomass_t"].to_numpy(float)
-        n = len(y)
-        sid = int(pdf["survey_id"].iloc[0])
-        if n < 4:
+        if len(pdf) < 4:
             return pd.DataFrame([], columns=["survey_id", "n", "df", "rss", "cv"])
-        dfs = np.arange(2, n + 1, dtype=float)
-        rss = np.array([float(np.sum((y - _smoother_fit(y, d)) ** 2)) for d in dfs])
-        drop = rss[:-1] - rss[1:]
-        k = int(np.argmax(drop)) + 1
-        cv = float(np.sqrt(rss[k] / (n - 2)) / np.mean(y)) if np.mean(y) != 0 else None
-        return pd.DataFrame([{"survey_id": sid, "n": n, "df": dfs[k], "rss": rss[k], "cv": cv}])
+        df, rss, cv = process_error(pdf["year"].to_numpy(), pdf["biomass_t"].to_numpy(float))
+        return pd.DataFrame([{"survey_id": int(pdf["survey_id"].iloc[0]), "n": len(pdf), "df": df, "rss": rss, "cv": cv}])
 
     return idx.groupBy("survey_id").applyInPandas(solve, PE_SCHEMA)

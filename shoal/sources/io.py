@@ -3,9 +3,10 @@ per-group exports."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -37,6 +38,17 @@ def read_database(spark: SparkSession, url: str, table: str, limit: int | None =
     return df.limit(limit) if limit is not None else df
 
 
+def run_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None = None, **frames: DataFrame) -> DataFrame:
+    """Run SQL text with named values (``:name``) and tables (``{name}``).
+
+    Values are bound, never spliced into the text.  Lists and tuples become
+    arrays.  ``None`` is a null without a type, so a filter that may be left out reads
+    ``:areas IS NULL OR array_contains(CAST(:areas AS ARRAY<INT>), major)``.
+    """
+    bound = {k: F.array(*map(F.lit, v)) if isinstance(v, (list, tuple)) else v for k, v in (params or {}).items()}
+    return spark.sql(sql, args=bound, **frames)
+
+
 def write_tables(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
     """One output folder per value of ``by`` (``by=value``), replacing the
     folders of the groups present and keeping the others."""
