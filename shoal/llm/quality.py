@@ -2,7 +2,7 @@
 
 Two logistic classifiers look at different views of a document: one at its
 text, one at the metadata of its page.  Over some rounds each labels the
-unlabelled documents it is sure of for the other to learn from.  Both are then
+unlabelled documents it is surest of for the other to learn from.  Both are then
 calibrated on held-back labels, and their odds are combined.
 """
 
@@ -15,11 +15,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from shoal.llm.common import documents, without
 from shoal.llm.decontamination import WORD_BYTES
-from shoal.session import ship_package
+from shoal.session import ship_package, stage
 
 METADATA = ("source", "lang", "n_chars")
 METADATA_FEATURES = 256
@@ -94,39 +94,60 @@ class Model:
         return float(sigmoid(np.array(total - self.prior)))
 
 
-def co_train(views: list[np.ndarray], good: np.ndarray, pool: list[np.ndarray], rounds: int, sure: float) -> list[np.ndarray]:
-    """Weights of both views after they have taught each other on the pool."""
-    taught = [np.full(len(pool[0]), np.nan) for _ in views]  # labels a view got from the other
-    weights = [logistic(x, good) for x in views]
-    for _ in range(rounds):
-        for learner, teacher in ((0, 1), (1, 0)):
-            p = sigmoid(odds(pool[teacher], weights[teacher]))
-            taught[learner] = np.where(p >= sure, 1.0, np.where(p <= 1 - sure, 0.0, np.nan))
-        for k, x in enumerate(views):
-            got = ~np.isnan(taught[k])
-            weights[k] = logistic(np.vstack([x, pool[k][got]]), np.append(good, taught[k][got]),
-                                  np.append(np.ones(len(good)), np.full(got.sum(), 0.3)))
-    return weights
+def most_confident(pool: DataFrame, weights: list[np.ndarray], scales: list[np.ndarray], taught: int) -> pa.Table:
+    """The ``taught`` documents of each kind that each view is surest of, among all of the pool.
 
-
-def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, max_pool: int = 3000, words: int = 400,
-        rounds: int = 3, sure: float = 0.98, metadata: Sequence[str] = METADATA) -> Model | None:
+    Tasks keep their own best while they read; these are then ranked together.
+    """
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best: dict[tuple[int, int], pa.Table] = {}
+        for batch in batches:
+            for view, c in enumerate(("x", "m")):
+                score = odds(unpacked(batch.column(c)), weights[view]) * scales[view][0] + scales[view][1]
+                for good in (0, 1):
+                    sure = score if good else -score
+                    top = np.argsort(-sure, kind="stable")[:taught]
+                    found = pa.table({"view": np.full(len(top), view), "good": np.full(len(top), good), "sure": sure[top],
+                                      "tie": batch.column("tie").take(top), "x": batch.column("x").take(top), "m": batch.column("m").take(top)})
+                    held = pa.concat_tables([best[view, good], found]) if (view, good) in best else found
+                    best[view, good] = held.sort_by([("sure", "descending"), ("tie", "ascending")]).slice(0, taught).combine_chunks()
+        for found in best.values():
+            yield from found.to_batches()
+
+    order = [F.desc("sure"), F.asc("tie")]
+    groups = int(pool.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    some = Window.partitionBy("view", "good", F.pmod("tie", F.lit(groups))).orderBy(*order)
+    return (pool.mapInArrow(pick, "view long, good long, sure double, tie long, x binary, m binary")
+            .withColumn("_rank", F.row_number().over(some)).filter(F.col("_rank") <= taught)
+            .withColumn("_rank", F.row_number().over(Window.partitionBy("view", "good").orderBy(*order)))
+            .filter(F.col("_rank") <= taught).drop("_rank").toArrow())
+
+
+def unpacked(column: pa.Array) -> np.ndarray:
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), np.float16).reshape(len(rows), -1).astype(float)
+
+
+def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, words: int = 400, rounds: int = 3, taught: int = 300,
+        metadata: Sequence[str] = METADATA) -> Model | None:
     """Fit on documents labelled good (``quality`` 1 and ``toxic`` 0) or not.
 
-    About ``max_labelled`` labelled and ``max_pool`` unlabelled documents,
-    picked by a hash of their ids, are used; a quarter of the labelled ones
-    only calibrates.  The vocabulary is the ``words`` whose presence tells
-    most about the label.  None if the labels are not of both kinds.
+    About ``max_labelled`` labelled documents, picked by a hash of their ids, are
+    used; a quarter of them only calibrates.  The vocabulary is the ``words`` whose
+    presence tells most about the label.  In each round each view looks through
+    all unlabelled documents and hands the ``taught`` it is surest of, of each
+    kind, to the other view.  Such a label weighs as much as the view that gave it
+    beats chance on the calibration documents at this confidence, and all of them
+    together weigh less than the real labels.  None if the labels are not of both
+    kinds.
     """
     ship_package(docs.sparkSession)
     labels = labels.dropna(subset=["doc_id", "quality", "toxic"]).groupBy("doc_id").agg(
         (F.min("quality") - F.max("toxic") > 0).cast("int").alias("good"))
     bucket = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    n_labels, n_docs = labels.count(), docs.count()
-    chosen = labels.filter(bucket < max_labelled / max(1, n_labels))  # bounded, so it may be broadcast
+    chosen = labels.filter(bucket < max_labelled / max(1, labels.count()))  # bounded, so it may be broadcast
     wanted = docs.select("doc_id", "text", *metadata)
     sample = wanted.join(F.broadcast(chosen), "doc_id")
-    pool = wanted.filter(bucket < max_pool / max(1, n_docs)).join(labels, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
 
     def terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -150,21 +171,35 @@ def fit(docs: DataFrame, labels: DataFrame, max_labelled: int = 8000, max_pool:
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = batch.to_pylist()
-            x = [text_features(r["text"], vocabulary).astype(np.float32) for r in rows]
-            m = [metadata_features([r[c] for c in metadata]).astype(np.float32) for r in rows]
-            yield pa.RecordBatch.from_arrays([pa.array([r["good"] for r in rows], pa.int32()), pa.array(x, pa.list_(pa.float32())),
-                                              pa.array(m, pa.list_(pa.float32()))], names=["good", "x", "m"])
-
-    table = sample.unionByName(pool).select("text", *metadata, "good").mapInArrow(
-        vectors, "good int, x array<float>, m array<float>").toArrow()
-    views = [table[c].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1).astype(float) for c in ("x", "m")]
-    good = table["good"].to_numpy().astype(float)
-    known = np.flatnonzero(~np.isnan(good))
-    held, learn = known[::4], np.delete(known, np.s_[::4])
-    weights = co_train([x[learn] for x in views], good[learn], [x[np.isnan(good)] for x in views], rounds, sure)
-    scales = tuple(logistic(odds(x[held], w)[:, None], good[held]) for x, w in zip(views, weights, strict=True))
-    return Model(vocabulary, *weights, scales, float(np.log(share / (1 - share))))
+            texts, *values = (batch.column(c) for c in ("text", *metadata))
+            x = [text_features(t.as_py(), vocabulary).astype(np.float16).tobytes() for t in texts]
+            m = [metadata_features([v.as_py() for v in row]).astype(np.float16).tobytes() for row in zip(*values, strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("tie"), pa.array(x, pa.binary()), pa.array(m, pa.binary())],
+                                             names=["doc_id", "tie", "x", "m"])
+
+    # features are a fraction of the texts: all rounds read them instead, and only they are shuffled
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    features = stage(wanted.withColumn("tie", F.xxhash64("doc_id", "text")).mapInArrow(
+        vectors, f"doc_id {kind}, tie long, x binary, m binary"), "quality-features")
+    pool = stage(features.join(labels, "doc_id", "left_anti").drop("doc_id"), "quality-pool")
+    table = features.join(F.broadcast(chosen), "doc_id").select("good", "x", "m", "tie").toArrow().sort_by("tie").combine_chunks()
+    views, good = [unpacked(table[c]) for c in ("x", "m")], table["good"].to_numpy().astype(float)
+    held = np.arange(len(good)) % 4 == 0
+
+    def calibrated(weights: list[np.ndarray]) -> list[np.ndarray]:
+        return [logistic(odds(x[held], w)[:, None], good[held]) for x, w in zip(views, weights, strict=True)]
+
+    weights = [logistic(x[~held], good[~held]) for x in views]
+    for _ in range(rounds):
+        found = most_confident(pool, weights, calibrated(weights), taught)
+        teacher, label, sure = (found[c].to_numpy() for c in ("view", "good", "sure"))
+        trust = np.maximum(0, 2 * sigmoid(sure) - 1)
+        for k, x in enumerate(views):
+            got = (teacher != k) & (trust > 0)
+            more = unpacked(found["xm"[k]])[got] if got.any() else np.empty((0, x.shape[1]))
+            weights[k] = logistic(np.vstack([x[~held], more]), np.append(good[~held], label[got]),
+                                  np.append(np.ones((~held).sum()), 0.3 * trust[got] * min(1, (~held).sum() / max(1, got.sum()))))
+    return Model(vocabulary, *weights, tuple(calibrated(weights)), float(np.log(share / (1 - share))))
 
 
 def score_quality(docs: DataFrame, model: Model | None, metadata: Sequence[str] = METADATA) -> DataFrame:

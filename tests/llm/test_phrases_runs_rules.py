@@ -14,7 +14,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from shoal.llm import collocations, fertility, periodic_runs, pseudonyms, quotient_filter
+from shoal.llm import collocations, fertility, periodic_runs, pseudonyms, quality, quotient_filter
 
 SCHEMA = "doc_id long, text string, lang string, n long, runs string, kept string, band string, phrase string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -191,3 +191,18 @@ def test_pseudonyms_of_long_texts(spark):
         [(1, "x@a" + ".b" * 100_000), (2, f"{numbers}\n{card}\n"), (3, card)], "doc_id int, text string"), "k").orderBy("doc_id").collect()]
     assert got[0].startswith("user-") and got[0].endswith("@a" + ".b" * 100_000)
     assert got[1].endswith(f"\n{got[2]}\n") and got[2] != card
+
+
+def test_each_view_hands_on_its_surest_documents(spark):
+    """From all of the pool, whatever partition they are in."""
+    r = np.random.default_rng(2)
+    x, m = r.normal(size=(500, 3)).astype(np.float16), r.integers(0, 2, (500, 2)).astype(np.float16)
+    pool = spark.createDataFrame([(k, a.tobytes(), b.tobytes()) for k, (a, b) in enumerate(zip(x, m, strict=True))],
+                                 "tie long, x binary, m binary").repartition(7)
+    weights, scales = [np.array([1.0, -2.0, 0.5, 0.1]), np.array([1.0, 0.5, -1.0])], [np.array([2.0, 0.3]), np.array([1.0, 0.0])]
+    got = quality.most_confident(pool, weights, scales, 20).to_pylist()
+    for view, (rows, w, s) in enumerate(zip((x, m), weights, scales, strict=True)):
+        score = (rows.astype(float) @ w[:-1] + w[-1]) * s[0] + s[1]
+        for good in (0, 1):
+            want = np.lexsort((np.arange(500), -score if good else score))[:20]
+            assert {g["tie"] for g in got if (g["view"], g["good"]) == (view, good)} == set(want.tolist())
