@@ -15,7 +15,7 @@ from shoal.llm.exact_dedup import mark_exact_duplicates
 from shoal.llm.mixing import mix_sources
 from shoal.llm.quality import fit, score_quality
 from shoal.llm.simhash import drop_near_duplicates
-from shoal.session import stage
+from shoal.session import release, stage
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -56,9 +56,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All stages in turn; what a stage kept is deleted once the next has read it."""
     docs = documents(spark, base_dir)
-    for k, (_, apply) in enumerate(STAGES):
-        docs = apply(spark, docs, base_dir)
-        if k < len(STAGES) - 1:
-            docs = stage(docs, "corpus-pipeline")
-    return docs
+    *first, (_, last) = STAGES
+    for _, apply in first:
+        before, docs = docs, stage(apply(spark, docs, base_dir), "corpus-pipeline")
+        release(before)
+    return last(spark, docs, base_dir)

@@ -344,12 +344,13 @@ def ageing_cv(pairs: DataFrame, amax: int = 50, floor_ages: int = 6, floor: floa
 
 def ageing_error_matrix(cv: DataFrame, amax: int = 50) -> DataFrame:
     """Row-normalised P(read age | true age) from a normal error with
-    sd = age x CV(age)."""
-    c = cv.filter(F.col("cv").isNotNull() & (F.col("cv") > 0)).select(
+    sd = age x CV(age).  An age with CV 0 is always read right."""
+    c = cv.filter(F.col("cv") >= 0).select(
         F.col("age").alias("true_age"), "cv")
     m = c.withColumn("read_age", F.explode(F.sequence(F.lit(1), F.lit(amax))))
     sd = F.col("true_age") * F.col("cv")
-    m = m.withColumn("_w", norm_pdf((F.col("read_age") - F.col("true_age")) / sd) / sd)
+    right = (F.col("read_age") == F.col("true_age")).cast("double")
+    m = m.withColumn("_w", F.when(F.col("cv") == 0, right).otherwise(norm_pdf((F.col("read_age") - F.col("true_age")) / sd) / sd))
     w = Window.partitionBy("true_age")
     return m.withColumn("prob", F.col("_w") / F.sum("_w").over(w)).select("true_age", "read_age", "prob")
 

@@ -192,9 +192,9 @@ def weighted_mean_weight(spark: SparkSession, sf_dir: str) -> DataFrame:
     sw = F.when((F.col("catch_kg").isNull()) | (F.col("catch_kg") == 0), 1.0).otherwise(F.col("catch_kg"))
     smp = c.groupBy("spp", "year", "trip_id", "sample_id").agg(
         F.avg("pred").alias("_m"), F.avg(sw).alias("_w"), F.quarter(F.min("date")).alias("_q"))
-    trip = smp.groupBy("spp", "year", "trip_id").agg(
-        (F.sum(F.col("_m") * F.col("_w")) / F.sum("_w")).alias("_m"), F.sum("_w").alias("_w"),
-        F.min("_q").alias("_q"))
+    # a trip over two quarters counts in each with the samples taken there
+    trip = smp.groupBy("spp", "year", "_q", "trip_id").agg(
+        (F.sum(F.col("_m") * F.col("_w")) / F.sum("_w")).alias("_m"), F.sum("_w").alias("_w"))
     qtr = trip.groupBy("spp", "year", "_q").agg((F.sum(F.col("_m") * F.col("_w")) / F.sum("_w")).alias("_m"))
     return qtr.filter(F.col("_m").isNotNull()).groupBy("spp", "year").agg(F.avg("_m").alias("mean_wt"))
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from weakref import WeakSet
+from weakref import WeakKeyDictionary, WeakSet
 
 from pyspark import SparkContext
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: adaptive execution (runtime broadcast
 #: decisions, partition coalescing, skew-join splitting), UTC wall clock so
@@ -97,7 +97,7 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc)
 
 
-def stage(df, name: str):
+def stage(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a fresh folder under the work folder and read it
     back.  Used to cut long lineages and to compute once a table that feeds
     several branches; unlike ``checkpoint`` it runs the plan a single time,
@@ -105,4 +105,20 @@ def stage(df, name: str):
     spark = df.sparkSession
     path = work_dir(spark, name, unique=True)
     df.write.mode("overwrite").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    staged = spark.read.schema(df.schema).parquet(path)
+    _STAGED[staged] = path
+    return staged
+
+
+# Folders that ``stage`` made in this process, by the table that reads them.
+_STAGED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
+
+def release(df: DataFrame) -> None:
+    """Delete the files behind a table that ``stage`` returned, once nothing
+    reads it any more.  Other tables are left alone."""
+    path = _STAGED.pop(df, None)
+    if path:
+        sc = df.sparkSession.sparkContext
+        folder = sc._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(sc._jsc.hadoopConfiguration()).delete(folder, True)

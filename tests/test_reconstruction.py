@@ -73,3 +73,10 @@ def test_samples_of_two_tows_stay_apart(spark):
         "survey_id": F.lit(1), "year_t": F.lit(2000), "stratum_t": F.lit(5), "area": F.lit(9.0)})
     got = {r["bin"]: (r["proportion"], r["mean_len"]) for r in B.stratified_length(fish, tows).collect()}
     assert got == {20: (0.25, 27.5), 30: (0.75, 27.5)}
+
+
+def test_ages_without_reading_error_are_certain(spark):
+    got = B.ageing_error_matrix(spark.createDataFrame([(1, 0.0), (2, 0.5), (3, None)], "age int, cv double"), 3).collect()
+    rows = {(r["true_age"], r["read_age"]): r["prob"] for r in got}
+    assert [rows[1, k] for k in (1, 2, 3)] == [1.0, 0.0, 0.0] and len(rows) == 6
+    assert rows[2, 1] == rows[2, 3] == pytest.approx(0.2741, abs=1e-4)  # exp(-1/2) against 1 in the middle
