@@ -18,6 +18,10 @@ from shoal.functions.columns import (catch_kg, depth_known, kg0, ratio_zero_rule
 from shoal.operators.relational import top_by_group
 
 
+#: Stands for a missing area code where codes are counted.
+NO_AREA = 2**31 - 1
+
+
 def modal_value(df: DataFrame, keys: Sequence[str], column: str, name: str | None = None) -> DataFrame:
     """Most frequent value of ``column`` per key; ties go to the lowest value
     (nulls last)."""
@@ -44,13 +48,14 @@ def modal_area(df: DataFrame, keys: Sequence[str],
 
 
 def catch_effort(current: DataFrame, spp: str, source: str | None = "trawl_log",
-                 all_species: bool = False) -> DataFrame:
+                 all_species: bool = False, more: Sequence[Column] = ()) -> DataFrame:
     """One row per fishing event with position, depth, effort and catch.
 
     vessel: trimmed, case-folded, lowest; date: earliest; major: most
     frequent (ties lowest); x, y, depth: means of known values (depth 0 and
     9999 unknown); effort_min: largest; catch_kg of ``spp`` (or of all
-    species) with lb converted; cpue = catch_kg per hour of effort.
+    species) with lb converted; cpue = catch_kg per hour of effort.  ``more``
+    are further aggregates of an event's records.
     """
     d = current if source is None else current.filter(F.col("source") == source)
     d = d.filter(F.col("event_id").isNotNull())
@@ -64,9 +69,9 @@ def catch_effort(current: DataFrame, spp: str, source: str | None = "trawl_log",
         F.avg(depth_known("depth")).alias("depth"),
         F.max("effort_min").alias("effort_min"),
         F.sum(F.when(is_spp, wt).otherwise(0.0)).alias("catch_kg"),
-        F.first("gear").alias("gear"))
-    major = modal_value(d, ["event_id"], "major")
-    ev = ev.join(major, "event_id")
+        F.first("gear").alias("gear"),
+        # no value is a value too, and the last choice among equals
+        F.nullif(F.mode(F.coalesce("major", F.lit(NO_AREA)), True), F.lit(NO_AREA)).alias("major"), *more)
     return ev.withColumn("cpue", F.when(F.col("effort_min") != 0,
                                         F.col("catch_kg") / (F.col("effort_min") / 60.0)))
 

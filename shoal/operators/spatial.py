@@ -1,11 +1,10 @@
 """Spatial operators: points in polygons (with holes and boundaries),
 convex hulls, grid cells and cell areas.
 
-Polygons are a small fixed vertex table.  They are folded into rings with a
-bounding box and listed against the grid cells their box covers; points
-join to rings by an equi-join on the cell, then an exact ray-casting test
-runs as a SQL higher-order function over the ring's edges.  No point is
-compared with every polygon.
+Polygons come as a vertex table and are covered with quadtree cells.  Points
+join to polygons by an equi-join on the cell; where a boundary runs through
+it, an exact ray-casting test runs as a SQL higher-order function over the
+polygon's edges.  No point is compared with every polygon.
 """
 
 from __future__ import annotations
@@ -17,64 +16,110 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.session import ship_package
+from shoal.session import ship_package, stage
 
 KM_PER_DEG_LON = 111.32
 KM_PER_DEG_LAT = 110.574
 EPS = 1e-9
 
 
-def polygon_rings(vertices: DataFrame, cell: float = 1.0) -> DataFrame:
-    """(pid, sid, label, ring array<struct<x,y>>, n, cx, cy): each ring in
-    vertex order, listed once per grid cell its bounding box touches."""
+def polygon_edges(vertices: DataFrame) -> DataFrame:
+    """(pid, label, outer, holes): each polygon's rings as arrays of edges, in
+    vertex order and closed from the last vertex to the first.  Ring 1 is the
+    outline, all others are holes."""
     rings = vertices.groupBy("pid", "sid").agg(
-        F.first("label").alias("label"),
-        F.array_sort(F.collect_list(F.struct("pos", "x", "y"))).alias("_v"),
-        F.min("x").alias("_x0"), F.max("x").alias("_x1"), F.min("y").alias("_y0"), F.max("y").alias("_y1"))
-    rings = rings.withColumn("ring", F.transform("_v", lambda v: F.struct(v["x"].alias("x"), v["y"].alias("y"))))
-    rings = rings.withColumn("n", F.size("ring"))
-    c = float(cell)
-    rings = (rings
-             .withColumn("cx", F.explode(F.sequence(F.floor(F.col("_x0") / c), F.floor(F.col("_x1") / c))))
-             .withColumn("cy", F.explode(F.sequence(F.floor(F.col("_y0") / c), F.floor(F.col("_y1") / c)))))
-    return rings.select("pid", "sid", "label", "ring", "n", "cx", "cy")
-
-
-def _edge_terms(px, py):
-    """SQL lambdas over edge index i of ring r with n vertices."""
-    xi = "ring[i].x"
-    yi = "ring[i].y"
-    xj = "ring[(i + 1) % n].x"
-    yj = "ring[(i + 1) % n].y"
-    crossing = (f"((({yi} > {py}) != ({yj} > {py})) and "
-                f"({px} < try_divide(({xj} - {xi}) * ({py} - {yi}), ({yj} - {yi})) + {xi}))")
-    on_edge = (f"(abs(({xj} - {xi}) * ({py} - {yi}) - ({yj} - {yi}) * ({px} - {xi})) <= {EPS} and "
-               f"{px} between least({xi}, {xj}) - {EPS} and greatest({xi}, {xj}) + {EPS} and "
-               f"{py} between least({yi}, {yj}) - {EPS} and greatest({yi}, {yj}) + {EPS})")
-    return crossing, on_edge
+        F.first("label", ignorenulls=True).alias("label"),
+        F.array_sort(F.collect_list(F.struct("pos", "x", "y"))).alias("_v"))
+    rings = rings.withColumn("edges", F.expr(
+        "transform(_v, (v, i) -> named_struct('ax', v.x, 'ay', v.y, 'bx', _v[(i + 1) % size(_v)].x, 'by', _v[(i + 1) % size(_v)].y))"))
+    return rings.groupBy("pid").agg(
+        F.first(F.when(F.col("sid") == 1, F.col("label")), ignorenulls=True).alias("label"),
+        F.collect_list(F.when(F.col("sid") == 1, F.col("edges"))).alias("outer"),
+        F.collect_list(F.when(F.col("sid") != 1, F.col("edges"))).alias("holes"))
+
+
+def _near(edges: np.ndarray, x0: float, y0: float, size: float) -> np.ndarray:
+    """Edges (ax, ay, bx, by) with a point in or on a square cell."""
+    x0, y0, x1, y1 = x0 - EPS, y0 - EPS, x0 + size + EPS, y0 + size + EPS
+    ax, ay, bx, by = edges.T
+    side = [(bx - ax) * (y - ay) - (by - ay) * (x - ax) for x in (x0, x1) for y in (y0, y1)]
+    apart = (np.min(side, axis=0) > EPS) | (np.max(side, axis=0) < -EPS)  # the cell lies on one side of the line
+    beside = (np.maximum(ax, bx) < x0) | (np.minimum(ax, bx) > x1) | (np.maximum(ay, by) < y0) | (np.minimum(ay, by) > y1)
+    return ~(apart | beside)
+
+
+def _surrounds(edges: np.ndarray, x: float, y: float) -> bool:
+    ax, ay, bx, by = edges[(edges[:, 1] > y) != (edges[:, 3] > y)].T
+    return bool(np.count_nonzero(x < (bx - ax) * (y - ay) / (by - ay) + ax) % 2)
+
+
+def quadtree_cover(polygons: DataFrame, cell: float, levels: int) -> DataFrame:
+    """(pid, level, cx, cy, whole): square cells that cover each polygon.
+
+    Cells start with sides of ``cell`` degrees.  One that no edge meets is
+    ``whole`` if it lies in the polygon and left out otherwise; any other is
+    quartered, until ``levels`` sizes are used up.
+    """
+    ship_package(polygons.sparkSession)
+
+    def cover(pdf: pd.DataFrame) -> pd.DataFrame:
+        row = pdf.iloc[0]
+        rings = [(True, r) for r in row["outer"]] + [(False, r) for r in row["holes"]]
+        rings = [(outer, np.array([[e["ax"], e["ay"], e["bx"], e["by"]] for e in r], float)) for outer, r in rings]
+        found: list[tuple[int, int, int, bool]] = []
+        outline = [r for outer, r in rings if outer]
+        if outline:
+            edges, xy = np.concatenate([r for _, r in rings]), np.concatenate(outline)
+            x0, y0 = np.floor((xy[:, :2].min(axis=0) - EPS) / cell).astype(int)
+            x1, y1 = np.floor((xy[:, :2].max(axis=0) + EPS) / cell).astype(int)
+            todo = [(0, cx, cy, edges) for cx in range(x0, x1 + 1) for cy in range(y0, y1 + 1)]
+            while todo:
+                level, cx, cy, edges = todo.pop()
+                size = cell / 2 ** level
+                edges = edges[_near(edges, cx * size, cy * size, size)]
+                if not len(edges):
+                    centre = (cx + 0.5) * size, (cy + 0.5) * size
+                    if all(_surrounds(r, *centre) == outer for outer, r in rings):
+                        found.append((level, cx, cy, True))
+                elif level == levels - 1:
+                    found.append((level, cx, cy, False))
+                else:
+                    todo += [(level + 1, 2 * cx + i, 2 * cy + j, edges) for i in (0, 1) for j in (0, 1)]
+        out = pd.DataFrame(found, columns=["level", "cx", "cy", "whole"])
+        out.insert(0, "pid", row["pid"])
+        return out
+
+    kind = polygons.schema["pid"].dataType.simpleString()
+    return polygons.groupBy("pid").applyInPandas(cover, f"pid {kind}, level int, cx long, cy long, whole boolean")
+
+
+#: Whether a point is inside a ring by the even-odd rule, and whether it is on an edge.
+_INSIDE = ("aggregate(r, false, (odd, e) -> odd != ((e.ay > _py) != (e.by > _py) and "
+           "_px < try_divide((e.bx - e.ax) * (_py - e.ay), e.by - e.ay) + e.ax))")
+_ON_EDGE = (f"exists(r, e -> abs((e.bx - e.ax) * (_py - e.ay) - (e.by - e.ay) * (_px - e.ax)) <= {EPS} and "
+            f"_px between least(e.ax, e.bx) - {EPS} and greatest(e.ax, e.bx) + {EPS} and "
+            f"_py between least(e.ay, e.by) - {EPS} and greatest(e.ay, e.by) + {EPS})")
 
 
 def points_in_polygons(points: DataFrame, vertices: DataFrame, key: str = "event_id",
-                       x: str = "x", y: str = "y", cell: float = 1.0,
+                       x: str = "x", y: str = "y", cell: float = 4.0, levels: int = 6,
                        pids: Sequence[int] | None = None) -> DataFrame:
     """The lowest-pid polygon containing each point (boundary inside; a
-    point strictly inside a hole, sid 2, is outside; on a hole's edge it is
-    inside).  Returns (key, pid, label) for points with a match."""
+    point strictly inside a hole is outside; on a hole's edge it is inside).
+    Returns (key, pid, label) for points with a match.
+
+    Points meet polygons in the cells of a quadtree.  Those in a cell that lies
+    wholly in a polygon are matched as they are; only points in cells on a
+    boundary are tested against its edges.
+    """
     v = vertices if pids is None else vertices.filter(F.col("pid").isin(list(pids)))
-    rings = F.broadcast(polygon_rings(v, cell))
-    c = float(cell)
-    p = points.select(key, F.col(x).alias("_px"), F.col(y).alias("_py")) \
-        .withColumn("cx", F.floor(F.col("_px") / c)).withColumn("cy", F.floor(F.col("_py") / c))
-    j = p.join(rings, ["cx", "cy"])
-    crossing, on_edge = _edge_terms("_px", "_py")
-    j = j.withColumn("_inside", F.expr(f"aggregate(sequence(0, n - 1), false, (acc, i) -> acc != {crossing})"))
-    j = j.withColumn("_edge", F.expr(f"exists(sequence(0, n - 1), i -> {on_edge})"))
-    outer = F.col("sid") == 1
-    per = j.groupBy(key, "pid").agg(
-        F.max(outer & (F.col("_inside") | F.col("_edge"))).alias("_in"),
-        F.max(~outer & F.col("_inside") & ~F.col("_edge")).alias("_hole"),
-        F.first(F.when(outer, F.col("label")), ignorenulls=True).alias("label"))
-    hit = per.filter(F.col("_in") & ~F.coalesce(F.col("_hole"), F.lit(False)))
+    polygons = polygon_edges(v)
+    cover = stage(quadtree_cover(polygons, cell, levels), "polygon-cells")
+    cells = [F.struct(F.lit(i).alias("level"), F.floor(F.col("_px") / (cell / 2 ** i)).alias("cx"),
+                      F.floor(F.col("_py") / (cell / 2 ** i)).alias("cy")) for i in range(levels)]
+    p = points.select(key, F.col(x).alias("_px"), F.col(y).alias("_py")).select("*", F.inline(F.array(*cells)))
+    tested = F.expr(f"exists(outer, r -> {_INSIDE} or {_ON_EDGE}) and not exists(holes, r -> {_INSIDE} and not {_ON_EDGE})")
+    hit = p.join(cover, ["level", "cx", "cy"]).join(polygons, "pid").filter(F.when(F.col("whole"), True).otherwise(tested))
     return hit.groupBy(key).agg(F.min_by(F.struct("pid", "label"), F.col("pid")).alias("_m")) \
         .select(key, F.col("_m.pid").alias("pid"), F.col("_m.label").alias("label"))
 

@@ -5,29 +5,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import catch_kg
 from shoal.operators import fishery as FX
 from shoal.operators import spatial as SP
 from shoal.operators.clean import exclude_zones
-from shoal.operators.fishery import modal_value
 from shoal.plans.catch import DEFAULT_ZONES
 from shoal.plans.common import TARGET_SPP, current_catch, tables
 from shoal.session import stage
 
 
-def _events(spark: SparkSession, sf_dir: str, spp: str) -> tuple[DataFrame, DataFrame]:
-    tb = tables(spark, sf_dir)
-    cur = current_catch(tb)
-    ev = FX.catch_effort(cur, spp).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-    return ev, cur
+def _events(spark: SparkSession, sf_dir: str, spp: str, *more: Column) -> DataFrame:
+    """Trawl events with a position, written once: jobs look up the polygons of
+    the positions and join them to the events again."""
+    events = FX.catch_effort(current_catch(tables(spark, sf_dir)), spp, more=more)
+    unused = ("trip_id", "vessel", "date", "depth", "effort_min", "gear", "cpue")
+    return stage(events.filter("x is not null and y is not null").drop(*unused), "trawl-events")
 
 
 def assign_polygon_areas(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
     """Label of the area polygon containing each trawl event position."""
-    ev, _ = _events(spark, sf_dir, spp)
+    ev = _events(spark, sf_dir, spp)
     hits = SP.points_in_polygons(ev, tables(spark, sf_dir).area_polygons)
     out = ev.select("event_id", F.col("major").alias("reported_major")).join(hits, "event_id", "left")
     return out.select("event_id", "pid", "label", "reported_major", F.col("pid").isNotNull().alias("in_polygon"))
@@ -37,17 +37,13 @@ def reassign_area(spark: SparkSession, sf_dir: str, pid: int = 50,
                   localities: Sequence[tuple[int, int, int]] = ((5, 52, 1), (5, 52, 2)),
                   new_major: int = 10, spp: str = TARGET_SPP) -> DataFrame:
     """Move events inside a polygon or in listed localities to a new major."""
-    ev, cur = _events(spark, sf_dir, spp)
+    ev = _events(spark, sf_dir, spp, F.mode(F.struct("major", "minor", "locality"), True).alias("loc"))
     inside = SP.points_in_polygons(ev, tables(spark, sf_dir).area_polygons, pids=[pid]) \
         .select("event_id", F.lit(True).alias("_in"))
-    trip = cur.filter((F.col("source") == "trawl_log") & F.col("event_id").isNotNull()).withColumn(
-        "loc", F.struct("major", "minor", "locality"))
-    modal = modal_value(trip, ["event_id"], "loc")
     listed = F.lit(False)
     for a, b, c in localities:
         listed = listed | ((F.col("loc.major") == a) & (F.col("loc.minor") == b) & (F.col("loc.locality") == c))
-    j = ev.select("event_id", F.col("major").alias("old_major")).join(inside, "event_id", "left") \
-        .join(modal, "event_id", "left")
+    j = ev.select("event_id", "loc", F.col("major").alias("old_major")).join(inside, "event_id", "left")
     move = F.coalesce(F.col("_in"), F.lit(False)) | F.coalesce(listed, F.lit(False))
     j = j.withColumn("new_major", F.when(move, F.lit(new_major)).otherwise(F.col("old_major")))
     return j.select("event_id", "old_major", "new_major", (F.col("new_major") != F.col("old_major")).alias("moved"))
@@ -55,11 +51,10 @@ def reassign_area(spark: SparkSession, sf_dir: str, pid: int = 50,
 
 def percent_occurrence(spark: SparkSession, sf_dir: str, spp: str = TARGET_SPP) -> DataFrame:
     """Catch-weighted percent of events per area polygon (no Land, Unknown)."""
-    ev, _ = _events(spark, sf_dir, spp)
+    ev = _events(spark, sf_dir, spp)
     hits = SP.points_in_polygons(ev, tables(spark, sf_dir).area_polygons)
     j = ev.select("event_id", "catch_kg").join(hits, "event_id").filter(~F.col("label").isin("Land", "Unknown"))
     agg = j.groupBy("label").agg(F.count(F.lit(1)).alias("events"), F.sum("catch_kg").alias("_c"))
-    from pyspark.sql import Window
     tot = F.sum("_c").over(Window.partitionBy())
     return agg.select("label", "events", F.try_divide(F.col("_c") * 100.0, tot).alias("pct"))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from shoal.operators import biology as B
 from shoal.operators.fit import CATCH_CURVE_LIKELIHOODS, fit_catch_curve, fit_logit, fit_von_bertalanffy
-from shoal.operators.spatial import convex_hulls, hull_area, points_in_polygons
+from shoal.operators.spatial import convex_hulls, hull_area, points_in_polygons, polygon_edges, quadtree_cover
 from shoal.plans.extra import catch_curve_mortality
 
 
@@ -29,6 +29,40 @@ def test_points_in_polygons_boundary_and_hole(spark):
     assert got == {1: 1, 2: 1, 4: 1, 5: 2, 6: 1}
 
 
+def test_points_in_polygons_agree_with_edge_test_of_every_pair(spark):
+    # made-up areas: stars whose boundaries cross many cells, each with a hole, and one far outside the first cells
+    rng = np.random.default_rng(3)
+    rows, rings = [], {}
+    for pid, (cx, cy) in enumerate([(0.3, 0.2), (2.5, 1.0), (-3.0, -2.0), (100.0, 40.0)], 1):
+        for sid, size in ((1, 3.0), (2, 0.7)):
+            turn = np.linspace(0, 2 * np.pi, 24, endpoint=False)
+            r = size * rng.uniform(0.6, 1.0, len(turn))
+            rings[pid, sid] = list(zip((cx + r * np.cos(turn)).tolist(), (cy + r * np.sin(turn)).tolist(), strict=True))
+            rows += [(pid, sid, i, x, y, f"area {pid}") for i, (x, y) in enumerate(rings[pid, sid])]
+
+    def inside(x, y, ring):
+        odd = False
+        for (ax, ay), (bx, by) in zip(ring, ring[1:] + ring[:1], strict=True):
+            if (ay > y) != (by > y) and x < (bx - ax) * (y - ay) / (by - ay) + ax:
+                odd = not odd
+        return odd
+
+    xy = np.concatenate([rng.uniform(-7, 7, (3000, 2)), rng.uniform((96, 36), (104, 44), (500, 2))]).tolist()
+    want = {}
+    for i, (x, y) in enumerate(xy):
+        pids = [p for p in (1, 2, 3, 4) if inside(x, y, rings[p, 1]) and not inside(x, y, rings[p, 2])]
+        if pids:
+            want[i] = (pids[0], f"area {pids[0]}")
+    vertices = spark.createDataFrame(rows, "pid int, sid int, pos int, x double, y double, label string")
+    points = spark.createDataFrame([(i, x, y) for i, (x, y) in enumerate(xy)] + [(-1, None, 0.0)], "event_id long, x double, y double")
+    got = {r[0]: (r[1], r[2]) for r in points_in_polygons(points, vertices).collect()}
+    assert len(want) > 500 and got == want
+
+    cover = quadtree_cover(polygon_edges(vertices), 4.0, 6).groupBy("whole").count()
+    assert dict(cover.collect())[True] > 100
+    assert points_in_polygons(points, vertices.limit(0)).count() == 0
+
+
 def test_convex_hull_square(spark):
     pts = [("a", float(x), float(y)) for x in range(5) for y in range(5)]
     df = spark.createDataFrame(pts, "spp string, x double, y double")
