@@ -53,11 +53,12 @@ def materialise(spark: SparkSession, df: DataFrame, path: str,
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
-    """A table that earlier runs may have written; None if there is none yet."""
+    """A table that earlier runs may have written; None if there is none yet,
+    or only what a stopped first write left."""
     try:
         return spark.read.parquet(path)
     except AnalysisException as e:
-        if e.getCondition() != "PATH_NOT_FOUND":
+        if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
 

@@ -4,8 +4,9 @@ and an idempotent upsert into a current-state table."""
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import LB_PER_KG, spp_code, unit_norm
@@ -73,25 +74,56 @@ def merge_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     return current_records(both)
 
 
+def _id_block(block_records: int) -> Column:
+    return F.coalesce(F.floor(F.col("record_id") / block_records).cast("long"), F.lit(-1)).alias("id_block")
+
+
+def _blocks(spark: SparkSession, table_dir: str) -> tuple[int, dict[int, str]]:
+    """Newest version of a stored table and the folder of each of its blocks."""
+    versions = read_stored(spark, os.path.join(table_dir, "versions"))
+    if versions is None:
+        return 0, {}
+    newest = versions.agg(F.max("version")).first()[0]
+    return newest, {r["id_block"]: r["folder"] for r in versions.filter(F.col("version") == newest).collect()}
+
+
+def _read_blocks(spark: SparkSession, table_dir: str, blocks: dict[int, str]) -> DataFrame | None:
+    paths = [os.path.join(table_dir, "records", folder, f"id_block={block}") for block, folder in blocks.items()]
+    return spark.read.parquet(*paths) if paths else None
+
+
+def stored_records(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The table that ``upsert`` keeps in ``table_dir``; None before the first record."""
+    return _read_blocks(spark, table_dir, _blocks(spark, table_dir)[1])
+
+
 def upsert(batch: DataFrame, table_dir: str, block_records: int = 10_000_000) -> None:
     """Merge a batch into the table stored in ``table_dir`` (made if missing).
 
-    The table is partitioned into blocks of ``block_records`` record ids.  New
-    records and most corrections have recent ids, so a batch touches few
-    blocks; only these are read, merged and replaced.  The new files are
-    written whole before Spark swaps them in, so lost executors do no harm.
-    Should the application itself be killed during the swap, merge the batches
-    of the touched blocks again into a new table.
+    The table is cut into blocks of ``block_records`` record ids (give the same
+    number each time).  New records
+    and most corrections have recent ids, so a batch touches few blocks; only
+    these are read, merged and written again, to a folder of their own.  A
+    short list of the blocks' folders, written last, makes the merge visible.
+    So a job that stops half-way changes nothing, and readers keep the version
+    they started with.  One merge may run at a time.  Replaced folders stay,
+    as older versions may still be read; records without an id share a block.
     """
     spark = batch.sparkSession
-    batch = batch.withColumn("id_block", F.floor(F.col("record_id") / block_records).cast("long"))
-    existing = read_stored(spark, table_dir)
+    version, blocks = _blocks(spark, table_dir)
+    touched = [r[0] for r in batch.select(_id_block(block_records)).distinct().collect()]  # one number per block
+    if not touched:
+        return
+    existing = _read_blocks(spark, table_dir, {b: blocks[b] for b in touched if b in blocks})
     if existing is not None:
-        touched = [r[0] for r in batch.select("id_block").distinct().collect()]  # one number per partition
-        existing = existing.filter(F.col("id_block").isin(touched)).select(
-            *[F.col(c).cast(kind) for c, kind in batch.dtypes])
-    (merge_current(existing, batch).repartition("id_block", F.pmod(F.xxhash64("record_id"), F.lit(16)))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("id_block").parquet(table_dir))
+        existing = existing.select(*[F.col(c).cast(kind) for c, kind in batch.dtypes])
+    folder = uuid.uuid4().hex
+    (merge_current(existing, batch).select("*", _id_block(block_records))
+     .repartition("id_block", F.pmod(F.xxhash64("record_id"), F.lit(16)))
+     .write.partitionBy("id_block").parquet(os.path.join(table_dir, "records", folder)))
+    rows = [(version + 1, b, f) for b, f in (blocks | dict.fromkeys(touched, folder)).items()]
+    (spark.createDataFrame(rows, "version long, id_block long, folder string").coalesce(1)
+     .write.mode("append").partitionBy("version").parquet(os.path.join(table_dir, "versions")))
 
 
 def upsert_catch_records(spark: SparkSession, sf_dir: str, table_dir: str | None = None,
@@ -106,4 +138,5 @@ def upsert_catch_records(spark: SparkSession, sf_dir: str, table_dir: str | None
     number = sum((F.when(entered > c, 1).otherwise(0) for c in cuts or []), F.lit(0))
     for i in range(splits):
         upsert(raw.filter(number == i), table_dir, block_records)
-    return spark.read.parquet(table_dir).select(*raw.columns)
+    stored = stored_records(spark, table_dir)
+    return raw.limit(0) if stored is None else stored.select(*raw.columns)

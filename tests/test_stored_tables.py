@@ -2,11 +2,12 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from shoal.operators.clean import current_records
 from shoal.plans.extra import latest_index_run, store_index_run
-from shoal.plans.loads import upsert, upsert_catch_records
+from shoal.plans.loads import stored_records, upsert, upsert_catch_records
 
 
 def files(folder):
@@ -25,11 +26,27 @@ def test_upsert_changes_only_what_a_batch_touches(spark, data_dir, tmp_path):
     new = last.withColumn("record_id", F.col("record_id") + 1000)
     for _ in range(2):  # a batch that comes again changes nothing
         upsert(later.union(new), table, 1000)
-        now = spark.read.parquet(table)
+        now = stored_records(spark, table)
         assert now.count() == rows + 1 and now.filter("landed = 12345.678D").count() == 2
-    untouched = before & files(table)
-    assert len(before) > 2 and {os.path.dirname(f) for f in before - untouched} == {
-        max((os.path.dirname(f) for f in before), key=lambda d: int(d.rsplit("=")[-1]))}
+    block = last.first()["record_id"] // 1000
+    written = {os.path.basename(os.path.dirname(f)) for f in files(os.path.join(table, "records")) - before}
+    assert written == {f"id_block={block}", f"id_block={block + 1}"}
+    assert first.count() == rows  # the version read before is still whole
+
+
+def test_stopped_upsert_changes_nothing(spark, tmp_path):
+    table = str(tmp_path / "table")
+    assert stored_records(spark, table) is None
+    batch = spark.createDataFrame([(1, 10, 1.0), (2, 10, 2.0), (None, 10, 3.0)], "record_id long, entered_ts int, landed double")
+    failing = batch.withColumn("landed", F.when(F.col("record_id") == 2, F.raise_error(F.lit("stopped")).cast("double")).otherwise(9.0))
+    with pytest.raises(Exception, match="stopped"):
+        upsert(failing, table)
+    assert stored_records(spark, table) is None
+    upsert(batch, table)
+    with pytest.raises(Exception, match="stopped"):
+        upsert(failing.withColumn("entered_ts", F.lit(11)), table)
+    upsert(batch.limit(0), table)
+    assert sorted(stored_records(spark, table).collect(), key=str) == sorted(batch.collect(), key=str)
 
 
 def test_index_runs_are_kept(spark, data_dir, tmp_path):
