@@ -9,14 +9,16 @@ closing block are looked up and compared byte by byte.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from shoal.llm.common import documents, without
-from shoal.session import ship_package
+from shoal.session import ship_package, stage
 
 #: Bytes kept as word characters: digits, letters (A-Z lower-cased) and all of non-ASCII; others separate words.
 WORD_BYTES = bytes(c + 32 if 65 <= c <= 90 else c if 48 <= c <= 57 or 97 <= c <= 122 or c >= 128 else 32
@@ -53,9 +55,9 @@ class Patterns:
         self.start, self.length, self.item = start[order], length[order], item[order]
         self.first, self.last = values[self.start], values[self.start + m - b]
         self.bits = int(np.clip(np.ceil(np.log2(16 * min(len(text), len(start) * m))), 12, 26))
-        self.shift = np.full(1 << self.bits, m - b + 1, np.int32)
+        self.shift = np.full(1 << self.bits, min(m - b + 1, 255), np.uint8)  # a shorter jump misses nothing
         for j in range(m - b + 1):  # later blocks allow shorter jumps and overwrite
-            self.shift[self.slot(values[start + j])] = m - b - j
+            self.shift[self.slot(values[start + j])] = min(m - b - j, 255)
 
     def slot(self, values: np.ndarray) -> np.ndarray:
         return (values.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)
@@ -174,8 +176,9 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     columns named like a result are replaced.
 
     Search tables go to the executors in blocks of about ``block_bytes`` of
-    benchmark text.  A larger benchmark takes one pass over the documents for
-    each block, without a shuffle.
+    benchmark text, one at a time.  A larger benchmark takes one pass over the
+    documents for each block; what the passes find is written down and joined
+    to the documents in the last one, by a digest of the text.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -183,22 +186,31 @@ def mark_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13,
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text").dropDuplicates()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n = max(1, -(-size // block_bytes))
-    out = docs.withColumns({"_all_items": F.array().cast("array<string>"), "_all_hits": F.array().cast("array<struct<a:bigint,b:bigint>>")})
-    for k in range(n):
+
+    def search(rows: DataFrame, k: int) -> tuple[DataFrame, Broadcast]:
         block = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == k).collect()
         tables = spark.sparkContext.broadcast(patterns([(r[0], r[1]) for r in block], window))
-        out = out.drop("n_words")
-        schema = T.StructType([*out.schema, T.StructField("n_words", T.LongType()),
+        schema = T.StructType([*rows.schema, T.StructField("n_words", T.LongType()),
                                T.StructField("_items", T.ArrayType(T.StringType())), T.StructField("_hits", SPANS)])
-        out = out.mapInArrow(searcher(tables, out.columns.index("text")), schema).withColumns({
-            "_all_items": F.array_union("_all_items", "_items"),
-            "_all_hits": F.concat("_all_hits", "_hits"),
-        }).drop("_items", "_hits")
+        return rows.mapInArrow(searcher(tables, rows.columns.index("text")), schema), tables
+
+    passes = []
+    for k in range(1, n):
+        found, tables = search(docs.select("text"), k)
+        found = found.filter(F.size("_hits") > 0).select(F.sha2("text", 256).alias("_text"), "_items", "_hits")
+        passes.append(stage(found.dropDuplicates(["_text"]), "benchmark-hits"))
+        tables.destroy()
+    out, _ = search(docs, 0)
+    if passes:
+        more = reduce(DataFrame.union, passes).groupBy("_text").agg(  # at most one row from each pass
+            F.flatten(F.collect_list("_items")).alias("_more_items"), F.flatten(F.collect_list("_hits")).alias("_more_hits"))
+        out = out.withColumn("_text", F.sha2("text", 256)).join(more, "_text", "left").withColumns({
+            c: F.concat(c, F.coalesce(f"_more{c}", F.array())) for c in ("_items", "_hits")}).drop("_text", "_more_items", "_more_hits")
     return (
-        out.withColumn("n_hit", hit_words(F.col("_all_hits")))
-        .withColumn("item_ids", F.array_sort("_all_items"))
+        out.withColumn("n_hit", hit_words(F.col("_hits")))
+        .withColumn("item_ids", F.array_sort(F.array_distinct("_items")))
         .withColumn("contaminated", (F.col("n_hit") > 0) & (F.col("n_hit") >= F.col("n_words") * F.lit(min_share)))
-        .drop("_all_items", "_all_hits")
+        .drop("_items", "_hits")
     )
 
 

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F, types as T
 
 from shoal.llm.common import documents, without
 from shoal.session import ship_package
@@ -94,8 +94,9 @@ def fit(labelled: DataFrame, per_language: int = 600) -> Model:
     """Fit on rows of ``text`` and ``lang`` (rows with a null are left out).
 
     Document frequencies cover all rows.  Weights and temperature are fitted
-    on about ``per_language`` rows of each language, picked by a hash of the
-    text; every fifth of them is held back for the temperature.
+    on at most ``per_language`` different texts of each language, picked by a
+    hash of the text, so copies of a text neither crowd out others nor add up;
+    every fifth text is held back for the temperature.
     """
     labelled = labelled.select("text", "lang").dropna()
     ship_package(labelled.sparkSession)
@@ -112,7 +113,8 @@ def fit(labelled: DataFrame, per_language: int = 600) -> Model:
     totals = dict(labelled.select("text").mapInArrow(frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n")).collect())
     rows = totals.pop(-1, 0)
     idf = np.log((1 + rows) / (1 + np.array([totals.get(i, 0) for i in range(FEATURES)]))) + 1
-    per_class = dict(labelled.groupBy("lang").count().collect())
+    labelled = labelled.withColumn("_hash", F.xxhash64("text"))
+    per_class = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("_hash")).collect())
     classes = sorted(per_class)
     if not classes:
         return Model([], idf, np.zeros((FEATURES, 0)), 1.0)
@@ -122,15 +124,20 @@ def fit(labelled: DataFrame, per_language: int = 600) -> Model:
             x = [tf_idf(ngram_counts(t.as_py()), idf) for t in batch.column(0)]
             at = [np.flatnonzero(v) for v in x]
             yield pa.RecordBatch.from_arrays([
-                batch.column(1), pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32())),
-                pa.array([v[i].astype(np.float32) for v, i in zip(x, at, strict=True)], pa.list_(pa.float32()))], names=["lang", "at", "x"])
-
-    share = F.create_map(*[F.lit(v) for c in classes for v in (c, min(1.0, per_language / per_class[c]))])
-    picked = labelled.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
-    sample = picked.mapInArrow(vectors, "lang string, at array<int>, x array<float>").toArrow()
+                batch.column(1), batch.column(2), pa.array([i.astype(np.int32) for i in at], pa.list_(pa.int32())),
+                pa.array([v[i].astype(np.float32) for v, i in zip(x, at, strict=True)], pa.list_(pa.float32()))], names=["lang", "n", "at", "x"])
+
+    # somewhat more texts than needed, one copy of each, then the exact number
+    share = F.create_map(*[F.lit(v) for c in classes for v in (c, min(1.0, 1.3 * per_language / max(per_class[c], 1)))])
+    picked = labelled.filter(F.pmod("_hash", F.lit(1 << 20)) < F.element_at(share, F.col("lang")) * (1 << 20))
+    picked = picked.groupBy("lang", "_hash").agg(F.first("text").alias("text"))
+    in_order = Window.partitionBy("lang").orderBy(F.pmod("_hash", F.lit(1 << 20)), "_hash")
+    picked = picked.withColumn("_n", F.row_number().over(in_order)).filter(F.col("_n") <= per_language)
+    sample = picked.select("text", "lang", "_n").mapInArrow(vectors, "lang string, n int, at array<int>, x array<float>").toArrow()
+    sample = sample.sort_by([("lang", "ascending"), ("n", "ascending")])
     x = [(i.values.to_numpy(), v.values.to_numpy().astype(float)) for i, v in zip(sample["at"], sample["x"], strict=True)]
     y = np.array([classes.index(c) for c in sample["lang"].to_pylist()], int)
-    held = np.arange(len(y)) % 5 == 4
+    held = sample["n"].to_numpy() % 5 == 0
     w = train([r for r, h in zip(x, held, strict=True) if not h], y[~held], len(classes))
     scores = np.array([v @ w[i] for (i, v), h in zip(x, held, strict=True) if h]).reshape(-1, len(classes))
     return Model(classes, idf, w, temperature(scores, y[held]))

@@ -23,8 +23,8 @@ from shoal.llm.common import documents
 from shoal.llm.packing import cuts, pack, pack_values, unpack, unpack_values
 from shoal.session import ship_package
 
-#: A-Z to a-z, and the six blanks to 0; the byte 0 inside words becomes 1.
-LETTERS = np.array([0 if c == 32 or 9 <= c <= 13 else c + 32 if 65 <= c <= 90 else max(c, 1) for c in range(256)], np.uint64)
+#: The six blanks are 0, other bytes one more than themselves, A-Z as a-z.
+LETTERS = np.array([0 if c == 32 or 9 <= c <= 13 else c + 33 if 65 <= c <= 90 else c + 1 for c in range(256)], np.uint64)
 BASE, MIX = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 END = np.uint64(0x1D8E4E27C47D124F)
 #: Text hashed at a time.

@@ -270,6 +270,19 @@ def test_language_model(docs, rows):
         assert r["score"] == pytest.approx(sum(map(math.log10, full)))
 
 
+def test_language_model_keeps_control_characters_apart(spark):
+    docs = spark.createDataFrame([(1, False, "a\x00b"), (2, True, "a\x01b"), (3, True, "A\x00b")], "doc_id long, held_out boolean, text string")
+    got = {r["doc_id"]: r["n_known"] for r in language_model.score_documents(docs).collect()}
+    assert got == {1: 2, 2: 1, 3: 2}  # the end of a text is always known
+
+
+def test_language_of_copies_is_learned(spark):
+    # made-up texts: one language has a single text, many times
+    rows = [("pomarańcza żółta łódź", "pl")] * 3000 + [(f"the ship number {i} and the sea", "en") for i in range(400)]
+    model = language_id.fit(spark.createDataFrame(rows, "text string, lang string"), per_language=50)
+    assert model.predict("żółta łódź")[0] == "pl" and model.predict("a ship on the sea")[0] == "en"
+
+
 def test_language_id_held_out_accuracy(spark, data_dir):
     base = f"{data_dir}/sf0.01"
     truth = spark.read.parquet(f"{base}/documents.parquet").select("doc_id", "lang")
