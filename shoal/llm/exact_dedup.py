@@ -16,6 +16,31 @@ from shoal.session import stage
 GROUP_BYTES = 1 << 20
 
 
+def _merged_runs(rows: DataFrame, group_bytes: int) -> DataFrame:
+    """Smallest id and size of each group of copies above ``group_bytes``.
+
+    A digest count says which groups those are.  Each one's n rows are dealt
+    over about sqrt(n) runs, which are combined before the shuffle; a second
+    content sort brings the runs of a text together and compares them in full.
+    So no task holds more than about sqrt(n) copies of a text.
+    """
+    large = (
+        rows.groupBy("text_sha256")
+        .agg(F.count("*").alias("_copies"), F.sum(F.octet_length("_norm").cast("long")).alias("_bytes"))
+        .filter((F.col("_bytes") > group_bytes) & (F.col("_copies") > 1))
+        .select("text_sha256", F.ceil(F.sqrt("_copies")).alias("_runs")))
+    runs = (
+        rows.join(large, "text_sha256")
+        .groupBy("text_sha256", "_head", "_hash", "_norm", "_runs", F.pmod(F.xxhash64("doc_id"), "_runs"))
+        .agg(F.min("doc_id").alias("_id"), F.count("*").alias("_size")))
+    equal = Window.partitionBy("_head", "_hash", "_norm")
+    return (
+        runs.repartitionByRange("_head", "_hash")
+        .select("text_sha256", "_head", "_hash", "_runs", F.min("_id").over(equal).alias("_all_id"),
+                F.sum("_size").over(equal).alias("_all_size"), F.row_number().over(equal.orderBy("_id")).alias("_row"))
+        .filter("_row = 1").drop("_row"))
+
+
 def mark_exact_duplicates(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> DataFrame:
     """Add ``keep_id``, ``group_size``, ``kept`` and ``text_sha256`` to each row.
 
@@ -26,25 +51,19 @@ def mark_exact_duplicates(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> Da
     columns with the names of the results are replaced.
 
     A group of copies larger than ``group_bytes`` is dealt over several sort
-    runs.  Its size and smallest id come from a grouped count over digests,
-    which is combined before the shuffle; that table has at most total bytes /
-    ``group_bytes`` rows, and Spark broadcasts it only if its files are small.
+    runs, whose smallest ids and sizes are merged by a second sort.  The table
+    of merged groups has at most total bytes / ``group_bytes`` rows, and Spark
+    broadcasts it only if its files are small.
     """
     rows = without(docs, "keep_id", "group_size", "kept", "text_sha256").withColumn(
         "_norm", F.regexp_replace(F.coalesce("text", F.lit("")), BLANK_RUN, " "))
-    rows = rows.withColumn("text_sha256", F.sha2("_norm", 256))
-    large = stage(
-        rows.groupBy("text_sha256")
-        .agg(F.min("doc_id").alias("_all_id"), F.count("*").alias("_all_size"),
-             F.sum(F.octet_length("_norm").cast("long")).alias("_bytes"))
-        .filter((F.col("_bytes") > group_bytes) & (F.col("_all_size") > 1))
-        .withColumn("_runs", F.ceil(F.col("_bytes") / group_bytes)).drop("_bytes"),
-        "exact-dedup")
-    rows = rows.join(large, "text_sha256", "left").withColumn(
+    # splitters hold the head of a text and a hash, as whole texts would be too much for Spark's driver
+    rows = rows.withColumns({"text_sha256": F.sha2("_norm", 256), "_head": F.substring("_norm", 1, 64),
+                             "_hash": F.xxhash64("_norm")})
+    merged = stage(_merged_runs(rows, group_bytes), "exact-dedup")
+    rows = rows.join(merged, ["text_sha256", "_head", "_hash"], "left").withColumn(
         "_run", F.when(F.col("_runs").isNull(), 0).otherwise(F.pmod(F.xxhash64("doc_id"), "_runs")))
 
-    # splitters hold the head of a text and a hash, as whole texts would be too much for Spark's driver
-    rows = rows.withColumns({"_head": F.substring("_norm", 1, 64), "_hash": F.xxhash64("_norm")})
     equal = Window.partitionBy("_head", "_hash", "_norm", "_run")
     in_order = equal.orderBy(F.col("doc_id").asc_nulls_last())
     return (
@@ -55,7 +74,8 @@ def mark_exact_duplicates(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> Da
         .withColumn("keep_id", F.when(F.col("_runs").isNull(), F.col("_run_id")).otherwise(F.col("_all_id")))
         .withColumn("group_size", F.coalesce("_all_size", "_run_size"))
         .withColumn("kept", (F.col("_row") == 1) & F.col("_run_id").eqNullSafe(F.col("keep_id")))
-        .drop("_head", "_hash", "_norm", "_run", "_runs", "_all_id", "_all_size", "_row", "_run_id", "_run_size")
+        .select(*rows.drop("_norm", "_head", "_hash", "text_sha256", "_run", *merged.columns).columns,
+                "text_sha256", "keep_id", "group_size", "kept")
     )
 
 
