@@ -24,11 +24,12 @@ def _merged_runs(rows: DataFrame, group_bytes: int) -> DataFrame:
     content sort brings the runs of a text together and compares them in full.
     So no task holds more than about sqrt(n) copies of a text.
     """
-    large = (
+    large = stage(
         rows.groupBy("text_sha256")
         .agg(F.count("*").alias("_copies"), F.sum(F.octet_length("_norm").cast("long")).alias("_bytes"))
         .filter((F.col("_bytes") > group_bytes) & (F.col("_copies") > 1))
-        .select("text_sha256", F.ceil(F.sqrt("_copies")).alias("_runs")))
+        .select("text_sha256", F.ceil(F.sqrt("_copies")).alias("_runs")),
+        "exact-dedup")  # written, so that Spark knows its size and moves no texts to join it
     runs = (
         rows.join(large, "text_sha256")
         .groupBy("text_sha256", "_head", "_hash", "_norm", "_runs", F.pmod(F.xxhash64("doc_id"), "_runs"))
