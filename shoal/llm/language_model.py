@@ -120,7 +120,7 @@ def vocabulary(table: pa.Table) -> pa.Table:
     return pa.table({"tokens": [int(total.sum())], "words": [int((total > 0).sum())]})
 
 
-def score_documents(docs: DataFrame, order: int = 2, prior: float = 100.0, block_bytes: int = 8 << 20) -> DataFrame:
+def score_documents(docs: DataFrame, order: int = 3, prior: float = 100.0, block_bytes: int = 8 << 20) -> DataFrame:
     """Log10 probability of each text under a model of all rows not ``held_out``.
 
     Returns ``doc_id``, ``held_out``, ``n_tokens``, ``n_known`` (tokens seen in
