@@ -252,20 +252,26 @@ def test_suffix_order(monkeypatch, collide):
         seen.add(text)
 
 
-def test_language_model(docs, rows):
+@pytest.mark.parametrize("order", [2, 3])
+def test_language_model(docs, rows, order):
     held = {d: d % 5 == 0 for d, *_ in rows}
     texts = {d: [w for w in BLANK.sub(" ", lower(t)).split(" ") if w] + [None] for d, t, *_ in rows}
-    one, two = Counter(), Counter()
-    for d, w in texts.items():
-        if not held[d]:
-            one.update(w)
-            two.update(zip(w, w[1:], strict=False))
-    n, kinds = one.total(), len(one)
-    for r in language_model.score_documents(docs.selectExpr("doc_id", "text", "doc_id % 5 = 0 held_out"), prior=3.0, block_bytes=3000).collect():
+    grams = Counter(tuple(w[i:i + n]) for d, w in texts.items() if not held[d] for n in range(1, order + 1) for i in range(len(w) - n + 1))
+    one = {g: c for g, c in grams.items() if len(g) == 1}
+    n, kinds = sum(one.values()), len(one)
+
+    def probability(words):
+        if len(words) == 1:
+            return (grams[words] + 1) / (n + kinds + 1)
+        return (grams[words] + 3 * probability(words[1:])) / (grams[words[:-1]] + 3)
+
+    scored = language_model.score_documents(
+        docs.selectExpr("doc_id", "text", "doc_id % 5 = 0 held_out"), order=order, prior=3.0, block_bytes=3000)
+    for r in scored.collect():
         w = texts[r["doc_id"]]
-        base = [(one[x] + 1) / (n + kinds + 1) for x in w]
-        full = base[:1] + [(two[a, b] + 3 * p) / (one[a] + 3) for a, b, p in zip(w, w[1:], base[1:], strict=False)]
-        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(w), sum(one[x] > 0 for x in w), n)
+        base = [probability((x,)) for x in w]
+        full = [probability(tuple(w[max(0, i + 1 - order):i + 1])) for i in range(len(w))]
+        assert (r["n_tokens"], r["n_known"], r["train_tokens"]) == (len(w), sum((x,) in one for x in w), n)
         assert r["base_score"] == pytest.approx(sum(map(math.log10, base)))
         assert r["score"] == pytest.approx(sum(map(math.log10, full)))
 
