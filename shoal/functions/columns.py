@@ -93,11 +93,6 @@ def year_period(date: str | Column = "date", ndays: int = 90) -> Column:
     return F.ceil((F.dayofyear(col(date)) - F.lit(0.5)) / F.lit(w)).cast("int")
 
 
-def year_period_value(date: str | Column = "date", ndays: int = 90) -> Column:
-    """Decimal year of the period end: round(year + period * w / 366, 2)."""
-    w = year_period_width(ndays)
-    return F.round(F.year(col(date)) + year_period(date, ndays) * F.lit(w / 366.0), 2)
-
 
 def minutes_between(start: str | Column, end: str | Column,
                     truncate: bool = True) -> Column:
@@ -114,10 +109,6 @@ def hours_between(start: str | Column, end: str | Column) -> Column:
     return F.timestamp_diff("MICROSECOND", col(start), col(end)) / F.lit(3.6e9)
 
 
-def safe_div(num: Column, den: Column) -> Column:
-    """Division that gives null instead of failing on a zero divisor."""
-    return F.try_divide(num, den)
-
 
 def ratio_zero_rule(num: Column, den: Column) -> Column:
     """num / den, with x / 0 = 1 for x > 0 and 0 / 0 = 0."""
@@ -143,15 +134,9 @@ def best_value(*cols: str | Column, zero_is_null: bool = True,
 
 def depth_known(c: str | Column = "depth") -> Column:
     """Depth with the unknown markers 0 and 9999 as null."""
-    v = col(c)
-    return F.when((v == 0) | (v == 9999), None).otherwise(v)
+    return best_value(c, sentinels=(9999,))
 
 
 def right_closed_bin(c: str | Column, width: float) -> Column:
     """Right-closed bin upper edge: ceil(x / w) * w."""
     return F.ceil(col(c) / F.lit(width)) * F.lit(width)
-
-
-def capitalise_words(c: str | Column) -> Column:
-    """Each word capitalised, the rest lower case."""
-    return F.initcap(F.lower(col(c)))

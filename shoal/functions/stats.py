@@ -56,22 +56,3 @@ def norm_ppf(p: Column) -> Column:
     q_high = F.sqrt(-2 * F.log(1 - p))
     high = -_poly(_ACK_C, q_high) / (_poly(_ACK_D, q_high) * q_high + 1)
     return (F.when(p < _ACK_PLOW, low).when(p <= 1 - _ACK_PLOW, mid).otherwise(high))
-
-
-def exact_quantiles(df: DataFrame, by: Sequence[str], value: str,
-                    probs: Sequence[float], names: Sequence[str]) -> DataFrame:
-    """Quantiles by linear interpolation at 1 + p(n-1) (R's default type 7).
-
-    Uses Spark's exact ``percentile`` aggregate, which implements the same
-    rule and aggregates partially per partition.
-    """
-    agg = df.groupBy(*by).agg(F.percentile(F.col(value), list(probs)).alias("_q"))
-    return agg.select(*by, *[F.col("_q")[i].alias(n) for i, n in enumerate(names)])
-
-
-def running_share(df: DataFrame, by: Sequence[str], order: Sequence[Column],
-                  value: str, name: str) -> DataFrame:
-    """Cumulative sum of ``value`` in ``order`` within ``by``, over the total."""
-    w = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    tot = Window.partitionBy(*by)
-    return df.withColumn(name, F.try_divide(F.sum(value).over(w), F.sum(value).over(tot)))

@@ -284,9 +284,6 @@ def two_stage_composition(fish: DataFrame, unit: str, level: Sequence[str], year
     return out.withColumn("proportion", F.try_divide(F.col("_v"), F.sum("_v").over(wy))).drop("_v")
 
 
-def survey_fish(fish: DataFrame, ttypes=(2, 3)) -> DataFrame:
-    return fish.filter(F.col("ttype").isin(list(ttypes)))
-
 
 def qualified(fish: DataFrame, plus: int = 60) -> DataFrame:
     """Qualified ages (break-and-burn/bake, or young surface reads), plus group."""

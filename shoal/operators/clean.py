@@ -24,10 +24,6 @@ def current_records(df: DataFrame, key: str = "record_id",
     return df.groupBy(key).agg(*[F.max_by(c, version).alias(c) for c in df.columns if c != key]).select(*df.columns)
 
 
-def distinct_by(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row per key where rows equal in the key are copies."""
-    return df.dropDuplicates(list(keys))
-
 
 def keep_values(df: DataFrame, **sets: Iterable | None) -> DataFrame:
     """Keep rows whose column value is in the given set.
@@ -227,9 +223,6 @@ def collapse_groups(df: DataFrame, keys: Sequence[str], order: str,
                 F.when(F.col("_nw") <= 1, F.col("_w1")).otherwise(F.col("_ws")).alias(weight)))
 
 
-def in_column(c: str | Column, values: Iterable) -> Column:
-    return col(c).isin(list(values))
-
 
 #: Grams in a unit of mass; a litre is taken as a kilogram of water.
 GRAMS = {"mcg": 1e-6, "mg": 1e-3, "g": 1.0, "kg": 1e3, "L": 1e3}

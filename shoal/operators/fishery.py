@@ -226,17 +226,8 @@ def mean_piece_weight(current: DataFrame) -> DataFrame:
         F.sum("_n").alias("n"), F.count(F.lit(1)).alias("units"), F.avg("_m").alias("mean_kg"))
 
 
-def with_catch_kg(df: DataFrame) -> DataFrame:
-    return df.withColumn("catch_kg", catch_kg())
 
 
-def with_landed_kg(df: DataFrame) -> DataFrame:
-    return df.withColumn("landed_kg", kg0("landed"))
-
-
-def with_spp(df: DataFrame) -> DataFrame:
-    return df.withColumn("spp", spp_code("spp"))
-
 
 def compare_landings(landings: DataFrame, link: DataFrame) -> DataFrame:
     """Logbook against dockside weight per trip and species.

@@ -46,11 +46,9 @@ def gather(df: DataFrame, ids: Sequence[str], cols: Sequence[str],
     return out.filter(F.col(value).isNotNull()) if drop_nulls else out
 
 
-def count_positive(df: DataFrame, by: Sequence[str], column: str,
-                   positive_only: bool = True) -> DataFrame:
-    c = F.col(column)
-    cond = (c > 0) if positive_only else c.isNotNull()
-    return df.groupBy(*by).agg(F.count_if(cond).alias("n"))
+def count_positive(df: DataFrame, by: Sequence[str], *columns: str, positive_only: bool = True) -> DataFrame:
+    """Per group, how many values of each column are above 0, or merely not null."""
+    return df.groupBy(*by).agg(*[F.count_if(F.col(c) > 0 if positive_only else F.col(c).isNotNull()).alias(c) for c in columns])
 
 
 def share_of_group(df: DataFrame, within: Sequence[str], value: str,
@@ -135,11 +133,6 @@ def moving_average(df: DataFrame, by: Sequence[str], date: str, value: str,
             .drop("k"))
 
 
-def months_range(df: DataFrame, date: str) -> DataFrame:
-    """Every month (first day) from the earliest to the latest date."""
-    r = df.agg(F.trunc(F.min(date), "month").alias("a"), F.trunc(F.max(date), "month").alias("b"))
-    return r.select(F.explode(F.sequence("a", "b", F.expr("interval 1 month"))).alias("month_start"))
-
 
 def monthly_series(df: DataFrame, by: Sequence[str], date: str, value: str) -> DataFrame:
     """Monthly totals over a gap-free month range, zero for empty months."""

@@ -223,9 +223,3 @@ def grid_cell(x: str = "x", y: str = "y", dx: float = 0.1, dy: float = 0.075):
     x0 = F.floor(F.col(x) / dx) * dx
     y0 = F.floor(F.col(y) / dy) * dy
     return F.round(x0, 6).alias("x0"), F.round(y0, 6).alias("y0")
-
-
-def cell_area_km2(y0: str = "y0", dx: float = 0.1, dy: float = 0.075):
-    """Area of a grid cell at its mid latitude, km^2."""
-    mid = F.radians(F.col(y0) + dy / 2)
-    return F.lit(dx * KM_PER_DEG_LON) * F.cos(mid) * F.lit(dy * KM_PER_DEG_LAT)

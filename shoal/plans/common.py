@@ -61,7 +61,3 @@ def read_stored(spark: SparkSession, path: str) -> DataFrame | None:
         if e.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return None
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)

@@ -47,10 +47,3 @@ def run_query(spark: SparkSession, sql: str, params: Mapping[str, object] | None
     """
     bound = {k: F.array(*map(F.lit, v)) if isinstance(v, (list, tuple)) else v for k, v in (params or {}).items()}
     return spark.sql(sql, args=bound, **frames)
-
-
-def write_tables(df: DataFrame, path: str, by: Sequence[str], fmt: str = "parquet") -> None:
-    """One output folder per value of ``by`` (``by=value``), replacing the
-    folders of the groups present and keeping the others."""
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*by).format(fmt).save(path))
