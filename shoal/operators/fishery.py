@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoal.functions.columns import (catch_kg, depth_known, kg0, ratio_zero_rule,
-                                     right_closed_bin, settled, spp_code, to_kg)
+from shoal.functions.columns import (catch_kg, depth_known, ratio_zero_rule,
+                                     right_closed_bin, settled, to_kg)
 from shoal.operators.relational import top_by_group
 
 

@@ -197,3 +197,24 @@ y AS (SELECT major, year(date)::INT AS year, sum(l) FILTER (s = '417') AS pop, s
       FROM cur LEFT JOIN sp ON s = sp.spp WHERE source <> 'survey' GROUP BY 1, 2)
 SELECT major, year, pop / orf AS ratio, exp(avg(ln(pop / orf)) OVER (PARTITION BY major ORDER BY year)) AS geomean
 FROM y WHERE pop > 0 AND orf > 0"""
+
+ALLOCATE_EARLY_GEAR_SQL = """
+WITH h AS (SELECT year, major, lower(trim(gear)) AS gear, nation,
+                  coalesce(max(catch) FILTER (action = 'max'), 0) + coalesce(sum(catch) FILTER (action = 'add'), 0) AS c
+           FROM catch_history WHERE spp = 'ORF' GROUP BY ALL),
+seen AS (SELECT major, sum(c) FILTER (gear = 'trawl') AS trawl, sum(c) FILTER (gear IN ('trawl', 'hook and line')) AS known
+         FROM h WHERE year IN (1951, 1952) GROUP BY major),
+total AS (SELECT year, major, sum(c) AS c FROM h WHERE year BETWEEN 1918 AND 1950 GROUP BY ALL HAVING sum(c) > 0)
+SELECT year, major, CASE WHEN year > 1938 AND known > 0 THEN coalesce(seen.trawl, 0) / known ELSE 0.1 END AS "lambda",
+       "lambda" * c AS trawl, (1 - "lambda") * c AS line FROM total LEFT JOIN seen USING (major)"""
+
+SPLIT_AGGREGATE_CATCH_SQL = """
+WITH h AS (SELECT year, spp, nation, coalesce(max(catch) FILTER (action = 'max'), 0) + coalesce(sum(catch) FILTER (action = 'add'), 0) AS c
+           FROM catch_history GROUP BY year, major, spp, nation, lower(trim(gear))),
+p AS (SELECT nation, year, coalesce(sum(c) FILTER (spp = '417'), 0) AS pop, coalesce(sum(c) FILTER (spp = 'ORF'), 0) AS orf,
+             coalesce(sum(c) FILTER (spp = 'TRF'), 0) AS trf FROM h GROUP BY ALL),
+fit AS (SELECT nation, regr_intercept(log2(orf), log2(trf)) AS a, regr_slope(log2(orf), log2(trf)) AS b
+        FROM p WHERE orf > 0 AND trf > 0 GROUP BY nation HAVING count(*) >= 2),
+e AS (SELECT p.*, CASE WHEN pop = 0 AND trf > 0 AND b IS NOT NULL THEN least(trf, 2 ** (a + b * log2(trf))) END AS guess
+      FROM p LEFT JOIN fit ON p.nation IS NOT DISTINCT FROM fit.nation)
+SELECT nation, year, coalesce(trf - guess, pop) AS pop, coalesce(guess, orf) AS orf, trf, guess IS NOT NULL AS estimated FROM e"""

@@ -2,6 +2,7 @@
 and model draws compute, over views named after the tables and with the jobs'
 default parameters."""
 
+from shoal.plans.catch_sql import WEIGHED
 from shoal.plans.survey import SURVEY_BIOMASS_INDEX_SQL, TOW_DENSITY
 
 #: Specimens once each, with zero-padded species code.
@@ -154,3 +155,54 @@ r AS (SELECT *, b / nullif(bmsy, 0) AS rb, u / nullif(umsy, 0) AS ru FROM y JOIN
 SELECT run, year, median(b) FILTER (isfinite(b)) AS b_median, median(u) FILTER (isfinite(u)) AS u_median,
        median(rb) FILTER (isfinite(rb)) AS b_ratio, median(ru) FILTER (isfinite(ru)) AS u_ratio
 FROM r GROUP BY run, year HAVING bool_or(has_b)"""
+
+WEIGHTED_MEAN_WEIGHT_SQL = f"""
+WITH {FISH},
+fit AS (SELECT spp, regr_intercept(ln(wt), ln(len)) AS a, regr_slope(ln(wt), ln(len)) AS b
+        FROM fish WHERE wt > 0 AND len > 0 AND len <= 300 GROUP BY spp),
+sample AS (SELECT spp, year, trip_id, sample_id, quarter(min(date)) AS q, avg(exp(a + b * ln(len))) AS m, avg(coalesce(nullif(catch_kg, 0), 1)) AS w
+           FROM fish JOIN fit USING (spp) WHERE ttype IN (1, 4, 5) AND len > 0 AND len <= 300 AND date IS NOT NULL GROUP BY ALL),
+trip AS (SELECT spp, year, q, trip_id, sum(m * w) / sum(w) AS m, sum(w) AS w FROM sample GROUP BY ALL),
+quarters AS (SELECT spp, year, q, sum(m * w) / sum(w) AS m FROM trip GROUP BY ALL)
+SELECT spp, year, avg(m) AS mean_wt FROM quarters WHERE m IS NOT NULL GROUP BY spp, year"""
+
+#: Fish of species 417 with an age from an accepted method, and the catch that each sample stands for.
+AGED = FISH + """,
+aged AS (SELECT * REPLACE (least(age, 60) AS age) FROM fish
+         WHERE spp = '417' AND sex IN (1, 2) AND (age > 0 AND ameth IN (3, 17) OR age BETWEEN 1 AND 3 AND ameth IN (1, 16))),
+weight AS (SELECT sample_id, coalesce(nullif(avg(catch_kg), 0), 1) AS sw FROM aged GROUP BY sample_id)"""
+
+#: From ``part`` (fish with year and stage ``part``) and ``share`` (weight of each part) to proportions of a year.
+TWO_STAGES = """
+cells AS (SELECT year, part, sample_id, sex, age, count(*) AS n FROM part GROUP BY ALL),
+totals AS (SELECT year, part, sum(n) AS raw, sum(n * sw) AS weighted FROM cells JOIN weight USING (sample_id) GROUP BY ALL),
+first AS (SELECT year, part, sex, age, sum(n) AS n, sum(n * sw) * any_value(raw / weighted) AS c
+          FROM cells JOIN weight USING (sample_id) JOIN totals USING (year, part) GROUP BY ALL),
+second AS (SELECT year, sex, age, sum(n)::BIGINT AS n, sum(c * coalesce(lw, 0)) AS c FROM first LEFT JOIN share USING (year, part) GROUP BY ALL)
+SELECT year, sex, age, n, c / nullif(sum(c) OVER (PARTITION BY year), 0) AS proportion FROM second"""
+
+SURVEY_AGE_COMPOSITION_SQL = f"""
+WITH {AGED},
+part AS (SELECT *, stratum AS part FROM aged WHERE ttype IN (2, 3) AND stratum IN (SELECT stratum FROM strata_areas)),
+share AS (SELECT year, part, area AS lw FROM (SELECT DISTINCT year, part FROM part) JOIN strata_areas ON part = stratum), {TWO_STAGES}"""
+
+_PERIOD = "ceil((dayofyear(date) - 0.5) / (366 / 4))"
+
+COMMERCIAL_AGE_COMPOSITION_SQL = f"""
+WITH {WEIGHED}, {AGED},
+part AS (SELECT * REPLACE (year(date)::INT AS year), {_PERIOD} AS part FROM aged WHERE ttype IN (1, 4, 5) AND date IS NOT NULL),
+share AS (SELECT year(date)::INT AS year, {_PERIOD} AS part, sum(c) AS lw FROM cur WHERE s = '417' AND source <> 'survey' GROUP BY ALL), {TWO_STAGES}"""
+
+STRATIFIED_LENGTH_COMPOSITION_SQL = f"""
+WITH {TOW_DENSITY}, {FISH},
+f AS (SELECT d.survey_id, d.year, d.stratum, d.area, d.dens, fish.event_id, sample_id, ceil(len)::INT AS bin
+      FROM fish JOIN d ON fish.event_id = d.event_id
+      WHERE spp = '417' AND ttype IN (2, 3) AND len > 0 AND len <= 300 AND dens > 0),
+sample AS (SELECT survey_id, year, stratum, any_value(area) AS area, any_value(dens) AS dens, event_id, sample_id, count(*) AS fish
+           FROM f GROUP BY survey_id, year, stratum, event_id, sample_id),
+stratum AS (SELECT survey_id, year, stratum, any_value(area) AS area, sum(dens) AS dens FROM sample GROUP BY survey_id, year, stratum),
+ground AS (SELECT survey_id, year, sum(area) AS area FROM stratum GROUP BY ALL),
+bins AS (SELECT f.survey_id, f.year, f.bin, sum(f.dens / m.fish / t.dens * t.area / g.area) AS proportion
+         FROM f JOIN sample m USING (survey_id, year, stratum, event_id, sample_id) JOIN stratum t USING (survey_id, year, stratum)
+         JOIN ground g USING (survey_id, year) GROUP BY f.survey_id, f.year, f.bin)
+SELECT *, sum(bin * proportion) OVER (PARTITION BY survey_id, year) AS mean_len FROM bins"""

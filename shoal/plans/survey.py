@@ -244,7 +244,7 @@ c AS (SELECT event_id,
       WHERE source = 'survey' AND event_id IS NOT NULL
         AND CASE WHEN length(trim(spp)) >= 3 THEN trim(spp) ELSE lpad(trim(spp), 3, '0') END = '417'
       GROUP BY event_id),
-d AS (SELECT t4.survey_id, t4.year, t4.stratum, t4.area,
+d AS (SELECT event_id, t4.survey_id, t4.year, t4.stratum, t4.area,
              coalesce(c.kg, 0) / (dist2 * door2 / 1000) AS dens
       FROM t4 LEFT JOIN c USING (event_id) WHERE dist2 > 0 AND door2 > 0)"""
 
