@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from shoal.functions.columns import hours_between, kg0, spp_code, vessel_plain
+from shoal.operators.biology import per_group
 from shoal.operators.clean import impute_cascade, usable_tows
-from shoal.session import ship_package
 
 STRATUM = ["survey_id", "year", "stratum"]
 SURVEY_YEAR = ["survey_id", "year"]
@@ -214,34 +214,49 @@ def _uniform_index(seed: int, n: Column, *parts: Column) -> Column:
     return (F.pmod(F.xxhash64(F.lit(seed), *parts), n.cast("long")) + 1).cast("long")
 
 
+#: Draws a bootstrap holds at a time.
+BLOCK_DRAWS = 2 ** 18
+
+
+def resampled_means(d: np.ndarray, reps: int, random: np.random.Generator) -> np.ndarray:
+    """Means of ``reps`` samples of ``d`` with replacement, each as long as ``d``.
+
+    The draws do not depend on the size of the blocks they are made in.
+    """
+    block, means = max(1, BLOCK_DRAWS // len(d)), np.empty(reps)
+    for start in range(0, reps, block):
+        part = means[start:start + block]
+        part[:] = d[random.integers(0, len(d), (len(part), len(d)))].mean(axis=1)
+    return means
+
+
 def bootstrap_biomass(tows: DataFrame, reps: int = 20_000, seed: int = 42,
                       value: str = "density", alpha: float = 0.05) -> DataFrame:
     """Bootstrap of the stratified biomass, resampling tows within strata.
 
-    The tows of a survey-year (some hundred) are resampled in one vectorised
-    pass, so no tow x replicate rows are made or shuffled.  Reports the
+    The tows of a survey-year are resampled in vectorised blocks of replicates,
+    so no tow x replicate rows are made or shuffled, and memory follows the
+    number of tows, not tows x replicates.  Reports the
     observed B, the mean and CV of the replicates, and bias-corrected
     accelerated limits, whose acceleration comes from the jackknife within
     strata.  Draws depend on the seed, the survey and the year only.
     """
-    ship_package(tows.sparkSession)
-
     def resample(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         random = np.random.default_rng([seed, *(abs(int(k)) for k in key)])
         replicates, observed, influence = np.zeros(reps), 0.0, []
         for _, tow in rows.sort_values("event_id").groupby("stratum"):
             d, scale = tow["d"].to_numpy(float), float(tow["area"].iloc[0]) / 1000.0
             observed += d.mean() * scale
-            replicates += d[random.integers(0, len(d), (reps, len(d)))].mean(axis=1) * scale
+            replicates += resampled_means(d, reps, random) * scale
             if len(d) > 1:
                 influence.append((d - d.mean()) * scale / (len(d) - 1))
         mean, sd = replicates.mean(), replicates.std(ddof=1)
         limits = bca_limits(replicates, observed, np.concatenate(influence or [np.zeros(1)]), alpha)
         return pd.DataFrame([[*key, observed, mean, sd / mean if mean else None, *limits]])
 
-    return (tows.select(*STRATUM, "event_id", "area", F.col(value).alias("d")).groupBy(*SURVEY_YEAR)
-            .applyInPandas(resample, "survey_id int, year int, biomass_t double, boot_mean double, "
-                                     "boot_cv double, lower double, upper double"))
+    return per_group(tows.select(*STRATUM, "event_id", "area", F.col(value).alias("d")), SURVEY_YEAR, resample,
+                     "survey_id int, year int, biomass_t double, boot_mean double, "
+                     "boot_cv double, lower double, upper double")
 
 
 def bca_limits(replicates: np.ndarray, observed: float, influence: np.ndarray, alpha: float) -> np.ndarray:

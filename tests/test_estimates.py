@@ -1,5 +1,7 @@
 """Values worked out by hand or by an independent method."""
 
+import tracemalloc
+
 import numpy as np
 
 from shoal.operators import survey
@@ -30,3 +32,14 @@ def test_bootstrap_matches_a_plain_one(spark):
     assert np.isclose(got["boot_mean"], plain.mean(), rtol=0.01)
     assert np.isclose(got["boot_cv"], plain.std() / plain.mean(), rtol=0.03)
     assert got["lower"] < np.quantile(plain, 0.1) and got["upper"] > np.quantile(plain, 0.9)
+
+
+def test_bootstrap_memory_does_not_grow_with_replicates_times_tows():
+    d = np.random.default_rng(1).gamma(1.0, 50, 5_000)
+    tracemalloc.start()
+    means = survey.resampled_means(d, 2_000, np.random.default_rng(7))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 10e6  # all draws at once take 160 MB
+    whole = d[np.random.default_rng(7).integers(0, len(d), (2_000, len(d)))].mean(axis=1)
+    assert np.array_equal(means, whole)
