@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoal.functions.columns import LB_PER_KG, spp_code, unit_norm
-from shoal.operators.clean import current_records
 from shoal.plans.common import materialise, output_dir, read_stored, species, tables, write_parquet
 from shoal.session import work_dir
 from shoal.sources.tables import read_table, schema_of, table_path, validate_schema
@@ -70,8 +69,26 @@ def merge_current(existing: DataFrame | None, batch: DataFrame) -> DataFrame:
     """Current state after applying a batch: per record_id the row with the
     greatest entered_ts.  Order-independent and idempotent, because the
     merge is a max over versions and exact repeats collapse."""
+    return merge_blocks(existing, batch).drop("id_block")
+
+
+#: Record ids in a run that stays together when records are moved.
+ID_RUN = 10_000
+
+
+def merge_blocks(existing: DataFrame | None, batch: DataFrame, block_records: int = 10_000_000) -> DataFrame:
+    """``merge_current`` with each record's ``id_block``, ready to be written.
+
+    Records move once, to one of 16 parts of their block, where the latest
+    version is picked.  Runs of near ids stay together: such records are
+    alike and compress well.
+    """
     both = batch if existing is None else existing.unionByName(batch)
-    return current_records(both)
+    part = F.pmod(F.xxhash64(F.floor(F.col("record_id") / ID_RUN)), F.lit(16)).alias("_part")
+    latest = F.max_by(F.struct(*[c for c in both.columns if c != "record_id"]), "entered_ts").alias("_latest")
+    merged = (both.select("*", _id_block(block_records), part).repartition("id_block", "_part")
+              .groupBy("id_block", "_part", "record_id").agg(latest))
+    return merged.select(*[c if c == "record_id" else F.col("_latest")[c].alias(c) for c in both.columns], "id_block")
 
 
 def _id_block(block_records: int) -> Column:
@@ -118,9 +135,8 @@ def upsert(batch: DataFrame, table_dir: str, block_records: int = 10_000_000) ->
     if existing is not None:
         existing = existing.select(*[F.col(c).cast(kind) for c, kind in batch.dtypes])
     folder = uuid.uuid4().hex
-    (merge_current(existing, batch).select("*", _id_block(block_records))
-     .repartition("id_block", F.pmod(F.xxhash64("record_id"), F.lit(16)))
-     .write.partitionBy("id_block").parquet(os.path.join(table_dir, "records", folder)))
+    merge_blocks(existing, batch, block_records).write.partitionBy("id_block").parquet(
+        os.path.join(table_dir, "records", folder))
     rows = [(version + 1, b, f) for b, f in (blocks | dict.fromkeys(touched, folder)).items()]
     (spark.createDataFrame(rows, "version long, id_block long, folder string").coalesce(1)
      .write.mode("append").partitionBy("version").parquet(os.path.join(table_dir, "versions")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoal.operators.clean import current_records
 from shoal.plans.extra import latest_index_run, store_index_run
-from shoal.plans.loads import stored_records, upsert, upsert_catch_records
+from shoal.plans.loads import merge_blocks, stored_records, upsert, upsert_catch_records
 
 
 def files(folder):
@@ -49,6 +49,18 @@ def test_stopped_upsert_changes_nothing(spark, tmp_path):
     assert sorted(stored_records(spark, table).collect(), key=str) == sorted(batch.collect(), key=str)
 
 
+def test_merge_moves_each_record_once(spark):
+    kind = "record_id long, entered_ts int, spp string, landed double"
+    stored = spark.createDataFrame([(1, 10, "417", 1.0), (25, 10, "396", None)], kind)
+    batch = spark.createDataFrame([(1, 11, None, 2.0), (1, 11, None, 2.0), (25, 9, "396", 3.0), (None, 10, "417", 4.0)], kind)
+    merged = merge_blocks(stored, batch, 10)
+    assert sorted(map(tuple, merged.collect()), key=str) == [
+        (1, 11, None, 2.0, 0), (25, 10, "396", None, 2), (None, 10, "417", 4.0, -1)]
+    # sorted by block, as they are written
+    plan = merged.sortWithinPartitions("id_block")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.count("Sort [") == 1
+
+
 def test_index_runs_are_kept(spark, data_dir, tmp_path):
     runs = str(tmp_path / "runs")
     for tonnes in (10.0, 20.0):
